@@ -41,14 +41,18 @@ def with_line_amount(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_lines(lines: DataFrame, prefix: str = CANCEL_PREFIX, strict_dates: bool = True) -> DataFrame:
+def clean_lines(
+    lines: DataFrame, prefix: str = CANCEL_PREFIX, strict_dates: bool = True, with_time: bool = False
+) -> DataFrame:
     """Sales lines fit for reporting, with line amount and invoice day.
 
     Applies the three rules (customer present, not a credit note, quantity above
     zero), keeps repeated rows, casts price to 3 decimals and adds ``amount``
     (exact) and ``invoice_day`` (date of the invoice time, no zone shift).  With
     ``strict_dates`` an unreadable invoice_date fails the job, naming the value.
+    ``with_time`` adds the full ``invoice_time`` (``timestamp_ntz``).
     """
+    extra = [invoice_time("invoice_date", strict_dates).alias("invoice_time")] if with_time else []
     return (
         require_customer(lines)
         .transform(lambda d: exclude_cancellations(d, prefix))
@@ -64,6 +68,7 @@ def clean_lines(lines: DataFrame, prefix: str = CANCEL_PREFIX, strict_dates: boo
             "customer_id",
             "country",
             "ingested_at",
+            *extra,
         )
     )
 
