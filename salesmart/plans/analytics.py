@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.operators import approx as ap
 from salesmart.operators import customers as cu
 from salesmart.operators import invoices as iv
 from salesmart.operators import timeseries as ts
@@ -252,3 +253,15 @@ SELECT year, quarter, revenue,
 FROM q
 """
 )
+
+
+def approx_customers_by_country(spark, data_dir):
+    return ap.approx_customers_by_country(_clean(spark, data_dir))
+
+
+def approx_amount_quantiles(spark, data_dir):
+    return ap.approx_amount_quantiles(_clean(spark, data_dir))
+
+
+def approx_top_products(spark, data_dir):
+    return ap.heavy_hitter_products(_clean(spark, data_dir), 0.01)
