@@ -50,9 +50,12 @@ def clean_lines(
     zero), keeps repeated rows, casts price to 3 decimals and adds ``amount``
     (exact) and ``invoice_day`` (date of the invoice time, no zone shift).  With
     ``strict_dates`` an unreadable invoice_date fails the job, naming the value.
-    ``with_time`` adds the full ``invoice_time`` (``timestamp_ntz``).
+    ``with_time`` adds the full ``invoice_time`` (``timestamp_ntz``).  Lines
+    without an ``ingested_at`` column (a CSV export) get a null landing time.
     """
     extra = [invoice_time("invoice_date", strict_dates).alias("invoice_time")] if with_time else []
+    if "ingested_at" not in lines.columns:
+        lines = lines.withColumn("ingested_at", F.lit(None).cast("timestamp_ntz"))
     return (
         require_customer(lines)
         .transform(lambda d: exclude_cancellations(d, prefix))

@@ -36,6 +36,9 @@ SCANNED_TYPES = {
     "country": "string",
 }
 
+# Headers the reports cannot do without; the others read as null when a file lacks them.
+REQUIRED_HEADERS = ("Invoice", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country")
+
 READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 WRITE_OPTIONS = {
     "header": "true",
@@ -56,12 +59,15 @@ def scan_lines_csv(spark: SparkSession, path: str, multiline: bool = False) -> D
     quoted fields at the cost of reading each file in one task.
     """
     raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").option("multiLine", multiline).csv(path)
-    missing = [h for h in SOURCE_HEADERS if h not in raw.columns]
+    missing = [h for h in REQUIRED_HEADERS if h not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks the columns {missing}")
-    return raw.select(
-        [F.col(f"`{header}`").cast(SCANNED_TYPES[name]).alias(name) for header, name in SOURCE_HEADERS.items()]
-    )
+
+    def column(header: str, name: str):
+        source = F.col(f"`{header}`") if header in raw.columns else F.lit(None)
+        return source.cast(SCANNED_TYPES[name]).alias(name)
+
+    return raw.select([column(header, name) for header, name in SOURCE_HEADERS.items()])
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
