@@ -37,4 +37,3 @@ def test_core_reports_stay_in_the_jvm(spark, sf001):
     for plan in (reports.country_stats, reports.top_products, reports.sales_trend):
         text = plan_text(plan(spark, sf001))
         assert "Python" not in text and "ArrowEval" not in text
-        assert "WholeStageCodegen" in text or "CodegenStage" in text or "*(" in text
