@@ -2,9 +2,10 @@
 
 Shop systems write the invoice time as ``M/d/yyyy H:mm`` (no zero padding,
 24-hour clock) or, for some invoices, ``yyyy-MM-dd HH:mm:ss``.  The text is a
-local wall-clock time with no zone, so it is parsed into ``timestamp_ntz`` from
-its parts: the result never depends on the session time zone, and a time that
-falls in a daylight-saving gap is kept as written instead of being shifted.
+local wall-clock time with no zone, so it is parsed straight into
+``timestamp_ntz``: the result never depends on the session time zone, and a
+time that falls in a daylight-saving gap is kept as written instead of being
+shifted.
 """
 
 from __future__ import annotations
@@ -12,42 +13,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The two accepted layouts, as anchored patterns.
-US_LAYOUT = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"  # M/d/yyyy H:mm
-ISO_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"  # yyyy-MM-dd HH:mm:ss
-_SEPARATORS = r"[/: -]"
+# The two accepted layouts as datetime patterns.
+US_PATTERN = "M/d/yyyy H:mm"  # month, day and hour with or without a leading zero, 24-hour clock
+ISO_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(parts: Column, i: int) -> Column:
-    return parts.getItem(i).try_cast("int")
-
-
 def invoice_time(c: str | Column = "invoice_date", strict: bool = True) -> Column:
     """Invoice time text -> ``timestamp_ntz``.
 
-    Null text gives null.  Text in neither layout, or naming an impossible time
-    (February 30, hour 24), raises an error that quotes the value when
-    ``strict``; otherwise it gives null.
+    The layout is chosen by the presence of a slash, then the text is parsed
+    as a wall-clock time with no zone.  Null text gives null.  Text readable in
+    neither layout, or naming an impossible time (February 30, hour 24),
+    raises an error quoting the text when ``strict``; otherwise it gives null.
     """
     text = _col(c)
-    parts = F.split(text, _SEPARATORS)
-    us = F.try_make_timestamp_ntz(
-        _part(parts, 2), _part(parts, 0), _part(parts, 1), _part(parts, 3), _part(parts, 4), F.lit(0)
-    )
-    iso = F.try_make_timestamp_ntz(
-        _part(parts, 0), _part(parts, 1), _part(parts, 2), _part(parts, 3), _part(parts, 4), _part(parts, 5)
-    )
-    parsed = F.when(text.rlike(US_LAYOUT), us).when(text.rlike(ISO_LAYOUT), iso)
-    if not strict:
-        return parsed
-    return F.when(
-        text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("invoice_date in neither accepted format: '"), text, F.lit("'"))),
-    ).otherwise(parsed)
+    us = F.to_timestamp_ntz(text, F.lit(US_PATTERN))
+    iso = F.to_timestamp_ntz(text, F.lit(ISO_PATTERN))
+    slash = text.contains("/")
+    if strict:
+        return F.when(slash, us).otherwise(iso)
+    # try_to_timestamp only tests readability (its zone-dependent value is not used).
+    readable_us = F.try_to_timestamp(text, F.lit(US_PATTERN)).isNotNull()
+    readable_iso = F.try_to_timestamp(text, F.lit(ISO_PATTERN)).isNotNull()
+    return F.when(slash & readable_us, us).when(~slash & readable_iso, iso)
 
 
 def invoice_day(c: str | Column = "invoice_date", strict: bool = True) -> Column:

@@ -67,7 +67,7 @@ def market_figures(picks: DataFrame, stats: DataFrame, sentinel: str = GLOBAL_SE
     is matched to a country by exact equality (null matches nothing).  A known
     country keeps its revenue even when null; an unknown one gives 0 and 0.
     """
-    totals = global_totals(stats)
+    totals = global_totals(stats).select(F.struct("revenue", "transactions")).scalar()
     is_global = F.coalesce(F.col("p.market") == F.lit(sentinel), F.lit(False))
     joined = picks.alias("p").join(
         stats.select("country", "revenue", "transactions").alias("s"),
@@ -79,12 +79,12 @@ def market_figures(picks: DataFrame, stats: DataFrame, sentinel: str = GLOBAL_SE
         F.col("p.pick_id").alias("pick_id"),
         F.col("p.market").alias("market"),
         is_global.alias("is_global"),
-        F.when(is_global, totals.select("revenue").scalar())
+        F.when(is_global, totals["revenue"])
         .when(matched, F.col("s.revenue"))
         .otherwise(F.lit(0))
         .cast(MONEY_SUM_TYPE)
         .alias("revenue"),
-        F.when(is_global, totals.select("transactions").scalar())
+        F.when(is_global, totals["transactions"])
         .when(matched, F.col("s.transactions"))
         .otherwise(F.lit(0))
         .cast("bigint")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import year_month
-from salesmart.operators.ordering import global_order
 from salesmart.schema import MONEY_SUM_TYPE, PRICE_TYPE
 
 
@@ -52,26 +51,27 @@ def peak_season_products(clean: DataFrame, k: int = 10) -> DataFrame:
 
 
 def abc_product_classes(clean: DataFrame, a_share: float = 0.80, b_share: float = 0.95) -> DataFrame:
-    """ABC classes of stock codes by cumulative revenue share (A to 80%, B to 95%, C the rest)."""
+    """ABC classes of stock codes by cumulative revenue share (A to 80%, B to 95%, C the rest).
+
+    The running share is a window over the per-code aggregate: one row per
+    stock code, a domain bounded by the product catalog rather than by the
+    number of lines, so ordering it in one task is cheap at any data size.
+    """
     per = clean.groupBy("stock_code").agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM_TYPE).alias("revenue")
     )
-    ordered = global_order(
-        per,
-        [F.desc("revenue"), F.asc_nulls_last("stock_code")],
-        position="_pos",
-        running_sum="revenue",
-        running_name="_cum",
-    )
-    total = per.select(F.sum("revenue")).scalar()
-    cum_share = F.col("_cum").cast("double") / total.cast("double")
+    order = Window.orderBy(F.desc("revenue"), F.asc_nulls_last("stock_code"))
+    running = F.sum("revenue").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum("revenue").over(Window.partitionBy())
+    cum_share = running.cast("double") / total.cast("double")
+    with_share = per.select("stock_code", "revenue", cum_share.alias("cum_share"))
     klass = (
         F.when(F.col("revenue") <= 0, F.lit("C"))
-        .when(cum_share <= a_share, F.lit("A"))
-        .when(cum_share <= b_share, F.lit("B"))
+        .when(F.col("cum_share") <= a_share, F.lit("A"))
+        .when(F.col("cum_share") <= b_share, F.lit("B"))
         .otherwise(F.lit("C"))
     )
-    return ordered.select("stock_code", "revenue", cum_share.alias("cum_share"), klass.alias("class"))
+    return with_share.withColumn("class", klass)
 
 
 def slow_movers(clean: DataFrame, catalog: DataFrame, days: int = 90) -> DataFrame:
