@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.operators import baskets as bk
+from salesmart.operators import graph as gr
 from salesmart.operators import products as pr
+from salesmart.operators import similarity as sim
 from salesmart.operators.cleaning import clean_lines
 from salesmart.plans.sql import AMOUNT, with_clean
 from salesmart.sources.tables import invoice_lines, stock_catalog
@@ -140,3 +143,56 @@ SELECT c.category, {MONEY} AS revenue, CAST(sum(quantity) AS BIGINT) AS units, c
 FROM clean l LEFT JOIN stock_catalog c ON l.stock_code = c.stock_code GROUP BY c.category
 """
 )
+
+
+def frequent_itemsets(spark, data_dir):
+    return bk.frequent_itemsets(_clean(spark, data_dir))
+
+
+def association_rules(spark, data_dir):
+    return bk.association_rules(_clean(spark, data_dir))
+
+
+def similar_descriptions(spark, data_dir):
+    texts = sim.description_texts(invoice_lines(spark, data_dir), stock_catalog(spark, data_dir))
+    return sim.similar_descriptions(texts)
+
+
+def product_groups(spark, data_dir):
+    return gr.product_groups(invoice_lines(spark, data_dir), stock_catalog(spark, data_dir))
+
+
+_BASKET_COUNTS = with_clean(
+    """
+, b AS (SELECT DISTINCT invoice, stock_code FROM clean WHERE stock_code IS NOT NULL),
+nb AS (SELECT count(DISTINCT invoice) AS n FROM clean),
+mc AS (SELECT ceil(0.01 * n - 1e-9) AS mc FROM nb),
+s1 AS (SELECT stock_code AS a, count(*) AS c FROM b GROUP BY 1 HAVING count(*) >= (SELECT mc FROM mc)),
+fb AS (SELECT b.invoice, b.stock_code FROM b JOIN s1 ON b.stock_code = s1.a),
+s2 AS (SELECT x.stock_code AS a, y.stock_code AS b2, count(*) AS c
+       FROM fb x JOIN fb y ON x.invoice = y.invoice AND x.stock_code < y.stock_code
+       GROUP BY 1, 2 HAVING count(*) >= (SELECT mc FROM mc))
+"""
+)
+FREQUENT_ITEMSETS_SQL = (
+    _BASKET_COUNTS
+    + """
+, s3 AS (SELECT x.stock_code AS a, y.stock_code AS b2, z.stock_code AS c3, count(*) AS c
+         FROM fb x JOIN fb y ON x.invoice = y.invoice AND x.stock_code < y.stock_code
+                   JOIN fb z ON z.invoice = x.invoice AND y.stock_code < z.stock_code
+         GROUP BY 1, 2, 3 HAVING count(*) >= (SELECT mc FROM mc))
+SELECT [a] AS items, 1 AS size, c AS baskets, c / n AS support FROM s1, nb
+UNION ALL SELECT [a, b2], 2, c, c / n FROM s2, nb
+UNION ALL SELECT [a, b2, c3], 3, c, c / n FROM s3, nb
+"""
+)
+ASSOCIATION_RULES_SQL = (
+    _BASKET_COUNTS
+    + """
+, both_ways AS (SELECT a, b2 AS b, c FROM s2 UNION ALL SELECT b2 AS a, a AS b, c FROM s2)
+SELECT w.a AS antecedent, w.b AS consequent, w.c AS baskets, w.c / n AS support,
+       w.c / sa.c AS confidence, (w.c / sa.c) / (sb.c / n) AS lift
+FROM both_ways w JOIN s1 sa ON sa.a = w.a JOIN s1 sb ON sb.a = w.b, nb
+WHERE w.c / sa.c >= 0.2
+"""
+)
