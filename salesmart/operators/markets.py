@@ -92,6 +92,19 @@ def market_figures(picks: DataFrame, stats: DataFrame, sentinel: str = GLOBAL_SE
     )
 
 
+def market_defaults(market_list: DataFrame, stats: DataFrame) -> DataFrame:
+    """Figures for each market of a list: its country's, or 0 and 0 when it has no row."""
+    joined = market_list.alias("m").join(
+        stats.select("country", "revenue", "transactions").alias("s"), F.col("m.market") == F.col("s.country"), "left"
+    )
+    matched = F.col("s.transactions").isNotNull()
+    return joined.select(
+        F.col("m.market").alias("market"),
+        F.when(matched, F.col("s.revenue")).otherwise(F.lit(0)).cast(MONEY_SUM_TYPE).alias("revenue"),
+        F.when(matched, F.col("s.transactions")).otherwise(F.lit(0)).cast("bigint").alias("transactions"),
+    )
+
+
 def kpi_labels(kpis: DataFrame) -> DataFrame:
     """Add avg_basket and the three display labels ('£ 1,234.50', '1,234')."""
     return kpis.withColumn("avg_basket", avg_basket("revenue", "transactions")).select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators import markets as mk
 from salesmart.operators import reports as rp
@@ -10,7 +11,7 @@ from salesmart.operators.cleaning import clean_lines
 from salesmart.plans.reports import COUNTRY_STATS_SQL, TOP_PRODUCTS_SQL
 from salesmart.plans.sql import with_clean
 from salesmart.schema import HOME_MARKET, TOP_MARKETS_N, TOP_PRODUCTS_K
-from salesmart.sources.tables import invoice_lines, market_picks
+from salesmart.sources.tables import invoice_lines, market_picks, markets
 
 
 def _measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +113,47 @@ SELECT p.pick_id, t.country, t.description, t.units, t.rank
 FROM market_picks p JOIN ({TOP_PRODUCTS_SQL}) t
   ON t.country = CASE WHEN p.market = 'All' THEN '{HOME_MARKET}' ELSE p.market END
 """
+
+
+def distinct_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-null country values of clean lines (unordered)."""
+    return mk.distinct_markets(rp.country_totals(_measures(spark, data_dir)))
+
+
+def market_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country figures for every listed market, zero for a market with no clean lines."""
+    stats = rp.country_totals(_measures(spark, data_dir))
+    listed = markets(spark, data_dir).select(F.col("country").alias("market"))
+    return mk.market_defaults(listed, stats)
+
+
+def kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average basket and display labels for every country of the country stats."""
+    stats = rp.country_totals(_measures(spark, data_dir))
+    return mk.kpi_labels(stats)
+
+
+DISTINCT_MARKETS_SQL = MARKETS_SORTED_SQL
+MARKET_DEFAULT_SQL = with_clean(
+    """
+, s AS (SELECT country, CAST(sum(amount) AS DECIMAL(38,3)) AS revenue, count(*) AS transactions
+        FROM clean GROUP BY country)
+SELECT m.country AS market,
+       CAST(CASE WHEN s.transactions IS NULL THEN 0 ELSE s.revenue END AS DECIMAL(38,3)) AS revenue,
+       CAST(coalesce(s.transactions, 0) AS BIGINT) AS transactions
+FROM markets m LEFT JOIN s ON m.country = s.country
+"""
+)
+KPI_LABELS_SQL = with_clean(
+    """
+, s AS (SELECT country, CAST(sum(amount) AS DECIMAL(38,3)) AS revenue, count(*) AS transactions
+        FROM clean GROUP BY country),
+k AS (SELECT *, CASE WHEN transactions > 0 THEN CAST(revenue AS DOUBLE) / transactions ELSE 0.0 END AS avg_basket
+      FROM s)
+SELECT country, revenue, transactions, avg_basket,
+       '£ ' || format('{:,.2f}', CAST(revenue AS DOUBLE)) AS revenue_label,
+       format('{:,d}', transactions) AS lines_label,
+       '£ ' || format('{:,.2f}', avg_basket) AS basket_label
+FROM k
+"""
+)

@@ -76,6 +76,11 @@ def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.sales_trend(_measures(spark, data_dir)).orderBy("year_month")
 
 
+def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per calendar month over all countries (unordered)."""
+    return rp.sales_trend(_measures(spark, data_dir))
+
+
 def global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grand totals over all clean lines in one global aggregate; one row even for empty input."""
     return mk.global_totals(_measures(spark, data_dir).withColumnRenamed("lines", "transactions"))
@@ -90,3 +95,4 @@ REVENUE_BY_COUNTRY_SQL = with_clean(
     "SELECT country, CAST(sum(amount) AS DECIMAL(38,3)) AS revenue FROM clean GROUP BY country"
 )
 LINES_BY_COUNTRY_SQL = with_clean("SELECT country, count(*) AS transactions FROM clean GROUP BY country")
+REVENUE_BY_MONTH_SQL = SALES_TREND_SQL
