@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators import reports as rp
+from salesmart.operators.asof import market_answers
 from salesmart.operators.cleaning import clean_lines
 from salesmart.operators.quality import is_late, landing_volume
 from salesmart.schema import (
@@ -169,9 +170,39 @@ __all__ = [
     "daily_revenue_stream",
     "dedup_lines_stream",
     "landed_lines",
+    "landed_picks",
     "landing_volume_stream",
+    "market_answers_stream",
     "late_lines_stream",
     "read_dedup_lines",
     "run",
     "top_products_stream",
 ]
+
+
+def landed_picks(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Dashboard selections as a stream of Parquet files (pick_id, picked_at, market)."""
+    reader = spark.readStream.schema("pick_id bigint, picked_at timestamp_ntz, market string")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
+
+
+def market_answers_stream(
+    picks: DataFrame, clean_table: str, table_dir: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Answer each micro-batch of selections from the clean-lines table kept by :func:`clean_lines_stream`.
+
+    A pick's figures use the clean lines landed at or before its ``picked_at``
+    (see :func:`salesmart.operators.asof.market_answers`); the ingest job must
+    have caught up with the picks' times.  Each batch writes its answers to a
+    folder of its own, so a replayed batch rewrites the same rows.
+    """
+    spark = picks.sparkSession
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        clean = spark.read.parquet(clean_table)
+        market_answers(batch, clean).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+
+    writer = picks.writeStream.foreachBatch(answer)
+    return _start(writer, checkpoint, available_now).start()
