@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.operators import approx as ap
 from salesmart.operators import customers as cu
 from salesmart.operators import invoices as iv
+from salesmart.operators import learning as ml
+from salesmart.operators import segments as sg
 from salesmart.operators import timeseries as ts
 from salesmart.operators.cleaning import clean_lines
 from salesmart.plans.sql import with_clean
-from salesmart.sources.tables import invoice_lines
+from salesmart.sources.tables import invoice_lines, stock_catalog
 
 
 def _clean(spark: SparkSession, data_dir: str, with_time: bool = False) -> DataFrame:
@@ -265,3 +267,19 @@ def approx_amount_quantiles(spark, data_dir):
 
 def approx_top_products(spark, data_dir):
     return ap.heavy_hitter_products(_clean(spark, data_dir), 0.01)
+
+
+def customer_segments(spark, data_dir):
+    return sg.customer_segments(_clean(spark, data_dir))
+
+
+def revenue_forecast(spark, data_dir):
+    return sg.revenue_forecast(_clean(spark, data_dir), 3)
+
+
+def cancellation_risk(spark, data_dir):
+    return ml.cancellation_risk(invoice_lines(spark, data_dir), stock_catalog(spark, data_dir))
+
+
+def product_recommendations(spark, data_dir):
+    return ml.product_recommendations(_clean(spark, data_dir), 10)
