@@ -114,9 +114,12 @@ class ReportStore(_VersionedStore):
         new = current + 1
         self.write("cube", cube, new)
         cube = self.table("cube", CUBE_SCHEMA, new)
-        changed = delta.select("country").distinct()
-        kept = self.table("top_products", TOP_SCHEMA, current).join(changed, ["country"], "left_anti")
-        reranked = rp.top_products(cube.join(changed, ["country"], "left_semi"), k)
+        # Countries touched by the batch (null is a country value of its own, hence null-safe joins).
+        changed = delta.select(F.col("country").alias("changed")).distinct()
+        old_top = self.table("top_products", TOP_SCHEMA, current)
+        kept = old_top.join(changed, old_top["country"].eqNullSafe(changed["changed"]), "left_anti")
+        touched = cube.join(changed, cube["country"].eqNullSafe(changed["changed"]), "left_semi")
+        reranked = rp.top_products(touched, k)
         self.write("top_products", kept.unionByName(reranked), new)
         self.log(pending, new)
         delta.unpersist()
