@@ -22,13 +22,14 @@ def _money_sum(c: str = "amount") -> F.Column:
 
 def customer_rfm(clean: DataFrame) -> DataFrame:
     """Recency (days before the last invoice day in the data), frequency and monetary value per customer."""
-    as_of = clean.select(F.max("invoice_day")).scalar()
     per = clean.groupBy("customer_id").agg(
         F.max("invoice_day").alias("last_day"),
         F.count_distinct("invoice").alias("invoices"),
         F.count(F.lit(1)).alias("lines"),
         _money_sum().alias("revenue"),
     )
+    # The latest day overall is the latest of the customers' last days: the subquery reuses the aggregate.
+    as_of = per.select(F.max("last_day")).scalar()
     return per.select(
         "customer_id",
         "last_day",

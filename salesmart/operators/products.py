@@ -76,10 +76,10 @@ def abc_product_classes(clean: DataFrame, a_share: float = 0.80, b_share: float
 
 def slow_movers(clean: DataFrame, catalog: DataFrame, days: int = 90) -> DataFrame:
     """Catalog codes with no clean sale in the last ``days`` days before the latest invoice day."""
-    as_of = clean.select(F.max("invoice_day")).scalar()
     sales = clean.groupBy("stock_code").agg(
         F.max("invoice_day").alias("last_sale_day"), F.sum("quantity").cast("bigint").alias("units_ever")
     )
+    as_of = sales.select(F.max("last_sale_day")).scalar()
     j = catalog.select("stock_code", "description").join(sales, "stock_code", "left")
     recent = F.col("last_sale_day") > F.date_sub(as_of, days)
     return j.where(~F.coalesce(recent, F.lit(False))).select(

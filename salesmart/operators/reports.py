@@ -51,6 +51,38 @@ def report_cube(clean: DataFrame) -> DataFrame:
     )
 
 
+# grouping_id() of the two grouping sets over (country, description, year_month).
+BY_PRODUCT, BY_MONTH = 0b001, 0b110
+
+
+def report_rollups(clean: DataFrame) -> DataFrame:
+    """Both groupings the reports need, from one scan: (country, description) and (year_month).
+
+    ``GROUPING SETS`` expands each line once per set before the partial
+    aggregation, so the raw lines are read once and each set is shuffled only
+    after map-side combining.  ``level`` tells the sets apart (a null month is
+    a real group, not a rolled-up one).
+    """
+    return (
+        measures(clean)
+        .groupingSets([["country", "description"], ["year_month"]], "country", "description", "year_month")
+        .agg(
+            F.sum("units").alias("units"),
+            F.sum("revenue").cast(MONEY_SUM_TYPE).alias("revenue"),
+            F.sum("lines").alias("lines"),
+            F.grouping_id().alias("level"),
+        )
+    )
+
+
+def by_product(rollups: DataFrame) -> DataFrame:
+    return rollups.where(F.col("level") == BY_PRODUCT).drop("level", "year_month")
+
+
+def by_month(rollups: DataFrame) -> DataFrame:
+    return rollups.where(F.col("level") == BY_MONTH).select("year_month", "revenue", "lines")
+
+
 def country_totals(m: DataFrame) -> DataFrame:
     """Revenue (nulls skipped; null only if all are null) and line count per exact country value."""
     return m.groupBy("country").agg(
@@ -67,7 +99,9 @@ def country_stats(m: DataFrame) -> DataFrame:
     """Report 1: country, revenue, transactions (clean lines, not invoices) and position.
 
     The position window has no partition key: it runs over the per-country
-    aggregate, whose size is the number of distinct country values.
+    aggregate, whose size is the number of distinct country values.  Its
+    output is one partition, so sorting within it orders the whole report
+    without another exchange.
     """
     return country_totals(m).withColumn("position", F.row_number().over(Window.orderBy(*revenue_order())))
 

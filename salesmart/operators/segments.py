@@ -31,14 +31,15 @@ def customer_segments(clean: DataFrame) -> DataFrame:
     Segments, first match wins: wholesale (frequent, top spend, bulk lines),
     champions, loyal, new, at_risk, lapsed, occasional_retail.
     """
-    as_of = clean.select(F.max("invoice_day")).scalar()
-    per = clean.groupBy("customer_id").agg(
+    totals = clean.groupBy("customer_id").agg(
         F.max("invoice_day").alias("last_day"),
         F.count_distinct("invoice").alias("invoices"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM_TYPE).alias("revenue"),
-    ).select(
+    )
+    as_of = totals.select(F.max("last_day")).scalar()
+    per = totals.select(
         "customer_id",
         F.datediff(as_of, "last_day").alias("recency_days"),
         "invoices",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators import markets as mk
 from salesmart.operators import reports as rp
@@ -47,7 +48,7 @@ def _measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 1: revenue and line count per country, largest revenue first."""
-    return rp.country_stats(_measures(spark, data_dir)).orderBy("position")
+    return rp.country_stats(_measures(spark, data_dir)).sortWithinPartitions("position")
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 3: revenue per calendar month over all countries, oldest first."""
-    return rp.sales_trend(_measures(spark, data_dir)).orderBy("year_month")
+    return rp.sales_trend(_measures(spark, data_dir)).coalesce(1).sortWithinPartitions(F.asc_nulls_last("year_month"))
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
