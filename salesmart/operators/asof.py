@@ -3,14 +3,14 @@
 Each dashboard pick is answered with the clean lines that had landed by its
 ``picked_at``.  The as-of sums are exact and skew-aware:
 
-* lines are totalled per (key, hour of ingested_at) -- a small table -- and a
-  running sum over those hours gives every hour's opening balance;
-* inside an hour, only the hours some pick falls in are revisited: their lines
-  and picks are ordered by time and summed, so a pick adds the lines of its own
-  hour landed at or before it.
+* lines are totalled per (key, minute of ingested_at) and a running sum over
+  those minutes gives every minute's opening balance;
+* only the minutes some pick falls in are revisited: their lines and picks are
+  ordered by time and summed, so a pick adds the lines of its own minute landed
+  at or before it.
 
-No window spans more than one key and hour, so the home market's volume never
-lands in one task, and no pick is paired with every line before it.
+No window over lines spans more than one key and minute, so the home market's
+volume never lands in one task, and no pick is paired with every line before it.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def _as_of_sums(lines: DataFrame, picks: DataFrame, bucket: str) -> DataFrame:
 
 
 def market_answers(
-    picks: DataFrame, clean: DataFrame, sentinel: str = GLOBAL_SENTINEL, bucket: str = "hour"
+    picks: DataFrame, clean: DataFrame, sentinel: str = GLOBAL_SENTINEL, bucket: str = "minute"
 ) -> DataFrame:
     """pick_id, market, is_global, revenue, transactions from clean lines landed by each pick's time.
 

@@ -62,21 +62,30 @@ def customer_product_history(lines: DataFrame, catalog: DataFrame, prefix: str =
 
 
 def _with_features(history: DataFrame) -> DataFrame:
-    """Leave-one-out smoothed cancellation rates of the pair's customer and product, plus volume features."""
+    """Leave-one-out smoothed cancellation rates of the pair's customer and product, plus volume features.
+
+    Rates come from per-customer and per-product aggregates joined back to the
+    pairs, so a product bought by very many customers is one aggregate row,
+    not one large window partition.
+    """
     y = F.col("cancelled").cast("double")
     overall = history.select(F.avg(F.col("cancelled").cast("double"))).scalar()
-    by_customer = Window.partitionBy("customer_id")
-    by_product = Window.partitionBy("stock_code")
 
-    def loo_rate(w):
-        others = F.count(F.lit(1)).over(w) - 1
-        hits = F.sum(y).over(w) - y
+    def totals(key: str, prefix: str) -> DataFrame:
+        return history.groupBy(key).agg(
+            F.count(F.lit(1)).alias(f"{prefix}_pairs"), F.sum(F.col("cancelled").cast("double")).alias(f"{prefix}_hits")
+        )
+
+    def loo_rate(prefix: str) -> F.Column:
+        others = F.col(f"{prefix}_pairs") - 1
+        hits = F.col(f"{prefix}_hits") - y
         return (hits + overall * F.lit(PRIOR_PAIRS)) / (others + F.lit(PRIOR_PAIRS))
 
-    return history.select(
-        "*",
-        loo_rate(by_customer).alias("customer_rate"),
-        loo_rate(by_product).alias("product_rate"),
+    joined = history.join(totals("customer_id", "c"), "customer_id").join(totals("stock_code", "p"), "stock_code")
+    return joined.select(
+        *history.columns,
+        loo_rate("c").alias("customer_rate"),
+        loo_rate("p").alias("product_rate"),
         F.log1p("units").alias("log_units"),
         F.log1p("sale_lines").alias("log_lines"),
         y.alias("label"),

@@ -13,16 +13,14 @@ from salesmart.schema import CANCEL_PREFIX, LATE_AFTER_HOURS, LINE_IDENTITY
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Lines (all columns but ingested_at, nulls equal) occurring two or more times.
 
-    Rows are hash-partitioned by the line identity once; both aggregation
-    levels (per landing time, then per line) then run inside those partitions
-    without a second shuffle.  Repeats are rare, so a map-side partial
-    aggregate would save little.
+    The distinct count of landing times plans as a two-level aggregation:
+    first by (line, ingested_at), then by line, each combining map-side before
+    its shuffle.  Copies of one line -- even a line copied into a large share
+    of all rows -- reach the final task as one partial row per task.
     """
-    by_line = lines.repartition(*LINE_IDENTITY)
-    landings = by_line.groupBy(*LINE_IDENTITY, "ingested_at").agg(F.count(F.lit(1)).alias("n"))
-    per = landings.groupBy(*LINE_IDENTITY).agg(
-        F.sum("n").alias("copies"),
-        F.count("ingested_at").alias("landings"),
+    per = lines.groupBy(*LINE_IDENTITY).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct("ingested_at").alias("landings"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
