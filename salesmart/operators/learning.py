@@ -127,11 +127,15 @@ def cancellation_risk(lines: DataFrame, catalog: DataFrame, train_share: float =
 
 
 def purchase_strength(clean: DataFrame) -> DataFrame:
-    """Implicit feedback per (customer, stock code): log of units bought."""
+    """Implicit feedback per (customer, stock code): log of the number of lines buying it.
+
+    Line counts measure how often a product is bought; units are dominated by
+    a few bulk lines and predicted held-out purchases less well.
+    """
     return (
         clean.where(F.col("stock_code").isNotNull())
         .groupBy("customer_id", "stock_code")
-        .agg(F.log1p(F.sum("quantity")).alias("strength"))
+        .agg(F.log1p(F.count(F.lit(1))).alias("strength"))
     )
 
 
@@ -140,7 +144,7 @@ def _numbered(df: DataFrame, col: str, name: str) -> DataFrame:
     return global_order(ids, [F.asc(col)], position=name).select(col, F.col(name).cast("int").alias(name))
 
 
-def product_recommendations(clean: DataFrame, k: int = 10, rank: int = 16, iterations: int = 10) -> DataFrame:
+def product_recommendations(clean: DataFrame, k: int = 10, rank: int = 4, iterations: int = 15) -> DataFrame:
     """Top-k products per customer from implicit-feedback ALS, excluding products already bought.
 
     ALS learns customer and product factors from who bought what; scoring
@@ -159,8 +163,8 @@ def product_recommendations(clean: DataFrame, k: int = 10, rank: int = 16, itera
         implicitPrefs=True,
         rank=rank,
         maxIter=iterations,
-        regParam=0.05,
-        alpha=10.0,
+        regParam=0.01,
+        alpha=1.0,
         coldStartStrategy="drop",
         checkpointInterval=5,
         seed=7,

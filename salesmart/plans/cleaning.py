@@ -85,3 +85,14 @@ def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines set aside as unusable, with the first failing check; see :mod:`salesmart.plans.validation`."""
     _, quarantined = ops.split_quarantine(invoice_lines(spark, data_dir))
     return quarantined
+
+
+def year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``yyyy-MM`` key of every distinct invoice_date text."""
+    return ops.invoice_days(invoice_lines(spark, data_dir)).select("invoice_date", "year_month")
+
+
+YEAR_MONTH_SQL = f"""
+SELECT invoice_date, strftime({INVOICE_TIME}, '%Y-%m') AS year_month
+FROM (SELECT DISTINCT invoice_date FROM invoice_lines WHERE invoice_date IS NOT NULL)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.money import avg_basket as fn_avg_basket
 from salesmart.operators import markets as mk
 from salesmart.operators import reports as rp
 from salesmart.operators.cleaning import clean_lines
@@ -157,3 +158,18 @@ SELECT country, revenue, transactions, avg_basket,
 FROM k
 """
 )
+
+
+def avg_basket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per clean line of every country (0 without lines, null when revenue is null)."""
+    stats = rp.country_totals(_measures(spark, data_dir))
+    return stats.select("country", "revenue", "transactions", fn_avg_basket("revenue", "transactions").alias("avg_basket"))
+
+
+AVG_BASKET_SQL = with_clean(
+    """
+SELECT country, CAST(sum(amount) AS DECIMAL(38,3)) AS revenue, count(*) AS transactions,
+       CAST(sum(amount) AS DOUBLE) / count(*) AS avg_basket
+FROM clean GROUP BY country
+"""
+)
