@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference statements of the plans (DuckDB dialect)."""
+"""SQL building blocks shared by the SQL statements kept beside the plans (DuckDB dialect)."""
 
 # Invoice time read as M/d/yyyy H:mm or yyyy-MM-dd HH:mm:ss, no zone shift.
 INVOICE_TIME = (
