@@ -64,3 +64,51 @@ def test_dedup_passes_each_line_once(spark, landing, tmp_path):
     want = lines.groupBy(*[c for c in lines.columns if c != "ingested_at"]).agg(
         F.min("ingested_at").alias("first_ingested_at"))
     assert rows(got) == rows(want.select(*got.columns))
+
+
+def test_daily_revenue_and_late_lines(spark, landing, tmp_path):
+    daily, late = str(tmp_path / "daily"), str(tmp_path / "late")
+
+    def start(s):
+        jobs.run(jobs.late_lines_stream(s, late, str(tmp_path / "cl")))
+        return jobs.daily_revenue_stream(s, daily, str(tmp_path / "cd"))
+
+    replay(spark, landing, start, str(tmp_path))
+    timed = clean_lines(landing[1], with_time=True).where(F.col("invoice_time").isNotNull())
+    is_late = F.col("ingested_at") > F.col("invoice_time") + F.expr("INTERVAL 48 HOURS")
+    want = timed.groupBy("invoice_day").agg(
+        F.coalesce(F.sum(F.when(~is_late, F.col("amount"))), F.lit(0)).cast("decimal(38,3)").alias("revenue"),
+        F.count_if(~is_late).alias("lines"),
+        F.count_if(is_late).alias("late_lines"),
+    )
+    assert rows(spark.read.parquet(daily)) == rows(want)
+    assert spark.read.parquet(late).count() == timed.where(is_late).count()
+
+
+def test_landing_volume(spark, landing, tmp_path):
+    from salesmart.operators.quality import landing_volume
+
+    table = str(tmp_path / "v")
+    replay(spark, landing, lambda s: jobs.landing_volume_stream(s, table, str(tmp_path / "c")), str(tmp_path))
+    assert rows(spark.read.parquet(table)) == rows(landing_volume(landing[1]))
+
+
+def test_as_of_answers_match_brute_force(spark):
+    from salesmart.operators.asof import market_answers
+
+    lines = invoice_lines(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    clean = clean_lines(lines)
+    picks = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "market_picks.parquet"))
+    got = market_answers(picks, clean)
+    is_global = F.coalesce(F.col("p.market") == "All", F.lit(False))
+    pairs = picks.alias("p").join(
+        clean.alias("c"),
+        (F.col("c.ingested_at") <= F.col("p.picked_at")) & (is_global | (F.col("c.country") == F.col("p.market"))),
+        "left",
+    )
+    want = pairs.groupBy(F.col("p.pick_id").alias("pick_id"), F.col("p.market").alias("market")).agg(
+        F.first(is_global).alias("is_global"),
+        F.coalesce(F.sum("c.amount"), F.lit(0)).cast("decimal(38,3)").alias("revenue"),
+        F.count("c.ingested_at").alias("transactions"),
+    )
+    assert rows(got.select(*want.columns)) == rows(want)
