@@ -37,3 +37,36 @@ def test_core_reports_stay_in_the_jvm(spark, sf001):
     for plan in (reports.country_stats, reports.top_products, reports.sales_trend):
         text = plan_text(plan(spark, sf001))
         assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_no_cross_or_nested_loop_joins(spark, sf001):
+    from salesmart.plans import analytics, geography, markets, quality
+
+    for plan in (
+        markets.market_kpis,
+        markets.market_products,
+        markets.market_default,
+        analytics.customer_rfm,
+        analytics.customer_cohorts,
+        analytics.year_over_year_months,
+        geography.revenue_by_region,
+        geography.market_share,
+        products.category_revenue,
+        products.price_deviations,
+        products.slow_movers,
+        quality.unknown_countries,
+    ):
+        text = plan_text(plan(spark, sf001))
+        assert "CartesianProduct" not in text and "NestedLoopJoin" not in text, plan.__name__
+
+
+def test_duplicate_detection_combines_before_each_shuffle(spark, sf001):
+    from salesmart.plans import quality
+
+    text = plan_text(quality.duplicate_lines(spark, sf001))
+    tree = text[: text.index("\n\n")]
+    lines = [ln.strip(" +-:") for ln in tree.splitlines()]
+    exchanges = [i for i, ln in enumerate(lines) if ln.startswith("Exchange")]
+    assert len(exchanges) == 2
+    for i in exchanges:
+        assert lines[i + 1].startswith("HashAggregate")
