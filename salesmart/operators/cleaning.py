@@ -42,7 +42,11 @@ def with_line_amount(lines: DataFrame) -> DataFrame:
 
 
 def clean_lines(
-    lines: DataFrame, prefix: str = CANCEL_PREFIX, strict_dates: bool = True, with_time: bool = False
+    lines: DataFrame,
+    prefix: str = CANCEL_PREFIX,
+    strict_dates: bool = True,
+    with_time: bool = False,
+    with_text: bool = False,
 ) -> DataFrame:
     """Sales lines fit for reporting, with line amount and invoice day.
 
@@ -50,10 +54,14 @@ def clean_lines(
     zero), keeps repeated rows, casts price to 3 decimals and adds ``amount``
     (exact) and ``invoice_day`` (date of the invoice time, no zone shift).  With
     ``strict_dates`` an unreadable invoice_date fails the job, naming the value.
-    ``with_time`` adds the full ``invoice_time`` (``timestamp_ntz``).  Lines
+    ``with_time`` adds the full ``invoice_time`` (``timestamp_ntz``) and
+    ``with_text`` the raw ``invoice_date`` text, for aggregates that group by
+    the text and parse each distinct value once.  Lines
     without an ``ingested_at`` column (a CSV export) get a null landing time.
     """
     extra = [invoice_time("invoice_date", strict_dates).alias("invoice_time")] if with_time else []
+    if with_text:
+        extra.append("invoice_date")
     if "ingested_at" not in lines.columns:
         lines = lines.withColumn("ingested_at", F.lit(None).cast("timestamp_ntz"))
     return (

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import year_month
+from salesmart.functions.dates import invoice_day, year_month
 from salesmart.schema import MONEY_SUM_TYPE, TOP_PRODUCTS_K
 
 
@@ -51,21 +51,45 @@ def report_cube(clean: DataFrame) -> DataFrame:
     )
 
 
-# grouping_id() of the two grouping sets over (country, description, year_month).
-BY_PRODUCT, BY_MONTH = 0b001, 0b110
+# grouping_id() of the grouping sets over (country, description, invoice_date): the product set and
+# the text set; BY_MONTH marks the month rows rolled up from the text set.
+BY_PRODUCT, BY_TEXT, BY_MONTH = 0b001, 0b110, 2
 
 
-def report_rollups(clean: DataFrame) -> DataFrame:
+def _text_measures(clean: DataFrame) -> DataFrame:
+    """Like :func:`measures`, keyed by the raw invoice_date text instead of the month."""
+    return clean.select(
+        "country",
+        "description",
+        "invoice_date",
+        F.col("quantity").cast("bigint").alias("units"),
+        F.col("amount").alias("revenue"),
+        F.lit(1).cast("bigint").alias("lines"),
+    )
+
+
+def _months_from_texts(per_text: DataFrame) -> DataFrame:
+    """Roll per-invoice_date-text sums up to months, parsing each distinct text once."""
+    return (
+        per_text.select(year_month(invoice_day("invoice_date")).alias("year_month"), "revenue", "lines")
+        .groupBy("year_month")
+        .agg(F.sum("revenue").cast(MONEY_SUM_TYPE).alias("revenue"), F.sum("lines").alias("lines"))
+    )
+
+
+def report_rollups(clean_with_text: DataFrame) -> DataFrame:
     """Both groupings the reports need, from one scan: (country, description) and (year_month).
 
-    ``GROUPING SETS`` expands each line once per set before the partial
-    aggregation, so the raw lines are read once and each set is shuffled only
-    after map-side combining.  ``level`` tells the sets apart (a null month is
-    a real group, not a rolled-up one).
+    Takes clean lines carrying the raw ``invoice_date`` text.  ``GROUPING
+    SETS`` expands each line once per set -- (country, description) and the
+    invoice_date text -- before the partial aggregation, so the raw lines are
+    read once and each set is shuffled only after map-side combining.  All
+    lines of an invoice share one text, so the month level then parses only the
+    distinct texts instead of every line.  ``level`` tells the sets apart.
     """
-    return (
-        measures(clean)
-        .groupingSets([["country", "description"], ["year_month"]], "country", "description", "year_month")
+    sets = (
+        _text_measures(clean_with_text)
+        .groupingSets([["country", "description"], ["invoice_date"]], "country", "description", "invoice_date")
         .agg(
             F.sum("units").alias("units"),
             F.sum("revenue").cast(MONEY_SUM_TYPE).alias("revenue"),
@@ -73,6 +97,27 @@ def report_rollups(clean: DataFrame) -> DataFrame:
             F.grouping_id().alias("level"),
         )
     )
+    products = sets.where(F.col("level") == BY_PRODUCT).select(
+        "country", "description", F.lit(None).cast("string").alias("year_month"), "units", "revenue", "lines", "level"
+    )
+    months = _months_from_texts(sets.where(F.col("level") == BY_TEXT)).select(
+        F.lit(None).cast("string").alias("country"),
+        F.lit(None).cast("string").alias("description"),
+        "year_month",
+        F.lit(None).cast("bigint").alias("units"),
+        "revenue",
+        "lines",
+        F.lit(BY_MONTH).alias("level"),
+    )
+    return products.unionByName(months)
+
+
+def sales_trend_by_text(clean_with_text: DataFrame) -> DataFrame:
+    """Report 3 from clean lines carrying the invoice_date text: sum per text first, then per month."""
+    per_text = clean_with_text.groupBy("invoice_date").agg(
+        F.sum("amount").cast(MONEY_SUM_TYPE).alias("revenue"), F.count(F.lit(1)).alias("lines")
+    )
+    return _months_from_texts(per_text).select("year_month", "revenue")
 
 
 def by_product(rollups: DataFrame) -> DataFrame:

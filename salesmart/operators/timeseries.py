@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import year_month
+from salesmart.functions.dates import invoice_day, year_month
 from salesmart.schema import MONEY_SUM_TYPE
 
 
@@ -18,17 +18,38 @@ def _revenue() -> F.Column:
     return F.sum("amount").cast(MONEY_SUM_TYPE).alias("revenue")
 
 
-def daily_revenue(clean: DataFrame) -> DataFrame:
-    """Revenue, lines and distinct invoices per invoice day (null day is its own row)."""
-    return clean.groupBy("invoice_day").agg(
-        _revenue(), F.count(F.lit(1)).alias("lines"), F.count_distinct("invoice").alias("invoices")
+def daily_revenue(clean_with_text: DataFrame) -> DataFrame:
+    """Revenue, lines and distinct invoices per invoice day (null day is its own row).
+
+    Takes clean lines carrying the invoice_date text.  Lines are summed per
+    (text, invoice) first -- lines of an invoice share their text -- so each
+    distinct text is parsed once; per-(day, invoice) sums then give exact
+    distinct invoice counts even if one invoice's texts differ.
+    """
+    per_text = clean_with_text.groupBy("invoice_date", "invoice").agg(
+        F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("lines")
+    )
+    per_invoice = per_text.groupBy(invoice_day("invoice_date").alias("invoice_day"), "invoice").agg(
+        F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")
+    )
+    return per_invoice.groupBy("invoice_day").agg(
+        F.sum("revenue").cast(MONEY_SUM_TYPE).alias("revenue"),
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("invoices"),
     )
 
 
-def country_month_revenue(clean: DataFrame) -> DataFrame:
-    """Revenue and lines per country and month; summing over countries gives the sales trend."""
-    return clean.groupBy("country", year_month("invoice_day").alias("year_month")).agg(
-        _revenue(), F.count(F.lit(1)).alias("transactions")
+def country_month_revenue(clean_with_text: DataFrame) -> DataFrame:
+    """Revenue and lines per country and month; summing over countries gives the sales trend.
+
+    Sums per (country, invoice_date text) first, so each distinct text is
+    parsed once rather than once per line.
+    """
+    per_text = clean_with_text.groupBy("country", "invoice_date").agg(
+        F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("transactions")
+    )
+    return per_text.groupBy("country", year_month(invoice_day("invoice_date")).alias("year_month")).agg(
+        F.sum("revenue").cast(MONEY_SUM_TYPE).alias("revenue"), F.sum("transactions").alias("transactions")
     )
 
 

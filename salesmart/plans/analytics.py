@@ -15,8 +15,8 @@ from salesmart.plans.sql import with_clean
 from salesmart.sources.tables import invoice_lines, stock_catalog
 
 
-def _clean(spark: SparkSession, data_dir: str, with_time: bool = False) -> DataFrame:
-    return clean_lines(invoice_lines(spark, data_dir), with_time=with_time)
+def _clean(spark: SparkSession, data_dir: str, with_time: bool = False, with_text: bool = False) -> DataFrame:
+    return clean_lines(invoice_lines(spark, data_dir), with_time=with_time, with_text=with_text)
 
 
 def customer_rfm(spark, data_dir):
@@ -68,11 +68,11 @@ def invoice_baskets(spark, data_dir):
 
 
 def daily_revenue(spark, data_dir):
-    return ts.daily_revenue(_clean(spark, data_dir))
+    return ts.daily_revenue(_clean(spark, data_dir, with_text=True))
 
 
 def country_month_revenue(spark, data_dir):
-    return ts.country_month_revenue(_clean(spark, data_dir))
+    return ts.country_month_revenue(_clean(spark, data_dir, with_text=True))
 
 
 def revenue_moving_average(spark, data_dir):

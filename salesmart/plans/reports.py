@@ -74,7 +74,8 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 3: revenue per calendar month over all countries, oldest first."""
-    return rp.sales_trend(_measures(spark, data_dir)).coalesce(1).sortWithinPartitions(F.asc_nulls_last("year_month"))
+    clean = clean_lines(invoice_lines(spark, data_dir), with_text=True)
+    return rp.sales_trend_by_text(clean).coalesce(1).sortWithinPartitions(F.asc_nulls_last("year_month"))
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
