@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import year_month
+from salesmart.functions.dates import invoice_day, year_month
 from salesmart.operators.ordering import global_order
 from salesmart.schema import MONEY_SUM_TYPE
 
@@ -21,13 +21,35 @@ def _money_sum(c: str = "amount") -> F.Column:
 
 
 def customer_rfm(clean: DataFrame) -> DataFrame:
-    """Recency (days before the last invoice day in the data), frequency and monetary value per customer."""
-    per = clean.groupBy("customer_id").agg(
-        F.max("invoice_day").alias("last_day"),
-        F.count_distinct("invoice").alias("invoices"),
-        F.count(F.lit(1)).alias("lines"),
-        _money_sum().alias("revenue"),
-    )
+    """Recency (days before the last invoice day in the data), frequency and monetary value per customer.
+
+    With the invoice_date text present (``clean_lines(..., with_text=True)``),
+    lines are first summed per (customer, invoice, text), so each distinct text
+    is parsed once instead of once per line; the per-invoice rows then give the
+    distinct invoice count without a separate distinct aggregation.
+    """
+    if "invoice_date" in clean.columns:
+        per_text = clean.groupBy("customer_id", "invoice", "invoice_date").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue")
+        )
+        per_invoice = per_text.groupBy("customer_id", "invoice").agg(
+            F.max(invoice_day("invoice_date")).alias("last_day"),
+            F.sum("lines").alias("lines"),
+            F.sum("revenue").alias("revenue"),
+        )
+        per = per_invoice.groupBy("customer_id").agg(
+            F.max("last_day").alias("last_day"),
+            F.count(F.lit(1)).alias("invoices"),
+            F.sum("lines").alias("lines"),
+            F.sum("revenue").cast(MONEY_SUM_TYPE).alias("revenue"),
+        )
+    else:
+        per = clean.groupBy("customer_id").agg(
+            F.max("invoice_day").alias("last_day"),
+            F.count_distinct("invoice").alias("invoices"),
+            F.count(F.lit(1)).alias("lines"),
+            _money_sum().alias("revenue"),
+        )
     # The latest day overall is the latest of the customers' last days: the subquery reuses the aggregate.
     as_of = per.select(F.max("last_day")).scalar()
     return per.select(

@@ -20,7 +20,7 @@ def _clean(spark: SparkSession, data_dir: str, with_time: bool = False, with_tex
 
 
 def customer_rfm(spark, data_dir):
-    return cu.customer_rfm(_clean(spark, data_dir))
+    return cu.customer_rfm(_clean(spark, data_dir, with_text=True))
 
 
 def customer_cohorts(spark, data_dir):
