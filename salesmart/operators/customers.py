@@ -67,12 +67,26 @@ def _month_index(ym: F.Column) -> F.Column:
 
 
 def customer_months(clean: DataFrame) -> DataFrame:
-    """One row per customer and month with clean lines (null days left out), with revenue and first month."""
-    per = (
-        clean.where(F.col("invoice_day").isNotNull())
-        .groupBy("customer_id", year_month("invoice_day").alias("year_month"))
-        .agg(_money_sum().alias("revenue"))
-    )
+    """One row per customer and month with clean lines (null days left out), with revenue and first month.
+
+    With the invoice_date text present, lines are summed per (customer, text)
+    first and each distinct text is parsed once.
+    """
+    if "invoice_date" in clean.columns:
+        per_text = (
+            clean.where(F.col("invoice_date").isNotNull())
+            .groupBy("customer_id", "invoice_date")
+            .agg(F.sum("amount").alias("revenue"))
+        )
+        per = per_text.groupBy("customer_id", year_month(invoice_day("invoice_date")).alias("year_month")).agg(
+            F.sum("revenue").cast(MONEY_SUM_TYPE).alias("revenue")
+        )
+    else:
+        per = (
+            clean.where(F.col("invoice_day").isNotNull())
+            .groupBy("customer_id", year_month("invoice_day").alias("year_month"))
+            .agg(_money_sum().alias("revenue"))
+        )
     return per.withColumn("first_month", F.min("year_month").over(Window.partitionBy("customer_id")))
 
 
@@ -103,8 +117,18 @@ def new_vs_returning_revenue(clean: DataFrame) -> DataFrame:
 
 
 def monthly_active_customers(clean: DataFrame) -> DataFrame:
-    """Distinct customers and invoices per country and month."""
-    return clean.groupBy("country", year_month("invoice_day").alias("year_month")).agg(
+    """Distinct customers and invoices per country and month.
+
+    With the invoice_date text present, the distinct (country, text, customer,
+    invoice) combinations are formed first -- about one per invoice -- and only
+    those are parsed and counted.
+    """
+    if "invoice_date" in clean.columns:
+        combos = clean.select("country", "invoice_date", "customer_id", "invoice").distinct()
+        keyed = combos.select("country", year_month(invoice_day("invoice_date")).alias("year_month"), "customer_id", "invoice")
+    else:
+        keyed = clean.select("country", year_month("invoice_day").alias("year_month"), "customer_id", "invoice")
+    return keyed.groupBy("country", "year_month").agg(
         F.count_distinct("customer_id").alias("customers"), F.count_distinct("invoice").alias("invoices")
     )
 

@@ -24,15 +24,15 @@ def customer_rfm(spark, data_dir):
 
 
 def customer_cohorts(spark, data_dir):
-    return cu.customer_cohorts(_clean(spark, data_dir))
+    return cu.customer_cohorts(_clean(spark, data_dir, with_text=True))
 
 
 def monthly_active_customers(spark, data_dir):
-    return cu.monthly_active_customers(_clean(spark, data_dir))
+    return cu.monthly_active_customers(_clean(spark, data_dir, with_text=True))
 
 
 def new_vs_returning_revenue(spark, data_dir):
-    return cu.new_vs_returning_revenue(_clean(spark, data_dir))
+    return cu.new_vs_returning_revenue(_clean(spark, data_dir, with_text=True))
 
 
 def top_customers_by_country(spark, data_dir):
