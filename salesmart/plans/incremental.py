@@ -81,11 +81,17 @@ class _VersionedStore:
     def pending_days(self, lines: DataFrame, days: list | None) -> tuple[int, list]:
         """Current version and the landing days (``days``, or all in ``lines``) not applied yet, in order."""
         if days is None:
-            days = [r[0] for r in lines.select(landing_day()).distinct().collect()]
+            day = F.col("landing_day") if "landing_day" in lines.columns else landing_day()
+            days = [r[0] for r in lines.select(day).distinct().collect()]
         current, done = self.state()
         return current, sorted(d for d in days if d not in done)
 
     def batch(self, lines: DataFrame, days: list) -> DataFrame:
+        """The lines of ``days``; staged lines (see :func:`stage_by_landing_day`) are read by month partition."""
+        if "landing_month" in lines.columns:
+            months = sorted({d.replace(day=1) for d in days})
+            picked = lines.where(F.col("landing_month").isin(months) & F.col("landing_day").isin(days))
+            return picked.drop("landing_month", "landing_day")
         return lines.where(landing_day().isin(days))
 
     def log(self, days: list, version: int) -> None:
@@ -188,14 +194,29 @@ class ProfileStore(_VersionedStore):
         return self.table("profiles", PROFILE_SCHEMA, self.version())
 
 
+def stage_by_landing_day(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Write lines once under the shared checkpoint folder, partitioned by landing month, with their landing day.
+
+    Each later batch then reads only the month partitions of its days instead
+    of filtering the whole table.
+    """
+    path = fresh_dir(spark, "lines-by-landing-month")
+    staged = lines.withColumn("landing_day", landing_day()).withColumn(
+        "landing_month", F.trunc("landing_day", "month")
+    )
+    staged.repartition("landing_month").write.partitionBy("landing_month").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _replay(store: _VersionedStore, lines: DataFrame) -> None:
     """Apply a table's landing days in order, the days of one landing month per apply call."""
-    days = sorted(r[0] for r in lines.select(landing_day()).distinct().collect())
+    staged = stage_by_landing_day(store.spark, lines)
+    days = sorted(r[0] for r in staged.select("landing_day").distinct().collect())
     by_month: dict = {}
     for d in days:
         by_month.setdefault((d.year, d.month), []).append(d)
     for month in sorted(by_month):
-        store.apply(lines, by_month[month])
+        store.apply(staged, by_month[month])
 
 
 def incremental_reports(spark: SparkSession, data_dir: str) -> DataFrame:
