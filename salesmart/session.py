@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -34,3 +34,13 @@ def configure_checkpoint_dir(spark: SparkSession, folder: str) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path below the shared checkpoint folder (not created yet)."""
     return f"{checkpoint_dir(spark)}/salesmart/{purpose}-{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as a table to the shared checkpoint folder and read back.
+
+    This cuts the lineage: later steps read the files, also when executors are lost.
+    """
+    folder = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
