@@ -41,7 +41,7 @@ class PieceTokenizer:
         """
         ids = self.model.encode_batch_fast([group], is_pretokenized=True, add_special_tokens=False)[0].ids
         ends = np.cumsum(self.widths[ids])
-        wanted = np.cumsum([len((p.strip().lower() if self.folds else p).encode()) for p in group])
+        wanted = np.cumsum([len(p.encode()) for p in group])
         last = np.searchsorted(ends, wanted)
         if len(ends) and ends[-1] == wanted[-1] and (ends[last] == wanted).all():
             return ids, np.diff(last + 1, prepend=0)
@@ -58,9 +58,15 @@ class PieceTokenizer:
         self.sizes, self.ids = np.concatenate(sizes), np.concatenate(ids)
         self.starts = np.cumsum(self.sizes) - self.sizes
 
+    def _parts(self, text: str) -> list[str]:
+        if self.folds:  # a capital sigma's small form depends on its place, so such texts are left to the model
+            text = text if "\u03a3" in text else text.lower()
+            return [p for p in text.replace("\n", " ").split(" ") if p]
+        return [text] if WIDE_SPACE.search(text) else PIECE.findall(text)
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has.  A null text has none."""
-        parts = [[] if not t else [t] if WIDE_SPACE.search(t) else PIECE.findall(t) for t in texts]
+        parts = [self._parts(t) if t else [] for t in texts]
         pieces = list(chain.from_iterable(parts))
         if len(self.places) > KNOWN:
             self._forget()
