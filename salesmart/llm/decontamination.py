@@ -129,11 +129,11 @@ def _build(window: int) -> Callable:
     return run
 
 
-def _scan(automaton, window: int) -> Callable:
+def _scan(automaton, text: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = automaton.value
-        for batch in slices(batches, "_text"):
-            data, offsets = text_buffers(batch.column("_text"))
+        for batch in slices(batches, text):
+            data, offsets = text_buffers(batch.column(text))
             data = LOWER[data]
             starts, ends, firsts = find_words(data, offsets, ALPHANUMERIC)
             ids = Hasher(data)(starts, ends)
@@ -172,7 +172,7 @@ HITS = "array<struct<first:long,last:long,start:long,end:long>>"
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, text: Column | None = None, item_column: str = "item_id", item_text: str = "text", window: int = WINDOW, block_words: int = BLOCK_WORDS
+    docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id", item_text: str = "text", window: int = WINDOW, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
     """Add `n_words`, `hits` and `items` to every document.
 
@@ -183,21 +183,19 @@ def find_contamination(
     hits words and is not named.  Columns of the input with these names are replaced.
     """
     spark = docs.sparkSession
-    text = F.col("text") if text is None else text
     items = benchmark.select(F.coalesce(F.col(item_column).cast("string"), F.lit("")).alias("item"), F.col(item_text).alias("text"))
     spaces = F.coalesce(F.sum(F.regexp_count("text", F.lit("[^A-Za-z0-9]+")) + 1), F.lit(0))
     blocks = items.agg(spaces).first()[0] // block_words + 1
     built = items.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(blocks))).groupBy("block")
     automata = built.applyInArrow(_build(window), "automaton binary")
-    own = [c for c in docs.columns if c not in ("n_words", "hits", "items")]
-    rows = docs.select(*own, text.alias("_text")).withColumns(
+    rows = docs.drop("n_words", "hits", "items").withColumns(
         {"n_words": F.lit(0).cast("long"), "hits": F.array().cast(HITS), "items": F.array().cast("array<string>")}
     )
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in rows.schema])
     known = [pickle.loads(row["automaton"]) for row in automata.toLocalIterator()] or [ItemAutomaton([], window)]
     for automaton in known:
-        rows = rows.mapInArrow(_scan(spark.sparkContext.broadcast(automaton), window), schema)
-    return rows.drop("_text").withColumn("items", F.array_remove("items", ""))
+        rows = rows.mapInArrow(_scan(spark.sparkContext.broadcast(automaton), text_column), schema)
+    return rows.withColumn("items", F.array_remove("items", ""))
 
 
 def n_hit(hits: Column) -> Column:

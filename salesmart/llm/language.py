@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.textbytes import LOWER, slices, text_buffers
@@ -76,6 +76,8 @@ class LanguageModel:
     def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], np.ndarray]:
         """The language of each text and a score from 0 to 1: how sure both steps are."""
         data, count = LOWER[data], len(offsets) - 1
+        if not self.families:
+            return [UNDETERMINED] * count, np.zeros(count)
         sums, total = np.zeros((len(self.pairs), count)), np.zeros(count)
         for size in SIZES:
             found = ngram_features(data, offsets, size)
@@ -110,12 +112,13 @@ def _winner(classes: list[str], margins: dict[tuple[str, str], np.ndarray], coun
 def train_language_model(labelled: DataFrame, per_language: int = 500, iterations: int = 30) -> LanguageModel:
     """Fit the machines on the columns `text` and `lang` of about `per_language` documents of each language.
 
-    The sample is drawn by a hash of the text.  Rows without a text or language are left out.
+    The sample is drawn by a hash of the text.  Rows without a text or language are left out.  If none are left, the
+    model can tell nothing, and every text is `und`.
     """
     rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("there is no labelled text to learn from")
+        return LanguageModel({}, [], np.zeros((0, FEATURES + 1), np.float32), np.zeros(0))
     share = F.create_map(*(F.lit(x) for item in counts.items() for x in (item[0], min(1.0, per_language / item[1]))))
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     known = saved(sample.repartition(8).mapInArrow(_frequencies, "lang string, shares array<double>"), "language-sample")
@@ -138,12 +141,12 @@ def train_language_model(labelled: DataFrame, per_language: int = 500, iteration
     return LanguageModel(families, pairs, weights, np.array([m.intercept for m in fitted]))
 
 
-def _predictions(model: LanguageModel) -> Callable:
+def _predictions(model: LanguageModel, text: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_text"):
-            languages, score = model.predict(*text_buffers(batch.column("_text")))
+        for batch in slices(batches, text):
+            languages, score = model.predict(*text_buffers(batch.column(text)))
             readable = batch.column("_readable").to_numpy(zero_copy_only=False)
-            columns = {c: batch.column(c) for c in batch.schema.names if c not in ("_text", "_readable")}
+            columns = {c: batch.column(c) for c in batch.schema.names if c != "_readable"}
             columns["lang_pred"] = pa.array([x if ok else UNDETERMINED for x, ok in zip(languages, readable)], pa.string())
             columns["score"] = pa.array(np.where(readable, score, 0.0))
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
@@ -151,14 +154,12 @@ def _predictions(model: LanguageModel) -> Callable:
     return run
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: Column | None = None) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """Add `lang_pred` and `score`, from the text alone.  A null text, or one without a letter, is `und` with score 0.
 
     Columns of the input with these names are replaced.
     """
-    text = F.col("text") if text is None else text
-    own = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    # The text travels under a second name only if the caller keeps it.
-    rows = docs.select(*own, text.alias("_text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("_readable"))
-    schema = docs.select(*own).withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0)}).schema
-    return rows.mapInArrow(_predictions(model), schema)
+    rows = docs.drop("lang_pred", "score")
+    schema = rows.withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0)}).schema
+    readable = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
+    return rows.withColumn("_readable", readable).mapInArrow(_predictions(model, text_column), schema)

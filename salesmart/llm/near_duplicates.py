@@ -41,8 +41,9 @@ def similarity_sketch(shingles: np.ndarray, size: int) -> np.ndarray:
         np.minimum.at(out, (hashed % np.uint64(size)).astype(np.int64).ravel(), value.ravel())
         done += rounds
     for k in np.flatnonzero(out == EMPTY):  # the last rounds: each has a coordinate of its own
-        number = np.uint64(size + k)
-        out[k] = number << np.uint64(54) | (mix(shingles + number * np.uint64(0xD1342543DE82EF95)) >> np.uint64(10)).min()
+        number = np.array([size + k], np.uint64)
+        value = number << np.uint64(54) | mix(shingles + number * np.uint64(0xD1342543DE82EF95)) >> np.uint64(10)
+        out[k] = value.min()
     return out
 
 
