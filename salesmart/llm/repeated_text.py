@@ -7,7 +7,8 @@ between splitters taken from a sample, and each task sorts its range and compare
 
 - Of equal stretches, all but the first are repeated as a whole.
 - Stretches that agree at the anchor and differ further out may still have some strings in common.  The first of each
-  goes into a second round, in which its strings are compared singly.
+  goes into a second round with its text, where it meets those that also agree on one side of the anchor, and their
+  strings are compared singly.
 
 A key that many suffixes share may lie on several sides of a splitter.  All its stretches go into the second round.
 """
@@ -32,7 +33,21 @@ PART = 1 << 21
 BUCKET_BYTES = 16 << 20
 SAMPLE_DOCS = 2000
 
-SUFFIX = [("key", "<u8"), ("rest", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("strings", "<i4")]
+SUFFIX = np.dtype([("key", "<u8"), ("rest", "<u4"), ("doc", "<i8"), ("start", "<i4"), ("strings", "<i4")])
+
+
+def pack(rows: np.ndarray, text: bytes = b"") -> bytes:
+    """Rows and text as one compressed string.  Bytes of equal place stand together, which compress best."""
+    raw = b"".join((np.int64(len(rows)).tobytes(), rows.view(np.uint8).reshape(len(rows), -1).T.tobytes(), text))
+    return np.int64(len(raw)).tobytes() + pa.compress(raw, "zstd", asbytes=True)
+
+
+def unpack(payload: bytes) -> tuple[np.ndarray, np.ndarray]:
+    size = int.from_bytes(payload[:8], "little")
+    raw = np.frombuffer(pa.decompress(payload[8:], size, "zstd"), np.uint8)
+    count = int(raw[:8].view(np.int64)[0])
+    end = 8 + count * SUFFIX.itemsize
+    return np.ascontiguousarray(raw[8:end].reshape(SUFFIX.itemsize, count).T).view(SUFFIX).ravel(), raw[end:]
 
 
 def _bytes_and_parts(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -54,7 +69,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, gram:
     empty = np.zeros(0, np.int64)
     count = len(data) - length + 1
     if count <= 0:
-        return empty, empty, empty, empty.astype(np.uint64), empty.astype(np.uint64)
+        return empty, empty, empty, empty.astype(np.uint64), empty.astype(np.uint32)
     hasher = Hasher(data)
     place = np.arange(len(data) - gram + 1)
     grams = hasher(place, place + gram)
@@ -77,15 +92,28 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, gram:
         lead = lead << np.uint64(8) | data[at + k]
     key = lead << np.uint64(32) | grams[at] >> np.uint64(32)
     rest = mix(hasher(first, first + strings + length - 1) + (at - first).astype(np.uint64))
-    return text[first], first, strings, key, rest
+    return text[first], first, strings, key, rest.astype(np.uint32)
 
 
-def _payloads(rows: np.ndarray, bucket: np.ndarray) -> Iterator[tuple[int, bytes]]:
+def _payloads(rows: np.ndarray, bucket: np.ndarray, text: np.ndarray | None = None, at: np.ndarray | None = None, length: int = 0) -> Iterator[tuple]:
+    """Rows (bucket, payload, null, null).  With `text`, each stretch has its bytes, which begin there at `at`."""
     order = np.argsort(bucket, kind="stable")
     bucket, rows = bucket[order], rows[order]
     edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
     for a, b in zip(edges[:-1], edges[1:]):
-        yield int(bucket[a]), rows[a:b].tobytes()
+        own = b"" if text is None else text[_runs(at[order[a:b]], rows["strings"][a:b] + length - 1)].tobytes()
+        yield int(bucket[a]), pack(rows[a:b], own), None, None
+
+
+def _runs(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers first, first + 1, ... of each run, `count` of them, in a row."""
+    count = count.astype(np.int64)
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def _place(key: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Where a stretch stands between the splitters: the stretches of one key are spread over 2**16 places."""
+    return key ^ (rest.astype(np.uint64) & np.uint64(0xFFFF))
 
 
 def _repeats(rows: np.ndarray) -> np.ndarray:
@@ -134,34 +162,51 @@ def _suffixes(splitters: np.ndarray, length: int) -> Callable:
                 again = _repeats(rows)
                 out = [(bucket % (len(splitters) + 1), None, doc, spans) for bucket, _, doc, spans in _by_doc(rows[again], length, REPEATED)]
                 rows = rows[~again]
-                bucket = np.searchsorted(splitters, rows["key"] ^ (rows["rest"] & np.uint64(0xFFFF)), "right")
-                out += [(k, payload, None, None) for k, payload in _payloads(rows, bucket)]
+                bucket = np.searchsorted(splitters, _place(rows["key"], rows["rest"]), "right")
+                out += _payloads(rows, bucket)
                 yield _batch(out)
 
     return run
 
 
+def _single_repeats(rows: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
+    """The repeated strings of stretches whose keys agree, each as a stretch of one string."""
+    begins = np.cumsum(rows["strings"].astype(np.int64) + length - 1) - rows["strings"] - length + 1
+    _, group, size = np.unique(rows["key"], return_inverse=True, return_counts=True)
+    several = size[group] > 1
+    rows, begins = rows[several], begins[several]
+    at = _runs(begins, rows["strings"])
+    strings = np.zeros(len(at), SUFFIX)
+    strings["key"], strings["strings"] = Hasher(text)(at, at + length), 1
+    strings["doc"], strings["start"] = np.repeat(rows["doc"], rows["strings"]), _runs(rows["start"].astype(np.int64), rows["strings"])
+    strings = _sorted(strings)
+    return strings[_repeats(strings)]
+
+
 def _compare(splitters: np.ndarray, length: int, last: bool) -> Callable:
-    """Sort the suffixes of one range.  In the last round, keys that are equal with different rests mean nothing."""
+    """Sort the suffixes of one range, and compare neighbours.  In the last round the stretches come with their text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            held += [np.frombuffer(x, SUFFIX) for x in batch.column("payload").drop_null().to_pylist()]
+            held += [unpack(x) for x in batch.column("payload").drop_null().to_pylist()]
             passed = batch.filter(batch.column("payload").is_null())
             if passed.num_rows:
                 yield passed
         if not held:
             return
-        rows = _sorted(np.concatenate(held))
+        rows = np.concatenate([x for x, _ in held])
+        if last:
+            yield _batch(list(_by_doc(_single_repeats(rows, np.concatenate([x for _, x in held]), length), length, REPEATED)))
+            return
+        rows = _sorted(rows)
         again = _repeats(rows)
         yield _batch(list(_by_doc(rows[again], length, REPEATED)))
-        if not last:
-            rows = rows[~again]
-            same = rows["key"][1:] == rows["key"][:-1]
-            unsure = np.concatenate((same, [False])) | np.concatenate(([False], same))
-            unsure |= np.isin(rows["key"] >> np.uint64(16), splitters >> np.uint64(16))
-            yield _batch(list(_by_doc(rows[unsure], length, UNSURE)))
+        rows = rows[~again]
+        same = rows["key"][1:] == rows["key"][:-1]
+        unsure = np.concatenate((same, [False])) | np.concatenate(([False], same))
+        unsure |= np.isin(rows["key"] >> np.uint64(16), splitters >> np.uint64(16))
+        yield _batch(list(_by_doc(rows[unsure], length, UNSURE)))
 
     return run
 
@@ -171,23 +216,40 @@ def _spans(column: pa.Array) -> Iterator[np.ndarray]:
         yield np.concatenate([np.frombuffer(x, "<i8").reshape(-1, 4) for x in parts or []] or [np.zeros((0, 4), np.int64)])
 
 
-def _single_strings(buckets: int, length: int) -> Callable:
-    """The strings of all unsure stretches, one suffix each, dealt out by their hash."""
+def _with_text(buckets: int, length: int, gram: int = GRAM) -> Callable:
+    """The unsure stretches with their bytes.
+
+    A string reaches at least half of what surrounds the gram to the left or to the right of it.  So each stretch is
+    parted into the strings that reach far to the left and the others, and either part meets those that agree there.
+    """
+    half = (length - gram) // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, offsets = text_buffers(batch.column("text"))
-            hasher, made = Hasher(data), []
-            for doc, base, spans in zip(batch.column("doc").to_pylist(), offsets.tolist(), _spans(batch.column("found"))):
-                start = np.repeat(spans[:, 0], spans[:, 1]) + np.arange(spans[:, 1].sum()) - np.repeat(np.cumsum(spans[:, 1]) - spans[:, 1], spans[:, 1])
-                rows = np.zeros(len(start), SUFFIX)
-                rows["key"], rows["doc"], rows["start"], rows["strings"] = hasher(start + base, start + base + length), doc, start, 1
-                made.append(rows)
-            rows = _sorted(np.concatenate(made))
+            spans = list(_spans(batch.column("found")))
+            base = np.repeat(offsets[:-1], [len(x) for x in spans])
+            doc = np.repeat(batch.column("doc").to_numpy(), [len(x) for x in spans])
+            start, strings = np.concatenate(spans)[:, 0], np.concatenate(spans)[:, 1]
+            hasher, places = Hasher(data), (start + base)[:, None] + np.arange(length - gram + 1)
+            at = start + (hasher(places, places + gram) & ~np.uint64(0xFFFFFF)).argmin(axis=1)
+            left = np.clip(at - half - start + 1, 0, strings)
+            rows = np.zeros(2 * len(start), SUFFIX)
+            rows["doc"], rows["start"] = np.tile(doc, 2), np.concatenate((start, start + left))
+            rows["strings"] = np.concatenate((left, strings - left))
+            base, at = np.tile(base, 2), np.tile(at, 2)
+            is_left = np.arange(len(rows)) < len(start)
+            some = rows["strings"] > 0
+            rows, base, at, is_left = rows[some], base[some], at[some] + base[some], is_left[some]
+            first = rows["start"] + base
+            rows["key"] = hasher(np.where(is_left, at - half, at), np.where(is_left, at + gram, at + gram + half)) + is_left.astype(np.uint64)
+            rows["rest"] = hasher(first, first + rows["strings"] + length - 1).astype(np.uint32)
+            order = np.lexsort((rows["start"], rows["doc"], rows["rest"], rows["key"]))
+            rows, first = rows[order], first[order]
             again = _repeats(rows)
             out = [(bucket % buckets, None, doc, spans) for bucket, _, doc, spans in _by_doc(rows[again], length, REPEATED)]
-            rows = rows[~again]
-            out += [(k, payload, None, None) for k, payload in _payloads(rows, (rows["key"] % np.uint64(buckets)).astype(np.int64))]
+            rows, first = rows[~again], first[~again]
+            out += _payloads(rows, (rows["key"] % np.uint64(buckets)).astype(np.int64), data, first, length)
             yield _batch(out)
 
     return run
@@ -238,7 +300,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     first = saved(ranges.mapInArrow(_compare(splitters, length, False), FOUND).select("doc", "spans"), "stretches")
     kind = F.conv(F.hex(F.substring("spans", 17, 1)), 16, 10).cast("int")  # all spans of a row are of one kind
     unsure = first.where(kind == UNSURE).groupBy("doc").agg(F.collect_list("spans").alias("found"))
-    single = texts.select("doc", "text").join(unsure, "doc").mapInArrow(_single_strings(buckets, length), FOUND)
+    single = texts.select("doc", "text").join(unsure, "doc").mapInArrow(_with_text(buckets, length), FOUND)
     second = single.repartitionById(buckets, F.col("bucket")).mapInArrow(_compare(splitters, length, True), FOUND)
     repeated = first.where(kind == REPEATED).union(second.select("doc", "spans")).groupBy("doc").agg(F.collect_list("spans").alias("found"))
     return texts.join(repeated, "doc", "left").select("id", "text", "found").mapInArrow(
@@ -251,7 +313,7 @@ def _sample_keys(length: int) -> Callable:
         for batch in slices(batches, "text"):
             for data, offsets, _, _ in _bytes_and_parts(batch, length):
                 _, _, _, key, rest = stretches(data, offsets, length)
-                yield pa.RecordBatch.from_arrays([pa.array((key ^ (rest & np.uint64(0xFFFF)))[::8].view(np.int64))], ["key"])
+                yield pa.RecordBatch.from_arrays([pa.array(_place(key, rest)[::8].view(np.int64))], ["key"])
 
     return run
 
