@@ -15,15 +15,20 @@ volume never lands in one task, and no pick is paired with every line before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.schema import GLOBAL_SENTINEL, MONEY_SUM_TYPE
 
 
-def _as_of_sums(lines: DataFrame, picks: DataFrame, bucket: str) -> DataFrame:
+def _minute(time: str) -> Column:
+    """The local time's minute.  (`date_trunc` would pass through the session's time zone and its clock changes.)"""
+    return F.col(time) - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), F.col(time)))
+
+
+def _as_of_sums(lines: DataFrame, picks: DataFrame) -> DataFrame:
     """lines(key, t, amount) and picks(pick_id, key, t) -> pick_id, revenue, transactions as of t."""
-    b = F.date_trunc(bucket, "t")
+    b = _minute("t")
     lb = lines.withColumn("b", b)
     pb = picks.withColumn("b", b)
     pick_buckets = pb.select("key", "b").distinct()
@@ -57,9 +62,7 @@ def _as_of_sums(lines: DataFrame, picks: DataFrame, bucket: str) -> DataFrame:
     )
 
 
-def market_answers(
-    picks: DataFrame, clean: DataFrame, sentinel: str = GLOBAL_SENTINEL, bucket: str = "minute"
-) -> DataFrame:
+def market_answers(picks: DataFrame, clean: DataFrame, sentinel: str = GLOBAL_SENTINEL) -> DataFrame:
     """pick_id, market, is_global, revenue, transactions from clean lines landed by each pick's time.
 
     ``market`` exactly equal to the sentinel is the global view; any other
@@ -74,12 +77,10 @@ def market_answers(
         tagged.where(~F.col("is_global") & F.col("market").isNotNull()).select(
             "pick_id", F.col("market").alias("key"), F.col("picked_at").alias("t")
         ),
-        bucket,
     )
     overall = _as_of_sums(
         lines.select(F.lit(True).alias("key"), "t", "amount"),
         tagged.where(F.col("is_global")).select("pick_id", F.lit(True).alias("key"), F.col("picked_at").alias("t")),
-        bucket,
     )
     figures = by_country.unionByName(overall)
     return tagged.join(figures, "pick_id", "left").select(

@@ -63,7 +63,7 @@ def abc_product_classes(clean: DataFrame, a_share: float = 0.80, b_share: float
     order = Window.orderBy(F.desc("revenue"), F.asc_nulls_last("stock_code"))
     running = F.sum("revenue").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum("revenue").over(Window.partitionBy())
-    cum_share = running.cast("double") / total.cast("double")
+    cum_share = F.try_divide(running.cast("double"), total.cast("double"))  # null if nothing was earned in all
     with_share = per.select("stock_code", "revenue", cum_share.alias("cum_share"))
     klass = (
         F.when(F.col("revenue") <= 0, F.lit("C"))

@@ -46,7 +46,10 @@ def late_lines(lines: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
     timed = lines.where(F.col("invoice").isNotNull() & F.col("invoice_date").isNotNull()).select(
         "invoice", invoice_time("invoice_date").alias("invoice_time"), "ingested_at"
     )
-    delay_h = F.timestamp_diff("MICROSECOND", F.col("invoice_time"), F.col("ingested_at")).cast("double") / 3.6e9
+    # Local times are subtracted as they are; a difference of timestamps would count a change of the clocks.
+    delay = F.col("ingested_at") - F.col("invoice_time")
+    part = lambda unit: F.extract(F.lit(unit), delay).cast("double")
+    delay_h = part("DAY") * 24 + part("HOUR") + part("MINUTE") / 60 + part("SECOND") / 3600
     per = timed.groupBy("invoice", "invoice_time").agg(
         F.count_if(is_late(hours)).alias("late_rows"),
         F.count(F.lit(1)).alias("rows"),

@@ -94,8 +94,10 @@ def revenue_forecast(clean: DataFrame, horizon: int = 3) -> DataFrame:
     ).where(F.col("m") <= end_idx)
     first = monthly.groupBy("country").agg(F.min("m").alias("first_m"))
     grid = first.select("country", "first_m", F.explode(F.sequence("first_m", end_idx)).alias("m"))
-    history = grid.join(monthly, ["country", "m"], "left").select(
-        "country", "first_m", "m", F.coalesce("revenue", F.lit(0)).cast("double").alias("revenue")
+    # Lines without a country have a forecast of their own, so countries are matched null-safely.
+    same = F.col("g.country").eqNullSafe(F.col("s.country"))
+    history = grid.alias("g").join(monthly.alias("s"), same & (F.col("g.m") == F.col("s.m")), "left").select(
+        "g.country", "first_m", "g.m", F.coalesce("revenue", F.lit(0)).cast("double").alias("revenue")
     )
     w = Window.partitionBy("country").orderBy("m")
     stats = history.select(
@@ -119,7 +121,11 @@ def revenue_forecast(clean: DataFrame, horizon: int = 3) -> DataFrame:
         "target", end_idx + F.col("h")
     )
     same_month = history.select("country", (F.col("m") + 12).alias("target"), F.col("revenue").alias("seasonal"))
-    joined = ahead.join(same_month, ["country", "target"], "left")
+    joined = (
+        ahead.alias("g")
+        .join(same_month.alias("s"), same & (F.col("g.target") == F.col("s.target")), "left")
+        .select("g.*", "seasonal")
+    )
     growth = F.least(F.greatest(F.col("growth"), F.lit(0.5)), F.lit(2.0))
     seasonal_ok = (F.col("months_seen") >= 13) & F.col("seasonal").isNotNull()
     forecast = F.when(seasonal_ok, F.col("seasonal") * growth).otherwise(F.col("last3"))

@@ -8,6 +8,8 @@ turns that off.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -55,9 +57,31 @@ def scan_lines_csv(spark: SparkSession, path: str, multiline: bool = False) -> D
 
     Every field is read as text (no type inference, so no extra pass over the
     files), then the known headers are selected by name and cast: column order
-    and extra columns do not matter.  ``multiline`` allows line breaks inside
+    and extra columns do not matter, and may differ between files.  ``multiline`` allows line breaks inside
     quoted fields at the cost of reading each file in one task.
     """
+    read = lambda files: _scan_files(spark, files, multiline)
+    by_header = _files_by_header(spark, path)
+    if len(by_header) < 2:
+        return read(path)
+    return reduce(DataFrame.unionByName, map(read, by_header.values()))
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files at ``path`` by their first line, of which only the beginning of each file is read."""
+    found: dict[str, list[str]] = {}
+    hadoop, jvm = spark.sparkContext._jsc.hadoopConfiguration(), spark._jvm
+    for name in spark.read.text(path).inputFiles():
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(file.getFileSystem(hadoop).open(file), "UTF-8"))
+        header = lines.readLine()
+        lines.close()
+        if header:
+            found.setdefault(header, []).append(file.toString())
+    return found
+
+
+def _scan_files(spark: SparkSession, path: str | list[str], multiline: bool) -> DataFrame:
     raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").option("multiLine", multiline).csv(path)
     missing = [h for h in REQUIRED_HEADERS if h not in raw.columns]
     if missing:
