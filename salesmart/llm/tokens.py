@@ -9,12 +9,13 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-# A word with the one space or line break before it.  No token crosses from a word to the white space after it, so a
-# text's ids are those of its pieces in turn.  This holds if white space stands singly; other texts are one piece.
-PIECE = re.compile(r"[ \n]?[^ \n]+")
+# A piece is a word with the one space or line break before it.  No token crosses from a word to the white space after
+# it, so a text's ids are those of its pieces in turn.  This holds if white space stands singly; other texts are one
+# piece.  The space is not written out; START marks the pieces that have none.
+START = "\0"
 WIDE_SPACE = re.compile(r"\s\s|\s\Z")
-# Known pieces and their ids: some 100 MB in a worker.  Beyond that, it starts anew.
-KNOWN = 400_000
+# Known pieces and their ids: some 200 MB in a worker.  Beyond that, it starts anew.
+KNOWN = 700_000
 
 
 class PieceTokenizer:
@@ -51,7 +52,7 @@ class PieceTokenizer:
     def _learn(self, pieces: list[str]) -> None:
         sizes, ids = [self.sizes], [self.ids]
         for k in range(0, len(pieces), 500):
-            found, counts = self._counted(pieces[k : k + 500])
+            found, counts = self._counted([self._written(p) for p in pieces[k : k + 500]])
             ids.append(np.array(found, np.uint32))
             sizes.append(counts)
         self.places.update(zip(pieces, range(len(self.sizes), len(self.sizes) + len(pieces))))
@@ -62,7 +63,14 @@ class PieceTokenizer:
         if self.folds:  # a capital sigma's small form depends on its place, so such texts are left to the model
             text = text if "\u03a3" in text else text.lower()
             return [p for p in text.replace("\n", " ").split(" ") if p]
-        return [text] if WIDE_SPACE.search(text) else PIECE.findall(text)
+        if START in text or WIDE_SPACE.search(text):
+            return [START + text]
+        return (START + text).replace("\n", " \n").split(" ")
+
+    def _written(self, piece: str) -> str:
+        if self.folds or piece[0] == "\n":
+            return piece
+        return piece[1:] if piece[0] == START else f" {piece}"
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has.  A null text has none."""
@@ -70,7 +78,7 @@ class PieceTokenizer:
         pieces = list(chain.from_iterable(parts))
         if len(self.places) > KNOWN:
             self._forget()
-        missing = [p for p in dict.fromkeys(pieces) if p not in self.places]
+        missing = list(set(pieces).difference(self.places))
         if missing:
             self._learn(missing)
         at = np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces))
