@@ -28,15 +28,15 @@ def brute_pairs(texts, t=0.8):
 def test_small_texts_match_brute_force(spark):
     # Made-up product texts: variants in case, spacing, accent form and one word more or less.
     texts = [
-        "WHITE HANGING HEART T-LIGHT HOLDER",
-        "white hanging heart t-light holder",
-        "WHITE  HANGING HEART T-LIGHT HOLDER ",
-        "WHITE HANGING HEART T-LIGHT HOLDER SMALL",
-        "RED HANGING HEART T-LIGHT HOLDER",
+        "PLUM WOVEN BASKET TEA-TOWEL RACK",
+        "plum woven basket tea-towel rack",
+        "PLUM  WOVEN BASKET TEA-TOWEL RACK ",
+        "PLUM WOVEN BASKET TEA-TOWEL RACK SMALL",
+        "RED WOVEN BASKET TEA-TOWEL RACK",
         "CAFÉ MUG",
         "CAFÉ MUG",
-        "SET OF 3 CAKE TINS",
-        "SET OF 3 CAKE TINS PANTRY DESIGN",
+        "SET OF 3 SOUP JARS",
+        "SET OF 3 SOUP JARS GARDEN STYLE",
         "SET OF 3",
         "   ",
         "A B C D E F G H I J",
