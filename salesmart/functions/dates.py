@@ -53,8 +53,3 @@ def year_month(day: str | Column = "invoice_day") -> Column:
     return F.concat(
         F.lpad(F.year(d).cast("string"), 4, "0"), F.lit("-"), F.lpad(F.month(d).cast("string"), 2, "0")
     )
-
-
-def is_valid_invoice_time(c: str | Column = "invoice_date") -> Column:
-    """True when the text is present and readable in one of the two layouts."""
-    return invoice_time(c, strict=False).isNotNull()

@@ -32,11 +32,16 @@ def frequent_itemsets(
 
     Columns: items (sorted by code point), size, baskets, support.
     """
+    return _mine(clean, min_support, max_size, partitions)[0]
+
+
+def _mine(clean: DataFrame, min_support: float, max_size: int, partitions: int | None = None) -> tuple[DataFrame, int]:
+    """The frequent sets, and the number of all baskets."""
     b = baskets(clean).persist()
     n = b.count()
     if n == 0:
         b.unpersist()
-        return clean.sparkSession.createDataFrame([], "items array<string>, size int, baskets bigint, support double")
+        return clean.sparkSession.createDataFrame([], "items array<string>, size int, baskets bigint, support double"), 0
     min_count = math.ceil(min_support * n - 1e-9)
     non_empty = b.where(F.size("items") > 0)
     m = non_empty.count()
@@ -53,7 +58,7 @@ def frequent_itemsets(
         (F.col("freq") / F.lit(n)).alias("support"),
     ).checkpoint(eager=True)
     b.unpersist()
-    return out
+    return out, n
 
 
 def association_rules(
@@ -64,8 +69,7 @@ def association_rules(
     Built from the frequent singles and pairs: every code of a frequent pair is
     itself frequent, so the singles give n(a) and n(b) exactly.
     """
-    sets = frequent_itemsets(clean, min_support, 2)
-    n = baskets(clean).count()
+    sets, n = _mine(clean, min_support, 2)
     singles = sets.where(F.col("size") == 1).select(F.col("items")[0].alias("code"), F.col("baskets").alias("n1"))
     pairs = sets.where(F.col("size") == 2).select(
         F.col("items")[0].alias("x"), F.col("items")[1].alias("y"), F.col("baskets").alias("n_ab")

@@ -17,6 +17,7 @@ from salesmart.functions.money import line_amount as amount_expr
 from salesmart.functions.money import price_3dp
 from salesmart.functions.rules import has_customer, not_cancelled, positive_quantity
 from salesmart.schema import CANCEL_PREFIX, CLEAN_COLUMNS, RAW_COLUMNS
+from salesmart.session import fresh_dir
 
 
 def require_customer(lines: DataFrame) -> DataFrame:
@@ -147,18 +148,23 @@ def quarantine_reason() -> F.Column:
     )
 
 
-def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid lines unchanged, quarantined lines with ``reason``).
+def split_quarantine(lines: DataFrame, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write usable and unusable lines to two tables; returns (valid lines unchanged, quarantined lines with ``reason``).
 
     Cancellations, anonymous sales and non-positive quantities are valid here;
-    only lines unusable for any report are set aside.  Both outputs come from
-    one tagged projection, so writing them as two tables reads the input once
-    per write and each row lands in exactly one of them.
+    only lines unusable for any report are set aside.  One pass over the input
+    writes ``outcome=valid`` and ``outcome=quarantined`` below ``folder`` (by
+    default a new folder below the shared checkpoint folder), so each row lands
+    in exactly one of them.
     """
-    tagged = lines.select(*RAW_COLUMNS, quarantine_reason().alias("reason"))
-    valid = tagged.where(F.col("reason").isNull()).select(*RAW_COLUMNS)
-    quarantined = tagged.where(F.col("reason").isNotNull())
-    return valid, quarantined
+    folder = folder or fresh_dir(lines.sparkSession, "checked-lines")
+    reason = quarantine_reason()
+    outcome = F.when(reason.isNull(), "valid").otherwise("quarantined")
+    checked = lines.select(*RAW_COLUMNS, reason.alias("reason"), outcome.alias("outcome"))
+    checked.write.partitionBy("outcome").parquet(folder)
+    stored = lines.sparkSession.read.schema(checked.schema).parquet(folder)
+    valid = stored.where(F.col("outcome") == "valid").select(*RAW_COLUMNS)
+    return valid, stored.where(F.col("outcome") == "quarantined").drop("outcome")
 
 
 __all__ = [

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import invoice_day, year_month
 from salesmart.operators.ordering import global_order
 from salesmart.schema import MONEY_SUM_TYPE
+from salesmart.session import saved
 
 
 def _money_sum(c: str = "amount") -> F.Column:
@@ -50,7 +51,8 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("lines"),
             _money_sum().alias("revenue"),
         )
-    # The latest day overall is the latest of the customers' last days: the subquery reuses the aggregate.
+    # The latest day overall is the latest of the customers' last days, so the lines are read only once.
+    per = saved(per, "customers")
     as_of = per.select(F.max("last_day")).scalar()
     return per.select(
         "customer_id",

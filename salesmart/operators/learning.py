@@ -9,6 +9,8 @@ per-partition offsets), not by collecting the distinct ids to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -21,6 +23,7 @@ from salesmart.functions.dates import invoice_day
 from salesmart.functions.rules import is_cancellation, not_cancelled, positive_quantity
 from salesmart.operators.ordering import global_order
 from salesmart.schema import CANCEL_PREFIX
+from salesmart.session import saved
 
 # Prior weight (in pairs) that pulls a customer's or product's cancellation rate toward the overall rate.
 PRIOR_PAIRS = 10.0
@@ -31,19 +34,17 @@ def customer_product_history(lines: DataFrame, catalog: DataFrame, prefix: str =
     """One row per (customer, stock code) sold: sales, first sale day and whether a credit note followed."""
     named = lines.where(F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull())
     day = invoice_day("invoice_date", strict=False)
-    sales = named.where(not_cancelled(prefix) & positive_quantity()).groupBy("customer_id", "stock_code").agg(
-        F.count(F.lit(1)).alias("sale_lines"),
-        F.sum("quantity").alias("units"),
-        F.min(day).alias("first_sale_day"),
-        F.avg("price").alias("avg_price"),
-    )
-    cancels = named.where(is_cancellation(prefix)).groupBy("customer_id", "stock_code").agg(
-        F.max(day).alias("last_cancel_day")
+    sale = not_cancelled(prefix) & positive_quantity()
+    pairs = named.groupBy("customer_id", "stock_code").agg(
+        F.count_if(sale).alias("sale_lines"),
+        F.sum(F.when(sale, F.col("quantity"))).alias("units"),
+        F.min(F.when(sale, day)).alias("first_sale_day"),
+        F.avg(F.when(sale, F.col("price"))).alias("avg_price"),
+        F.max(F.when(is_cancellation(prefix), day)).alias("last_cancel_day"),
     )
-    cat = catalog.select("stock_code", "list_price")
     return (
-        sales.join(cancels, ["customer_id", "stock_code"], "left")
-        .join(cat, "stock_code", "left")
+        pairs.where(F.col("sale_lines") > 0)
+        .join(catalog.select("stock_code", "list_price"), "stock_code", "left")
         .select(
             "customer_id",
             "stock_code",
@@ -62,30 +63,34 @@ def customer_product_history(lines: DataFrame, catalog: DataFrame, prefix: str =
 
 
 def _with_features(history: DataFrame) -> DataFrame:
-    """Leave-one-out smoothed cancellation rates of the pair's customer and product, plus volume features.
+    """Smoothed cancellation rates of the pair's customer and product, plus volume features.
 
-    Rates come from per-customer and per-product aggregates joined back to the
-    pairs, so a product bought by very many customers is one aggregate row,
-    not one large window partition.
+    The rates come from the pairs marked ``in_training`` alone, and each of
+    those is left out of its own rates, so no pair's features depend on its own
+    outcome or on that of a later pair.  Per-customer and per-product aggregates
+    are joined back to the pairs, so a product bought by very many customers is
+    one aggregate row, not one large window partition.
     """
     y = F.col("cancelled").cast("double")
-    overall = history.select(F.avg(F.col("cancelled").cast("double"))).scalar()
+    training = history.where("in_training")
+    overall = F.coalesce(training.select(F.avg(y)).scalar(), F.lit(0.0))
+    own = F.col("in_training").cast("int")
 
     def totals(key: str, prefix: str) -> DataFrame:
-        return history.groupBy(key).agg(
-            F.count(F.lit(1)).alias(f"{prefix}_pairs"), F.sum(F.col("cancelled").cast("double")).alias(f"{prefix}_hits")
-        )
+        return training.groupBy(key).agg(F.count(F.lit(1)).alias(f"{prefix}_pairs"), F.sum(y).alias(f"{prefix}_hits"))
 
-    def loo_rate(prefix: str) -> F.Column:
-        others = F.col(f"{prefix}_pairs") - 1
-        hits = F.col(f"{prefix}_hits") - y
+    def rate(prefix: str) -> F.Column:
+        others = F.coalesce(f"{prefix}_pairs", F.lit(0)) - own
+        hits = F.coalesce(f"{prefix}_hits", F.lit(0.0)) - own * y
         return (hits + overall * F.lit(PRIOR_PAIRS)) / (others + F.lit(PRIOR_PAIRS))
 
-    joined = history.join(totals("customer_id", "c"), "customer_id").join(totals("stock_code", "p"), "stock_code")
+    joined = history.join(totals("customer_id", "c"), "customer_id", "left").join(
+        totals("stock_code", "p"), "stock_code", "left"
+    )
     return joined.select(
         *history.columns,
-        loo_rate("c").alias("customer_rate"),
-        loo_rate("p").alias("product_rate"),
+        rate("c").alias("customer_rate"),
+        rate("p").alias("product_rate"),
         F.log1p("units").alias("log_units"),
         F.log1p("sale_lines").alias("log_lines"),
         y.alias("label"),
@@ -106,14 +111,14 @@ def cancellation_risk(lines: DataFrame, catalog: DataFrame, train_share: float =
     ``train_share`` of the sales period and scores every pair; ``in_training``
     marks the pairs it learned from, so later pairs serve as held-out data.
     """
-    feats = _with_features(customer_product_history(lines, catalog)).persist()
-    span = feats.agg(F.min("first_sale_day").alias("lo"), F.max("first_sale_day").alias("hi"))
+    history = saved(customer_product_history(lines, catalog), "customer-products")
+    span = history.agg(F.min("first_sale_day").alias("lo"), F.max("first_sale_day").alias("hi"))
     cutoff = span.select(
         F.date_add("lo", (F.datediff("hi", "lo") * F.lit(train_share)).cast("int"))
     ).scalar()
-    labelled = feats.withColumn("in_training", F.coalesce(F.col("first_sale_day") <= cutoff, F.lit(False)))
-    model = cancellation_model(labelled.where("in_training"))
-    scored = model.transform(labelled)
+    dated = history.withColumn("in_training", F.coalesce(F.col("first_sale_day") <= cutoff, F.lit(False)))
+    labelled = saved(_with_features(saved(dated, "customer-products")), "cancellation-features")
+    scored = cancellation_model(labelled.where("in_training")).transform(labelled)
     out = scored.select(
         "customer_id",
         "stock_code",
@@ -149,10 +154,12 @@ def product_recommendations(clean: DataFrame, k: int = 10, rank: int = 4, iterat
 
     ALS learns customer and product factors from who bought what; scoring
     multiplies the factor blocks and keeps each customer's best candidates.
-    Up to 2k candidates are scored so that k remain after removing past
-    purchases; a customer who bought nearly everything may get fewer.
+    Past purchases are removed from these afterwards, so a customer gets as many
+    candidates more as they have bought codes.  For that, customers are scored
+    in groups by that number, rounded up to a power of two.  Every customer with
+    at least k codes left to buy gets k.
     """
-    strength = purchase_strength(clean).persist()
+    strength = saved(purchase_strength(clean), "purchase-strength")
     users = _numbered(strength, "customer_id", "user")
     items = _numbered(strength, "stock_code", "item")
     ratings = strength.join(users, "customer_id").join(items, "stock_code")
@@ -170,7 +177,13 @@ def product_recommendations(clean: DataFrame, k: int = 10, rank: int = 4, iterat
         seed=7,
     )
     model = als.fit(ratings)
-    recs = model.recommendForAllUsers(2 * k).select("user", F.explode("recommendations").alias("r")).select(
+    bought = ratings.groupBy("user").agg(F.pow(F.lit(2), F.ceil(F.log2(F.count(F.lit(1))))).cast("int").alias("bought"))
+    bought = saved(bought, "customers-by-purchases")
+    groups = [r.bought for r in bought.select("bought").distinct().collect()]  # powers of two: 31 at most
+    candidates = [model.recommendForUserSubset(bought.where(F.col("bought") == n), k + n) for n in groups]
+    if not candidates:
+        return clean.sparkSession.createDataFrame([], "customer_id string, rank int, stock_code string, score float")
+    recs = reduce(DataFrame.unionByName, candidates).select("user", F.explode("recommendations").alias("r")).select(
         "user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")
     )
     named = recs.join(users, "user").join(items, "item").select("customer_id", "stock_code", "score")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.money import avg_basket, count_label, money_label
 from salesmart.schema import GLOBAL_SENTINEL, HOME_MARKET, MONEY_SUM_TYPE, TOP_MARKETS_N
+from salesmart.session import saved
 
 
 def global_totals(stats: DataFrame) -> DataFrame:
@@ -55,11 +56,6 @@ def top_markets_ascending(top: DataFrame) -> DataFrame:
     return top.orderBy(F.desc("position"))
 
 
-def market_lookup(stats: DataFrame, market: str) -> DataFrame:
-    """Revenue and transactions of one country, matched exactly; zero or one row."""
-    return stats.where(F.col("country") == F.lit(market)).select("country", "revenue", "transactions")
-
-
 def market_figures(picks: DataFrame, stats: DataFrame, sentinel: str = GLOBAL_SENTINEL) -> DataFrame:
     """pick_id, market, is_global, revenue, transactions for each selection.
 
@@ -67,6 +63,7 @@ def market_figures(picks: DataFrame, stats: DataFrame, sentinel: str = GLOBAL_SE
     is matched to a country by exact equality (null matches nothing).  A known
     country keeps its revenue even when null; an unknown one gives 0 and 0.
     """
+    stats = saved(stats.select("country", "revenue", "transactions"), "country-figures")  # serves both views
     totals = global_totals(stats).select(F.struct("revenue", "transactions")).scalar()
     is_global = F.coalesce(F.col("p.market") == F.lit(sentinel), F.lit(False))
     joined = picks.alias("p").join(

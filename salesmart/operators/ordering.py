@@ -3,9 +3,9 @@
 ``Window.orderBy`` with no partition key pulls every row into one task.  For
 relations whose size grows with the data (customers, invoices) this module
 numbers rows in a global order the distributed way: range-partition and sort,
-persist the tagged rows in the shared checkpoint folder (so the partition
-numbering is fixed even if an executor is lost), then add each partition's
-offset -- a table with one row per partition, which is what gets broadcast.
+persist the rows with their partition and place in it (so the numbering is
+fixed even if an executor is lost), then add each partition's offset -- a table
+with one row per partition, which is what gets broadcast.
 """
 
 from __future__ import annotations
@@ -13,51 +13,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id() holds the partition above this bit and the row's place in it, from 0, below.
+PLACE_BITS = 33
 
-def global_order(
-    df: DataFrame,
-    order: list[Column],
-    position: str = "position",
-    running_sum: str | None = None,
-    running_name: str = "running",
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``position`` (1, 2, 3... in ``order``) and optionally a running sum of a column.
+
+def global_order(df: DataFrame, order: list[Column], position: str = "position", partitions: int | None = None) -> DataFrame:
+    """Add ``position`` (1, 2, 3... in ``order``).
 
     ``order`` must make rows unique (end with a key column) for the numbering
     to be deterministic.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint(eager=True)
+        .withColumn("_part", F.shiftright("_row", PLACE_BITS))
     )
-    within = Window.partitionBy("_part").orderBy(*order)
-    running_within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = tagged.withColumn("_local_pos", F.row_number().over(within))
-    part_aggs = [F.count(F.lit(1)).alias("_n")]
-    if running_sum:
-        local = local.withColumn("_local_sum", F.sum(running_sum).over(running_within))
-        part_aggs.append(F.sum(running_sum).alias("_s"))
     # One row per partition: bounded by the partition count, so it is broadcast.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    per_part = tagged.groupBy("_part").agg(*part_aggs)
-    offsets = per_part.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pos_off"),
-        *([F.sum("_s").over(before).alias("_sum_off")] if running_sum else []),
+    offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    out = local.join(F.broadcast(offsets), "_part")
-    cols = [c for c in df.columns]
-    extra = [(F.col("_pos_off") + F.col("_local_pos")).alias(position)]
-    if running_sum:
-        extra.append(
-            F.when(F.col("_sum_off").isNull(), F.col("_local_sum"))
-            .when(F.col("_local_sum").isNull(), F.col("_sum_off"))
-            .otherwise(F.col("_sum_off") + F.col("_local_sum"))
-            .alias(running_name)
-        )
-    return out.select(*cols, *extra)
+    place = F.col("_row").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)) + 1
+    return placed.join(F.broadcast(offsets), "_part").select(*df.columns, (F.col("_offset") + place).alias(position))

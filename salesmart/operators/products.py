@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import year_month
 from salesmart.schema import MONEY_SUM_TYPE, PRICE_TYPE
+from salesmart.session import saved
 
 
 def _product_order() -> list:
@@ -79,6 +80,7 @@ def slow_movers(clean: DataFrame, catalog: DataFrame, days: int = 90) -> DataFra
     sales = clean.groupBy("stock_code").agg(
         F.max("invoice_day").alias("last_sale_day"), F.sum("quantity").cast("bigint").alias("units_ever")
     )
+    sales = saved(sales, "code-sales")
     as_of = sales.select(F.max("last_sale_day")).scalar()
     j = catalog.select("stock_code", "description").join(sales, "stock_code", "left")
     recent = F.col("last_sale_day") > F.date_sub(as_of, days)
@@ -114,12 +116,12 @@ def returned_products(lines: DataFrame, prefix: str = "C") -> DataFrame:
 
 def catalog_orphans(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Stock codes on raw lines that the catalog does not list (null code is one row)."""
-    per = lines.groupBy("stock_code").agg(
+    unlisted = lines.join(catalog.select("stock_code"), "stock_code", "left_anti")
+    return unlisted.groupBy("stock_code").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("description").alias("descriptions"),
         F.sum("quantity").cast("bigint").alias("units"),
     )
-    return per.join(catalog.select("stock_code"), "stock_code", "left_anti")
 
 
 def description_variants(lines: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -29,10 +29,10 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 
 def unknown_countries(lines: DataFrame, market_list: DataFrame) -> DataFrame:
     """Country values missing from the market list (exact text; null is one row), with volume."""
-    per = lines.groupBy("country").agg(
+    unknown = lines.join(market_list.select("country"), "country", "left_anti")
+    return unknown.groupBy("country").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("customer_id").alias("customers")
     )
-    return per.join(market_list.select("country"), "country", "left_anti")
 
 
 def is_late(hours: int = LATE_AFTER_HOURS) -> F.Column:
@@ -59,11 +59,14 @@ def late_lines(lines: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
 
 
 def landing_volume(lines: DataFrame, hours: int = LATE_AFTER_HOURS, prefix: str = CANCEL_PREFIX) -> DataFrame:
-    """Rows landed per hour of ingested_at, with clean and late counts."""
+    """Rows landed per hour of ingested_at, with clean and late counts.
+
+    A line whose invoice_date can't be read counts as landed but never as late, so it doesn't stop the monitor.
+    """
     tagged = lines.select(
         "ingested_at",
         is_clean(prefix).alias("clean"),
-        invoice_time("invoice_date").alias("invoice_time"),
+        invoice_time("invoice_date", strict=False).alias("invoice_time"),
     )
     return (
         tagged.groupBy(F.window("ingested_at", "1 hour").start.alias("window_start"))

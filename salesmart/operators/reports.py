@@ -3,9 +3,8 @@
 Every report is an aggregate over clean lines.  The functions accept a
 *measures* relation -- any grain of (country, description, year_month) with
 ``units``, ``revenue`` and ``lines`` -- so the same code serves a direct pass
-over clean lines and the shared fine-grained cube of the batch job
-(:func:`report_cube`), from which all three reports are rolled up after a
-single scan of the raw data.
+over clean lines and sums of them, such as the batch job's
+(:func:`report_rollups`) or the changes of a landing day.
 
 Skew: one country holds most lines.  Sums and counts aggregate partially in
 each task before the shuffle, and the per-country top-k runs as a
@@ -34,26 +33,8 @@ def measures(clean: DataFrame) -> DataFrame:
     )
 
 
-def report_cube(clean: DataFrame) -> DataFrame:
-    """Finest grain shared by the three reports: one row per country, product and month.
-
-    Its size is bounded by the product, country and month domains, not by the
-    number of lines, so it is orders of magnitude smaller than the input.
-    """
-    return (
-        measures(clean)
-        .groupBy("country", "description", "year_month")
-        .agg(
-            F.sum("units").alias("units"),
-            F.sum("revenue").cast(MONEY_SUM_TYPE).alias("revenue"),
-            F.sum("lines").alias("lines"),
-        )
-    )
-
-
-# grouping_id() of the grouping sets over (country, description, invoice_date): the product set and
-# the text set; BY_MONTH marks the month rows rolled up from the text set.
-BY_PRODUCT, BY_TEXT, BY_MONTH = 0b001, 0b110, 2
+# grouping_id() of the grouping sets over (country, description, invoice_date): the product set and the text set.
+BY_PRODUCT, BY_TEXT = 0b001, 0b110
 
 
 def _text_measures(clean: DataFrame) -> DataFrame:
@@ -78,16 +59,16 @@ def _months_from_texts(per_text: DataFrame) -> DataFrame:
 
 
 def report_rollups(clean_with_text: DataFrame) -> DataFrame:
-    """Both groupings the reports need, from one scan: (country, description) and (year_month).
+    """Both groupings the reports need, from one scan: (country, description) and (invoice_date text).
 
     Takes clean lines carrying the raw ``invoice_date`` text.  ``GROUPING
-    SETS`` expands each line once per set -- (country, description) and the
-    invoice_date text -- before the partial aggregation, so the raw lines are
-    read once and each set is shuffled only after map-side combining.  All
-    lines of an invoice share one text, so the month level then parses only the
-    distinct texts instead of every line.  ``level`` tells the sets apart.
+    SETS`` expands each line once per set before the partial aggregation, so
+    each set is shuffled only after map-side combining.  ``level`` tells the
+    sets apart.  Write the result before taking :func:`by_product` and
+    :func:`by_month` from it: a filter on ``level`` would otherwise be pushed
+    into a copy of the aggregate for each of them, with a scan of its own.
     """
-    sets = (
+    return (
         _text_measures(clean_with_text)
         .groupingSets([["country", "description"], ["invoice_date"]], "country", "description", "invoice_date")
         .agg(
@@ -97,19 +78,6 @@ def report_rollups(clean_with_text: DataFrame) -> DataFrame:
             F.grouping_id().alias("level"),
         )
     )
-    products = sets.where(F.col("level") == BY_PRODUCT).select(
-        "country", "description", F.lit(None).cast("string").alias("year_month"), "units", "revenue", "lines", "level"
-    )
-    months = _months_from_texts(sets.where(F.col("level") == BY_TEXT)).select(
-        F.lit(None).cast("string").alias("country"),
-        F.lit(None).cast("string").alias("description"),
-        "year_month",
-        F.lit(None).cast("bigint").alias("units"),
-        "revenue",
-        "lines",
-        F.lit(BY_MONTH).alias("level"),
-    )
-    return products.unionByName(months)
 
 
 def sales_trend_by_text(clean_with_text: DataFrame) -> DataFrame:
@@ -121,11 +89,12 @@ def sales_trend_by_text(clean_with_text: DataFrame) -> DataFrame:
 
 
 def by_product(rollups: DataFrame) -> DataFrame:
-    return rollups.where(F.col("level") == BY_PRODUCT).drop("level", "year_month")
+    return rollups.where(F.col("level") == BY_PRODUCT).drop("level", "invoice_date")
 
 
 def by_month(rollups: DataFrame) -> DataFrame:
-    return rollups.where(F.col("level") == BY_MONTH).select("year_month", "revenue", "lines")
+    """Months from the invoice_date texts.  All lines of an invoice share one text, so few are parsed."""
+    return _months_from_texts(rollups.where(F.col("level") == BY_TEXT))
 
 
 def country_totals(m: DataFrame) -> DataFrame:

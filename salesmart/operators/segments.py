@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.schema import MONEY_SUM_TYPE
+from salesmart.session import saved
 
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
 # Average units per line from which a frequent, high-spending customer counts as wholesale.
@@ -38,6 +39,7 @@ def customer_segments(clean: DataFrame) -> DataFrame:
         F.sum("quantity").alias("units"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM_TYPE).alias("revenue"),
     )
+    totals = saved(totals, "customers")  # read three times below, in place of the lines
     as_of = totals.select(F.max("last_day")).scalar()
     per = totals.select(
         "customer_id",
@@ -83,15 +85,22 @@ def revenue_forecast(clean: DataFrame, horizon: int = 3) -> DataFrame:
     country's last-12-months over previous-12-months revenue ratio (clipped to
     0.5..2).  Countries with less than 13 months of history fall back to the
     mean of their last three months.  Months without sales count as 0; a final
-    month that the data covers only partly is left out of the history.
+    month that the data covers only partly is left out of the history, except
+    for countries that have no other.
     """
     dated = clean.where(F.col("invoice_day").isNotNull())
-    last_day = dated.select(F.max("invoice_day")).scalar()
+    monthly = saved(
+        dated.groupBy("country", _month_index(F.col("invoice_day")).alias("m")).agg(
+            F.coalesce(F.sum("amount"), F.lit(0)).alias("revenue"), F.max("invoice_day").alias("last_day")
+        ),
+        "country-months",
+    )
+    last_day = monthly.select(F.max("last_day")).scalar()
     # The last complete month: the month of last_day if it ends there, else the month before.
     end_idx = F.when(last_day == F.last_day(last_day), _month_index(last_day)).otherwise(_month_index(last_day) - 1)
-    monthly = dated.groupBy("country", _month_index(F.col("invoice_day")).alias("m")).agg(
-        F.coalesce(F.sum("amount"), F.lit(0)).alias("revenue")
-    ).where(F.col("m") <= end_idx)
+    # Where all sales fall in the unfinished month, that month stands for the last complete one.
+    only_unfinished = F.min("m").over(Window.partitionBy("country")) > end_idx
+    monthly = monthly.withColumn("m", F.when(only_unfinished, end_idx).otherwise(F.col("m"))).where(F.col("m") <= end_idx)
     first = monthly.groupBy("country").agg(F.min("m").alias("first_m"))
     grid = first.select("country", "first_m", F.explode(F.sequence("first_m", end_idx)).alias("m"))
     # Lines without a country have a forecast of their own, so countries are matched null-safely.

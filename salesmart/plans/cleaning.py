@@ -82,7 +82,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines set aside as unusable, with the first failing check; see :mod:`salesmart.plans.validation`."""
+    """Write usable and unusable lines to tables of their own; returns the unusable ones with the first failing check."""
     _, quarantined = ops.split_quarantine(invoice_lines(spark, data_dir))
     return quarantined
 

@@ -7,26 +7,31 @@ ignored and is rewritten by the next apply, so a stop at any point loses
 nothing and applies nothing twice; a day already in the log is skipped, so
 re-applying a batch changes nothing.
 
-Merging is by key on small state: the report cube (country x product x month)
-for the reports, one row per customer for profiles.  Top products are
-re-ranked only for the countries a batch touched.
+Lines are first summed to one row per landing day and key (*changes*).  All
+merging then works on changes and stored tables, both much smaller than the
+lines.  Top products are re-ranked only for the countries a batch touched.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import year_month
 from salesmart.operators import reports as rp
 from salesmart.operators.cleaning import clean_lines
 from salesmart.plans.reports import COUNTRY_TOTALS
 from salesmart.plans.sql import with_clean
 from salesmart.schema import MONEY_SUM_TYPE, TOP_PRODUCTS_K
-from salesmart.session import fresh_dir
+from salesmart.session import fresh_dir, saved
 from salesmart.sources.csv import is_missing_path
 from salesmart.sources.tables import invoice_lines
 
-CUBE_SCHEMA = "country string, description string, year_month string, units bigint, revenue decimal(38,3), lines bigint"
+STATS_SCHEMA = "country string, revenue decimal(38,3), transactions bigint"
+TREND_SCHEMA = "year_month string, revenue decimal(38,3)"
+UNITS_SCHEMA = "country string, description string, units bigint, lines bigint"
 TOP_SCHEMA = "country string, description string, units bigint, rank int"
 APPLIED_SCHEMA = "landing_day date"
 PROFILE_SCHEMA = (
@@ -78,64 +83,72 @@ class _VersionedStore:
     def write(self, name: str, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/version={version}")
 
-    def pending_days(self, lines: DataFrame, days: list | None) -> tuple[int, list]:
-        """Current version and the landing days (``days``, or all in ``lines``) not applied yet, in order."""
+    def apply(self, lines: DataFrame, days: list | None = None, **options) -> int:
+        """Merge the lines of every landing day not applied yet (optionally only ``days``); returns the version."""
+        picked = lines if days is None else lines.where(landing_day().isin(days))
+        return self.apply_changes(saved(self.changes(picked), "changes"), days, **options)
+
+    def apply_changes(self, changes: DataFrame, days: list | None = None, **options) -> int:
+        """Like :meth:`apply`, from stored changes."""
         if days is None:
-            day = F.col("landing_day") if "landing_day" in lines.columns else landing_day()
-            days = [r[0] for r in lines.select(day).distinct().collect()]
+            days = landing_days(changes)
         current, done = self.state()
-        return current, sorted(d for d in days if d not in done)
-
-    def batch(self, lines: DataFrame, days: list) -> DataFrame:
-        """The lines of ``days``; staged lines (see :func:`stage_by_landing_day`) are read by month partition."""
-        if "landing_month" in lines.columns:
-            months = sorted({d.replace(day=1) for d in days})
-            picked = lines.where(F.col("landing_month").isin(months) & F.col("landing_day").isin(days))
-            return picked.drop("landing_month", "landing_day")
-        return lines.where(landing_day().isin(days))
+        pending = sorted(d for d in days if d not in done)
+        if not pending:
+            return current
+        self.merge(changes.where(F.col("landing_day").isin(pending)), current, current + 1, **options)
+        self.log(pending, current + 1)
+        return current + 1
 
     def log(self, days: list, version: int) -> None:
         self.write("applied", self.spark.createDataFrame([(d,) for d in days], APPLIED_SCHEMA), version)
 
 
-class ReportStore(_VersionedStore):
-    """The three reports kept up to date by merging landing-day batches."""
+def landing_days(changes: DataFrame) -> list:
+    """The landing days in order: one value per calendar day."""
+    return sorted(r[0] for r in changes.where(F.col("landing_day").isNotNull()).select("landing_day").distinct().collect())
 
-    def apply(self, lines: DataFrame, days: list | None = None, k: int = TOP_PRODUCTS_K) -> int:
-        """Merge the lines of every not-yet-applied landing day (optionally only ``days``); returns the version."""
-        current, pending = self.pending_days(lines, days)
-        if not pending:
-            return current
-        delta = rp.report_cube(clean_lines(self.batch(lines, pending))).persist()
-        before = self.table("cube", CUBE_SCHEMA, current)
-        cube = (
-            before.unionByName(delta)
-            .groupBy("country", "description", "year_month")
+
+def _total(column: str, kind=MONEY_SUM_TYPE) -> F.Column:
+    return F.sum(column).cast(kind).alias(column)
+
+
+class ReportStore(_VersionedStore):
+    """The three reports, each a stored table, kept up to date by merging landing-day batches."""
+
+    @staticmethod
+    def changes(lines: DataFrame) -> DataFrame:
+        """Clean lines summed by landing day, country, product and month."""
+        return (
+            clean_lines(lines)
+            .groupBy(landing_day().alias("landing_day"), "country", "description", year_month("invoice_day").alias("year_month"))
             .agg(
-                F.sum("units").alias("units"),
-                F.sum("revenue").cast(MONEY_SUM_TYPE).alias("revenue"),
-                F.sum("lines").alias("lines"),
+                F.sum("quantity").alias("units"),
+                _total("amount").alias("revenue"),
+                F.count(F.lit(1)).alias("lines"),
             )
         )
-        new = current + 1
-        self.write("cube", cube, new)
-        cube = self.table("cube", CUBE_SCHEMA, new)
+
+    def merge(self, changes: DataFrame, current: int, new: int, k: int = TOP_PRODUCTS_K) -> None:
+        stats = self.table("country_stats", STATS_SCHEMA, current).unionByName(rp.country_totals(changes))
+        self.write("country_stats", stats.groupBy("country").agg(_total("revenue"), _total("transactions", "bigint")), new)
+        trend = self.table("sales_trend", TREND_SCHEMA, current).unionByName(rp.sales_trend(changes))
+        self.write("sales_trend", trend.groupBy("year_month").agg(_total("revenue")), new)
+        units = self.table("units", UNITS_SCHEMA, current).unionByName(rp.units_by_product(changes))
+        self.write("units", rp.units_by_product(units), new)
         # Countries touched by the batch (null is a country value of its own, hence null-safe joins).
-        changed = delta.select(F.col("country").alias("changed")).distinct()
+        changed = changes.select(F.col("country").alias("changed")).distinct()
+        touched = lambda df: df["country"].eqNullSafe(changed["changed"])
         old_top = self.table("top_products", TOP_SCHEMA, current)
-        kept = old_top.join(changed, old_top["country"].eqNullSafe(changed["changed"]), "left_anti")
-        touched = cube.join(changed, cube["country"].eqNullSafe(changed["changed"]), "left_semi")
-        reranked = rp.top_products(touched, k)
-        self.write("top_products", kept.unionByName(reranked), new)
-        self.log(pending, new)
-        delta.unpersist()
-        return new
+        units = self.table("units", UNITS_SCHEMA, new)
+        reranked = rp.top_products(units.join(changed, touched(units), "left_semi"), k)
+        self.write("top_products", old_top.join(changed, touched(old_top), "left_anti").unionByName(reranked), new)
 
     def country_stats(self) -> DataFrame:
-        return rp.country_stats(self.table("cube", CUBE_SCHEMA, self.version()))
+        return self.table("country_stats", STATS_SCHEMA, self.version())
 
     def sales_trend(self) -> DataFrame:
-        return rp.sales_trend(self.table("cube", CUBE_SCHEMA, self.version()))
+        return self.table("sales_trend", TREND_SCHEMA, self.version())
 
     def top_products(self) -> DataFrame:
         return self.table("top_products", TOP_SCHEMA, self.version())
@@ -144,86 +157,68 @@ class ReportStore(_VersionedStore):
 class ProfileStore(_VersionedStore):
     """One profile row per customer, upserted from landing-day batches of clean lines."""
 
-    def apply(self, lines: DataFrame, days: list | None = None) -> int:
-        current, pending = self.pending_days(lines, days)
-        if not pending:
-            return current
-        batch = clean_lines(self.batch(lines, pending))
-        # Distinct invoices need the (customer, invoice) pairs already counted.
-        pairs = batch.select("customer_id", "invoice").distinct()
-        seen = self._read("pairs", PAIRS_SCHEMA)
-        if seen is not None:
-            seen = seen.where(F.col("version") <= current).drop("version")
-            pairs = pairs.join(seen, ["customer_id", "invoice"], "left_anti")
-        new = current + 1
-        self.write("pairs", pairs, new)
-        fresh_pairs = self.table("pairs", PAIRS_SCHEMA, new).groupBy("customer_id").agg(
-            F.count(F.lit(1)).alias("invoices")
-        )
-        delta = (
-            batch.groupBy("customer_id")
+    @staticmethod
+    def changes(lines: DataFrame) -> DataFrame:
+        """Clean lines summed by landing day, customer and invoice."""
+        return (
+            clean_lines(lines)
+            .groupBy(landing_day().alias("landing_day"), "customer_id", "invoice")
             .agg(
                 F.min("invoice_day").alias("first_day"),
                 F.max("invoice_day").alias("last_day"),
                 F.count(F.lit(1)).alias("lines"),
-                F.sum("amount").cast(MONEY_SUM_TYPE).alias("revenue"),
-            )
-            .join(fresh_pairs, "customer_id", "left")
-            .select(
-                "customer_id",
-                "first_day",
-                "last_day",
-                F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"),
-                "lines",
-                "revenue",
+                _total("amount").alias("revenue"),
             )
         )
-        before = self.table("profiles", PROFILE_SCHEMA, current)
-        merged = before.unionByName(delta).groupBy("customer_id").agg(
+
+    def merge(self, changes: DataFrame, current: int, new: int) -> None:
+        # An invoice can land on several days; the pairs counted so far keep it from being counted again.
+        pairs = changes.select("customer_id", "invoice").distinct()
+        seen = self._read("pairs", PAIRS_SCHEMA)
+        if seen is not None:
+            pairs = pairs.join(seen.where(F.col("version") <= current), ["customer_id", "invoice"], "left_anti")
+        self.write("pairs", pairs, new)
+        none = lambda kind: F.lit(None).cast(kind)
+        counted = self.table("pairs", PAIRS_SCHEMA, new).select(
+            "customer_id", none("date").alias("first_day"), none("date").alias("last_day"),
+            F.lit(1).cast("bigint").alias("invoices"), F.lit(0).cast("bigint").alias("lines"),
+            none(MONEY_SUM_TYPE).alias("revenue"),
+        )
+        batch = changes.select(
+            "customer_id", "first_day", "last_day", F.lit(0).cast("bigint").alias("invoices"), "lines", "revenue"
+        )
+        merged = self.table("profiles", PROFILE_SCHEMA, current).unionByName(batch).unionByName(counted)
+        profiles = merged.groupBy("customer_id").agg(
             F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
-            F.sum("invoices").alias("invoices"),
-            F.sum("lines").alias("lines"),
-            F.sum("revenue").cast(MONEY_SUM_TYPE).alias("revenue"),
+            _total("invoices", "bigint"),
+            _total("lines", "bigint"),
+            _total("revenue"),
         )
-        self.write("profiles", merged, new)
-        self.log(pending, new)
-        return new
+        self.write("profiles", profiles, new)
 
     def profiles(self) -> DataFrame:
         return self.table("profiles", PROFILE_SCHEMA, self.version())
 
 
-def stage_by_landing_day(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Write lines once under the shared checkpoint folder, partitioned by landing month, with their landing day.
+def _replay(store: _VersionedStore, lines: DataFrame) -> None:
+    """Apply a table's landing days in order, the days of one landing month per call.
 
-    Each later batch then reads only the month partitions of its days instead
-    of filtering the whole table.
+    The lines are read once, for their changes.  These are stored in the order
+    of landing days, so each call reads only the part that holds its own.
     """
-    path = fresh_dir(spark, "lines-by-landing-month")
-    staged = lines.withColumn("landing_day", landing_day()).withColumn(
-        "landing_month", F.trunc("landing_day", "month")
-    )
-    staged.repartition("landing_month").write.partitionBy("landing_month").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _replay(store: _VersionedStore, lines: DataFrame) -> None:
-    """Apply a table's landing days in order, the days of one landing month per apply call."""
-    staged = stage_by_landing_day(store.spark, lines)
-    days = sorted(r[0] for r in staged.select("landing_day").distinct().collect())
-    by_month: dict = {}
-    for d in days:
-        by_month.setdefault((d.year, d.month), []).append(d)
-    for month in sorted(by_month):
-        store.apply(staged, by_month[month])
+    changes = store.changes(lines)
+    keys = [c for c in ("landing_day", "country", "description", "customer_id") if c in changes.columns]
+    changes = saved(changes.repartitionByRange(*keys).sortWithinPartitions("landing_day"), "changes")
+    for _, days in groupby(landing_days(changes), key=lambda d: (d.year, d.month)):
+        store.apply_changes(changes, list(days))
 
 
 def incremental_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a new report store batch by batch over a data folder's lines; returns its country stats."""
     store = ReportStore(spark, fresh_dir(spark, "report-store"))
     _replay(store, invoice_lines(spark, data_dir))
-    return store.country_stats().drop("position")
+    return store.country_stats()
 
 
 def customer_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

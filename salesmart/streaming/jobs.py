@@ -3,11 +3,15 @@
 Exactly-once comes from Spark's own machinery: the offset and commit logs in
 each job's checkpoint folder, the state store for aggregations and
 de-duplication, the file sink's metadata log for appends, and idempotent
-``foreachBatch`` writes (a replayed batch overwrites what it wrote before).
+``foreachBatch`` writes (a replayed batch replaces what it wrote before).
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +29,9 @@ from salesmart.schema import (
     TOP_PRODUCTS_K,
 )
 
+# One entry for each board that was published; the last one names the current board.
+PUBLISHED_SCHEMA = "batch bigint, published_at bigint, version string"
+
 
 def landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Invoice lines as a stream of the Parquet files dropped into ``landing_dir`` (oldest files first)."""
@@ -47,13 +54,25 @@ def run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _overwrite(table_dir: str):
+def _publish_board(table_dir: str, shape: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+    """Writes each batch's complete board to a folder of its own, then the entry that makes it the current one."""
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        version = uuid.uuid4().hex
+        shape(batch).write.parquet(f"{table_dir}/boards/{version}")
+        entry = batch.sparkSession.createDataFrame([(batch_id, time.time_ns(), version)], PUBLISHED_SCHEMA)
+        entry.coalesce(1).write.mode("append").json(f"{table_dir}/published")
 
     return publish
 
 
+def read_board(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest complete board.  It stays readable while the next ones are written."""
+    published = spark.read.schema(PUBLISHED_SCHEMA).json(f"{table_dir}/published")
+    latest = published.orderBy(F.desc("batch"), F.desc("published_at")).first()
+    return spark.read.parquet(f"{table_dir}/boards/{latest.version}")
+
+
 def clean_lines_stream(lines: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append clean lines (same rules and columns as the batch query) to a Parquet table."""
     clean = clean_lines(lines).select(*CLEAN_COLUMNS)
@@ -68,7 +87,7 @@ def country_stats_stream(lines: DataFrame, table_dir: str, checkpoint: str, avai
     (small) table, so a replayed batch simply republishes it.
     """
     stats = rp.country_totals(rp.measures(clean_lines(lines)))
-    writer = stats.writeStream.outputMode("complete").foreachBatch(_overwrite(table_dir))
+    writer = stats.writeStream.outputMode("complete").foreachBatch(_publish_board(table_dir))
     return _start(writer, checkpoint, available_now).start()
 
 
@@ -82,10 +101,8 @@ def top_products_stream(
     """
     units = rp.units_by_product(rp.measures(clean_lines(lines)))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        rp.product_rank(batch).where(F.col("rank") <= F.lit(k)).write.mode("overwrite").parquet(table_dir)
-
-    writer = units.writeStream.outputMode("complete").foreachBatch(publish)
+    top = lambda batch: rp.product_rank(batch).where(F.col("rank") <= F.lit(k))
+    writer = units.writeStream.outputMode("complete").foreachBatch(_publish_board(table_dir, top))
     return _start(writer, checkpoint, available_now).start()
 
 
@@ -119,7 +136,7 @@ def daily_revenue_stream(
         F.count_if(~F.col("late")).alias("lines"),
         F.count_if(F.col("late")).alias("late_lines"),
     )
-    writer = per_day.writeStream.outputMode("complete").foreachBatch(_overwrite(table_dir))
+    writer = per_day.writeStream.outputMode("complete").foreachBatch(_publish_board(table_dir))
     return _start(writer, checkpoint, available_now).start()
 
 
@@ -160,7 +177,7 @@ def landing_volume_stream(
     State holds one row per hour of feed history (under 9,000 a year).
     """
     per_hour = landing_volume(lines, hours)
-    writer = per_hour.writeStream.outputMode("complete").foreachBatch(_overwrite(table_dir))
+    writer = per_hour.writeStream.outputMode("complete").foreachBatch(_publish_board(table_dir))
     return _start(writer, checkpoint, available_now).start()
 
 
@@ -174,6 +191,7 @@ __all__ = [
     "landing_volume_stream",
     "market_answers_stream",
     "late_lines_stream",
+    "read_board",
     "read_dedup_lines",
     "run",
     "top_products_stream",

@@ -9,11 +9,12 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from salesmart.operators import markets as mk
 from salesmart.operators import reports as rp
 from salesmart.operators.cleaning import clean_lines
-from salesmart.plans.pipeline import IncompleteReports, build_reports, load_reports
+from salesmart.plans.pipeline import IncompleteReports, build_reports, compute_reports, load_reports, publish_reports
 from salesmart.sources.csv import scan_lines_csv
 
 # Made-up invoice lines for the test: a duplicate, a trailing space, quoting, ties, a year boundary,
@@ -146,10 +147,27 @@ def test_bad_date_fails_naming_value_and_publishes_nothing(spark, scratch):
     with pytest.raises(Exception) as err:
         build_reports(spark, lines, out)
     assert "2/30/2010 9:05" in str(err.value)
+    assert os.listdir(scratch) == ["lines.csv"]
     with pytest.raises(IncompleteReports):
         load_reports(spark, out)
 
 
+def test_a_failing_report_leaves_nothing_behind(spark, lines, scratch):
+    reports = compute_reports(clean_lines(lines, with_text=True))
+    reports["top_products"] = reports["top_products"].withColumn("rank", F.raise_error(F.lit("disk full")).cast("int"))
+    with pytest.raises(Exception, match="disk full"):
+        publish_reports(spark, reports, os.path.join(scratch, "reports"))
+    assert os.listdir(scratch) == ["lines.csv"]
+
+
+def test_reports_never_replace_an_older_set(spark, lines, scratch):
+    out = os.path.join(scratch, "reports")
+    build_reports(spark, lines, out)
+    with pytest.raises(FileExistsError):
+        build_reports(spark, lines.limit(1), out)
+    assert load_reports(spark, out)["country_stats"].count() == 3
+
+
 def test_country_named_all_is_ordinary(spark):
     stats = spark.createDataFrame([Row(country="All", revenue=Decimal("5.000"), transactions=2)],
                                   "country string, revenue decimal(38,3), transactions bigint")

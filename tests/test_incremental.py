@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators import reports as rp
@@ -16,19 +17,41 @@ def rows(df):
     return sorted(map(repr, df.collect()))
 
 
+def assert_reports(store, lines):
+    m = rp.measures(clean_lines(lines))
+    assert rows(store.country_stats()) == rows(rp.country_totals(m))
+    assert rows(store.top_products().select("country", "description", "units", "rank")) == rows(rp.top_products(m, 5))
+    assert rows(store.sales_trend()) == rows(rp.sales_trend(m))
+
+
 def test_report_store_day_by_day(spark, tmp_path):
     lines = invoice_lines(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     days = sorted(r[0] for r in lines.select(landing_day()).distinct().collect())
     store = ReportStore(spark, str(tmp_path / "store"))
-    for d in days[:3]:
+    for n, d in enumerate(days[:3], 1):
         store.apply(lines, [d])
-    version = store.apply(lines, days[:3])  # re-applying applied days changes nothing
-    assert version == 3
-    store.apply(lines, days[3:])
-    m = rp.measures(clean_lines(lines))
-    assert rows(store.country_stats()) == rows(rp.country_stats(m))
-    assert rows(store.top_products().select("country", "description", "units", "rank")) == rows(rp.top_products(m, 5))
-    assert rows(store.sales_trend()) == rows(rp.sales_trend(m))
+        assert_reports(store, lines.where(landing_day().isin(days[:n])))
+    assert store.apply(lines, days[:3]) == 3  # re-applying applied days changes nothing
+    ReportStore(spark, str(tmp_path / "store")).apply(lines)  # a new process goes on at the first day left
+    assert_reports(store, lines)
+
+
+def test_a_stop_before_the_log_entry_applies_nothing(spark, tmp_path, monkeypatch):
+    lines = invoice_lines(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    days = sorted(r[0] for r in lines.select(landing_day()).distinct().collect())
+    store = ReportStore(spark, str(tmp_path / "store"))
+    store.apply(lines, days[:1])
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "log", stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.apply(lines, days[1:2])
+    assert_reports(store, lines.where(landing_day() == days[0]))
+    store.apply(lines, days[1:2])
+    assert_reports(store, lines.where(landing_day().isin(days[:2])))
 
 
 def test_profile_store_resumes(spark, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 from contextlib import redirect_stdout
 
 from salesmart.plans import products, reports
@@ -70,3 +71,37 @@ def test_duplicate_detection_combines_before_each_shuffle(spark, sf001):
     assert len(exchanges) == 2
     for i in exchanges:
         assert lines[i + 1].startswith("HashAggregate")
+
+
+def test_lines_are_read_once(spark, monkeypatch):
+    """Counts how often tasks read the lines, over all jobs that a query starts."""
+    from pyspark.sql import functions as F
+
+    from salesmart.plans import analytics, markets, pipeline
+    from salesmart.plans import products as product_plans
+    from salesmart.sources.tables import invoice_lines
+
+    sf0001 = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    total = invoice_lines(spark, sf0001).count()
+    for module, plan in (
+        (analytics, analytics.customer_rfm),
+        (analytics, analytics.customer_segments),
+        (analytics, analytics.revenue_forecast),
+        (analytics, analytics.approx_top_products),
+        (analytics, analytics.cancellation_risk),
+        (product_plans, product_plans.slow_movers),
+        (markets, markets.market_kpis),
+        (pipeline, pipeline.build_reports_from_tables),
+    ):
+        read = spark.sparkContext.accumulator(0)
+
+        @F.udf("boolean")
+        def seen(_):
+            read.add(1)
+            return True
+
+        counted = lambda spark, folder: invoice_lines(spark, folder).where(seen.asNondeterministic()("invoice"))
+        with monkeypatch.context() as m:
+            m.setattr(module, "invoice_lines", counted)
+            plan(spark, sf0001).collect()
+        assert read.value == total, plan.__name__

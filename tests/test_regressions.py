@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.asof import market_answers
 from salesmart.operators.graph import connected_components, product_groups
+from salesmart.operators.learning import product_recommendations
 from salesmart.operators.products import abc_product_classes
-from salesmart.operators.quality import late_lines
+from salesmart.operators.quality import landing_volume, late_lines
 from salesmart.operators.segments import revenue_forecast
+from salesmart.plans import markets
 from salesmart.sources.csv import scan_lines_csv
 
 
@@ -62,3 +64,34 @@ def test_lines_without_country_have_a_forecast(spark):
     days = [(None, dt.date(2023, m, 28 if m == 2 else 30), 10) for m in range(1, 12)] + [(None, dt.date(2023, 12, 31), 10)]
     clean = spark.createDataFrame(days, "country string, invoice_day date, amount int").withColumn("amount", F.col("amount").cast("decimal(29,3)"))
     assert {r.forecast_revenue for r in revenue_forecast(clean).collect()} == {10.0}
+
+
+def test_a_country_first_sold_to_in_the_unfinished_month_has_a_forecast(spark):
+    days = [("France", dt.date(2023, m, 20), 10) for m in range(1, 6)] + [("Malta", dt.date(2023, 5, 20), 7)]
+    clean = spark.createDataFrame(days, "country string, invoice_day date, amount int").withColumn("amount", F.col("amount").cast("decimal(29,3)"))
+    got = {(r.country, r.year_month): r.forecast_revenue for r in revenue_forecast(clean, 1).collect()}
+    assert got == {("France", "2023-05"): 10.0, ("Malta", "2023-05"): 7.0}
+
+
+def test_an_unreadable_date_does_not_stop_the_feed_monitor(spark):
+    lines = spark.createDataFrame(
+        [("1", 1, "7", "yesterday", dt.datetime(2023, 1, 1, 5))],
+        "invoice string, quantity int, customer_id string, invoice_date string, ingested_at timestamp_ntz",
+    )
+    assert [(r.rows, r.clean_rows, r.late_rows) for r in landing_volume(lines).collect()] == [(1, 1, 0)]
+
+
+def test_charts_are_in_rising_order(spark, sf001):
+    lowest_first = [r.position for r in markets.top_markets_ascending(spark, sf001).collect()]
+    assert lowest_first == list(range(10, 0, -1))
+    assert [r["rank"] for r in markets.products_ascending(spark, sf001).collect()] == [5, 4, 3, 2, 1]
+    names = [r.country for r in markets.markets_sorted(spark, sf001).collect()]
+    assert len(names) > 10 and names == sorted(names)
+
+
+def test_customers_who_bought_nearly_everything_get_all_k(spark):
+    bought = [("big", f"P{n:02}") for n in range(35)] + [(f"c{c}", f"P{n:02}") for c in range(8) for n in range(c, 40, 3)]
+    clean = spark.createDataFrame(bought, "customer_id string, stock_code string")
+    got = product_recommendations(clean, 5)
+    assert {tuple(r) for r in got.groupBy("customer_id").count().collect()} == {("big", 5)} | {(f"c{c}", 5) for c in range(8)}
+    assert got.join(clean, ["customer_id", "stock_code"]).count() == 0

@@ -51,8 +51,8 @@ def test_country_board_and_top_products(spark, landing, tmp_path):
 
     replay(spark, landing, start, str(tmp_path))
     m = rp.measures(clean_lines(landing[1]))
-    assert rows(spark.read.parquet(a).select("country", "revenue", "transactions")) == rows(rp.country_totals(m))
-    got = spark.read.parquet(b).select("country", "description", "units", "rank")
+    assert rows(jobs.read_board(spark, a).select("country", "revenue", "transactions")) == rows(rp.country_totals(m))
+    got = jobs.read_board(spark, b).select("country", "description", "units", "rank")
     assert rows(got) == rows(rp.top_products(m, 5))
 
 
@@ -81,7 +81,7 @@ def test_daily_revenue_and_late_lines(spark, landing, tmp_path):
         F.count_if(~is_late).alias("lines"),
         F.count_if(is_late).alias("late_lines"),
     )
-    assert rows(spark.read.parquet(daily)) == rows(want)
+    assert rows(jobs.read_board(spark, daily)) == rows(want)
     assert spark.read.parquet(late).count() == timed.where(is_late).count()
 
 
@@ -90,7 +90,7 @@ def test_landing_volume(spark, landing, tmp_path):
 
     table = str(tmp_path / "v")
     replay(spark, landing, lambda s: jobs.landing_volume_stream(s, table, str(tmp_path / "c")), str(tmp_path))
-    assert rows(spark.read.parquet(table)) == rows(landing_volume(landing[1]))
+    assert rows(jobs.read_board(spark, table)) == rows(landing_volume(landing[1]))
 
 
 def test_as_of_answers_match_brute_force(spark):
