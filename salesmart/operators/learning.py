@@ -156,7 +156,7 @@ def product_recommendations(clean: DataFrame, k: int = 10, rank: int = 4, iterat
     multiplies the factor blocks and keeps each customer's best candidates.
     Past purchases are removed from these afterwards, so a customer gets as many
     candidates more as they have bought codes.  For that, customers are scored
-    in groups by that number, rounded up to a power of two.  Every customer with
+    in groups by that number, rounded up to a power of four.  Every customer with
     at least k codes left to buy gets k.
     """
     strength = saved(purchase_strength(clean), "purchase-strength")
@@ -177,9 +177,9 @@ def product_recommendations(clean: DataFrame, k: int = 10, rank: int = 4, iterat
         seed=7,
     )
     model = als.fit(ratings)
-    bought = ratings.groupBy("user").agg(F.pow(F.lit(2), F.ceil(F.log2(F.count(F.lit(1))))).cast("int").alias("bought"))
+    bought = ratings.groupBy("user").agg(F.pow(F.lit(4), F.ceil(F.log2(F.count(F.lit(1))) / 2)).cast("int").alias("bought"))
     bought = saved(bought, "customers-by-purchases")
-    groups = [r.bought for r in bought.select("bought").distinct().collect()]  # powers of two: 31 at most
+    groups = [r.bought for r in bought.select("bought").distinct().collect()]  # powers of four: 16 at most
     candidates = [model.recommendForUserSubset(bought.where(F.col("bought") == n), k + n) for n in groups]
     if not candidates:
         return clean.sparkSession.createDataFrame([], "customer_id string, rank int, stock_code string, score float")
@@ -189,6 +189,5 @@ def product_recommendations(clean: DataFrame, k: int = 10, rank: int = 4, iterat
     named = recs.join(users, "user").join(items, "item").select("customer_id", "stock_code", "score")
     fresh = named.join(strength.select("customer_id", "stock_code"), ["customer_id", "stock_code"], "left_anti")
     w = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
-    return fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        "customer_id", "rank", "stock_code", "score"
-    )
+    ranked = fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return saved(ranked.select("customer_id", "rank", "stock_code", "score"), "recommendations")

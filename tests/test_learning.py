@@ -42,7 +42,6 @@ def test_cancellation_risk_ranks_held_out_pairs(spark):
     assert risk.count() == risk.select("customer_id", "stock_code").distinct().count()
     later = risk.where(~F.col("in_training")).select("risk", F.col("cancelled").cast("double").alias("label"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(later)
-    print("held-out AUC", auc, later.groupBy("label").count().collect())
     assert auc > 0.52
 
 
