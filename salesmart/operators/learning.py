@@ -177,7 +177,8 @@ def product_recommendations(clean: DataFrame, k: int = 10, rank: int = 4, iterat
         seed=7,
     )
     model = als.fit(ratings)
-    bought = ratings.groupBy("user").agg(F.pow(F.lit(4), F.ceil(F.log2(F.count(F.lit(1))) / 2)).cast("int").alias("bought"))
+    power = F.ceil(F.log2(F.count(F.lit(1))) / 2)
+    bought = ratings.groupBy("user").agg(F.pow(F.lit(4), power).cast("int").alias("bought"))
     bought = saved(bought, "customers-by-purchases")
     groups = [r.bought for r in bought.select("bought").distinct().collect()]  # powers of four: 16 at most
     candidates = [model.recommendForUserSubset(bought.where(F.col("bought") == n), k + n) for n in groups]
