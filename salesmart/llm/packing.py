@@ -106,7 +106,7 @@ def _pieces(tokenizer: str, end: int, capacity: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, seen = piece_tokenizer(tokenizer), np.zeros(capacity + 1, np.int64)
         for batch in slices(batches, "text"):
-            ids, offsets = with_end(*model.encode(batch.column("text").to_pylist()), end)
+            ids, offsets = with_end(*model.encode(batch.column("text")), end)
             parts = -(-np.diff(offsets) // capacity)
             doc = np.repeat(np.arange(len(parts)), parts)
             piece = np.arange(len(doc)) - np.repeat(np.cumsum(parts) - parts, parts)

@@ -32,7 +32,9 @@ BLOCK_TYPE = pa.struct([("tokens", pa.int64()), ("states", pa.binary()), ("words
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different ids, and their frequencies scaled to add up to 2**PRECISION, each at least 1."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     spare = (1 << PRECISION) - len(symbols)
     if spare < 0:
         raise ValueError(f"a segment has {len(symbols)} different ids; at most {1 << PRECISION} fit")
@@ -81,10 +83,12 @@ def decode_block(tokens: int, state: np.ndarray, words: np.ndarray, frequencies:
 
 def _segment(part: int, number: int, docs: list, counts: list, ids: np.ndarray) -> pa.RecordBatch:
     symbols, frequencies = frequency_table(ids)
+    place = np.zeros(int(symbols.max(initial=0)) + 1, np.int32)
+    place[symbols] = np.arange(len(symbols))
     blocks = []
     for k in range(0, len(ids), BLOCK_TOKENS):
         block = ids[k : k + BLOCK_TOKENS]
-        states, words = encode_block(np.searchsorted(symbols, block), frequencies)
+        states, words = encode_block(place[block], frequencies)
         blocks.append({"tokens": len(block), "states": states.tobytes(), "words": words.tobytes(), "crc32": zlib.crc32(block.astype("<u4"))})
     columns = [
         pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([docs], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int64())),
@@ -97,7 +101,7 @@ def _encode(tokenizer: str, end: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, number, held, docs, counts, part = piece_tokenizer(tokenizer), 0, [], [], [], 0
         for batch in slices(batches, "text"):
-            ids, offsets = with_end(*model.encode(batch.column("text").to_pylist()), end)
+            ids, offsets = with_end(*model.encode(batch.column("text")), end)
             part = batch.column("part")[0].as_py()
             held.append(ids)
             docs += batch.column("doc_id").to_pylist()
