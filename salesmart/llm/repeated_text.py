@@ -33,7 +33,7 @@ PART = 1 << 21
 BUCKET_BYTES = 16 << 20
 SAMPLE_DOCS = 2000
 
-SUFFIX = np.dtype([("key", "<u8"), ("rest", "<u4"), ("doc", "<i8"), ("start", "<i4"), ("strings", "<i4")])
+SUFFIX = np.dtype([("key", "<u8"), ("rest", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("strings", "<i4")])
 
 
 def pack(rows: np.ndarray, text: bytes = b"") -> bytes:
@@ -69,7 +69,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, gram:
     empty = np.zeros(0, np.int64)
     count = len(data) - length + 1
     if count <= 0:
-        return empty, empty, empty, empty.astype(np.uint64), empty.astype(np.uint32)
+        return empty, empty, empty, empty.astype(np.uint64), empty.astype(np.uint64)
     hasher = Hasher(data)
     place = np.arange(len(data) - gram + 1)
     grams = hasher(place, place + gram)
@@ -92,7 +92,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, gram:
         lead = lead << np.uint64(8) | data[at + k]
     key = lead << np.uint64(32) | grams[at] >> np.uint64(32)
     rest = mix(hasher(first, first + strings + length - 1) + (at - first).astype(np.uint64))
-    return text[first], first, strings, key, rest.astype(np.uint32)
+    return text[first], first, strings, key, rest
 
 
 def _payloads(rows: np.ndarray, bucket: np.ndarray, text: np.ndarray | None = None, at: np.ndarray | None = None, length: int = 0) -> Iterator[tuple]:
@@ -113,7 +113,7 @@ def _runs(first: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 def _place(key: np.ndarray, rest: np.ndarray) -> np.ndarray:
     """Where a stretch stands between the splitters: the stretches of one key are spread over 2**16 places."""
-    return key ^ (rest.astype(np.uint64) & np.uint64(0xFFFF))
+    return key ^ (rest & np.uint64(0xFFFF))
 
 
 def _repeats(rows: np.ndarray) -> np.ndarray:
@@ -243,7 +243,7 @@ def _with_text(buckets: int, length: int, gram: int = GRAM) -> Callable:
             rows, base, at, is_left = rows[some], base[some], at[some] + base[some], is_left[some]
             first = rows["start"] + base
             rows["key"] = hasher(np.where(is_left, at - half, at), np.where(is_left, at + gram, at + gram + half)) + is_left.astype(np.uint64)
-            rows["rest"] = hasher(first, first + rows["strings"] + length - 1).astype(np.uint32)
+            rows["rest"] = hasher(first, first + rows["strings"] + length - 1)
             order = np.lexsort((rows["start"], rows["doc"], rows["rest"], rows["key"]))
             rows, first = rows[order], first[order]
             again = _repeats(rows)
