@@ -9,8 +9,11 @@ between splitters taken from a sample, and each task sorts its range and compare
 - Stretches that agree at the anchor and differ further out may still have some strings in common.  The first of each
   goes into a second round with its text, where it meets those that also agree on one side of the anchor, and their
   strings are compared singly.
+- If very many stretches agree at the anchor, as around a line that stands in every third text, they would not fit in
+  one task.  Their strings are dealt out one by one, by their hashes, and only equal strings meet.
 
-A key that many suffixes share may lie on several sides of a splitter.  All its stretches go into the second round.
+A key that many suffixes share may lie on several sides of a splitter.  All its stretches go into the second round, as
+single strings.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ LENGTH, GRAM = 100, 24
 PART = 1 << 21
 BUCKET_BYTES = 16 << 20
 SAMPLE_DOCS = 2000
+# Up to so many stretches with one key are compared within one task.
+CROWD = 10_000
 
 SUFFIX = np.dtype([("key", "<u8"), ("rest", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("strings", "<i4")])
 
@@ -145,7 +150,7 @@ def _by_doc(rows: np.ndarray, length: int, kind: int) -> Iterator[tuple]:
         yield int(rows["doc"][a]) % (1 << 20), None, int(rows["doc"][a]), spans[a:b].tobytes()
 
 
-REPEATED, UNSURE = 0, 1
+REPEATED, UNSURE, CROWDED = 0, 1, 2
 
 
 def _suffixes(splitters: np.ndarray, length: int) -> Callable:
@@ -183,8 +188,11 @@ def _single_repeats(rows: np.ndarray, text: np.ndarray, length: int) -> np.ndarr
     return strings[_repeats(strings)]
 
 
-def _compare(splitters: np.ndarray, length: int, last: bool) -> Callable:
-    """Sort the suffixes of one range, and compare neighbours.  In the last round the stretches come with their text."""
+def _compare(splitters: np.ndarray, length: int, last: bool, crowd: int = CROWD) -> Callable:
+    """Sort the suffixes of one range, and compare neighbours.
+
+    In the last round the stretches come with their text, and single strings of crowded keys without.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -195,18 +203,25 @@ def _compare(splitters: np.ndarray, length: int, last: bool) -> Callable:
                 yield passed
         if not held:
             return
-        rows = np.concatenate([x for x, _ in held])
         if last:
-            yield _batch(list(_by_doc(_single_repeats(rows, np.concatenate([x for _, x in held]), length), length, REPEATED)))
-            return
-        rows = _sorted(rows)
+            texts = [(x, text) for x, text in held if len(text)]
+            if texts:
+                rows, text = map(np.concatenate, zip(*texts))
+                yield _batch(list(_by_doc(_single_repeats(rows, text, length), length, REPEATED)))
+            held = [(x, text) for x, text in held if not len(text)]
+            if not held:
+                return
+        rows = _sorted(np.concatenate([x for x, _ in held]))
         again = _repeats(rows)
         yield _batch(list(_by_doc(rows[again], length, REPEATED)))
+        if last:
+            return
         rows = rows[~again]
-        same = rows["key"][1:] == rows["key"][:-1]
-        unsure = np.concatenate((same, [False])) | np.concatenate(([False], same))
-        unsure |= np.isin(rows["key"] >> np.uint64(16), splitters >> np.uint64(16))
-        yield _batch(list(_by_doc(rows[unsure], length, UNSURE)))
+        edges = np.flatnonzero(np.concatenate(([True], rows["key"][1:] != rows["key"][:-1], [True])))
+        size = np.repeat(np.diff(edges), np.diff(edges))
+        # Other tasks may hold more of a key beside a splitter, and must judge it alike.
+        crowded = (size > crowd) | np.isin(rows["key"] >> np.uint64(16), splitters >> np.uint64(16))
+        yield _batch([*_by_doc(rows[(size > 1) & ~crowded], length, UNSURE), *_by_doc(rows[crowded], length, CROWDED)])
 
     return run
 
@@ -216,8 +231,18 @@ def _spans(column: pa.Array) -> Iterator[np.ndarray]:
         yield np.concatenate([np.frombuffer(x, "<i8").reshape(-1, 4) for x in parts or []] or [np.zeros((0, 4), np.int64)])
 
 
+def _strings(hasher: Hasher, base: np.ndarray, doc: np.ndarray, spans: np.ndarray, length: int) -> np.ndarray:
+    """The strings of stretches, each as a stretch of one string with its hash as key, and the stretch's key as rest."""
+    count = spans[:, 1]
+    strings = np.zeros(count.sum(), SUFFIX)
+    strings["doc"], strings["start"], strings["strings"] = np.repeat(doc, count), _runs(spans[:, 0], count), 1
+    at = _runs(spans[:, 0] + base, count)
+    strings["key"], strings["rest"] = hasher(at, at + length), np.repeat(spans[:, 3].view(np.uint64), count)
+    return strings
+
+
 def _with_text(buckets: int, length: int, gram: int = GRAM) -> Callable:
-    """The unsure stretches with their bytes.
+    """The unsure stretches with their bytes, and the single strings of crowded ones.
 
     A string reaches at least half of what surrounds the gram to the left or to the right of it.  So each stretch is
     parted into the strings that reach far to the left and the others, and either part meets those that agree there.
@@ -230,8 +255,18 @@ def _with_text(buckets: int, length: int, gram: int = GRAM) -> Callable:
             spans = list(_spans(batch.column("found")))
             base = np.repeat(offsets[:-1], [len(x) for x in spans])
             doc = np.repeat(batch.column("doc").to_numpy(), [len(x) for x in spans])
-            start, strings = np.concatenate(spans)[:, 0], np.concatenate(spans)[:, 1]
-            hasher, places = Hasher(data), (start + base)[:, None] + np.arange(length - gram + 1)
+            spans, hasher = np.concatenate(spans), Hasher(data)
+            crowded = spans[:, 2] == CROWDED
+            single = _sorted(_strings(hasher, base[crowded], doc[crowded], spans[crowded], length))
+            again = _repeats(single)
+            out = [(bucket % buckets, None, doc, spans) for bucket, _, doc, spans in _by_doc(single[again], length, REPEATED)]
+            single = single[~again]
+            out += _payloads(single, (single["key"] % np.uint64(buckets)).astype(np.int64))
+            if crowded.all():
+                yield _batch(out)
+                continue
+            base, doc, start, strings = base[~crowded], doc[~crowded], spans[~crowded, 0], spans[~crowded, 1]
+            places = (start + base)[:, None] + np.arange(length - gram + 1)
             at = start + (hasher(places, places + gram) & ~np.uint64(0xFFFFFF)).argmin(axis=1)
             left = np.clip(at - half - start + 1, 0, strings)
             rows = np.zeros(2 * len(start), SUFFIX)
@@ -247,7 +282,7 @@ def _with_text(buckets: int, length: int, gram: int = GRAM) -> Callable:
             order = np.lexsort((rows["start"], rows["doc"], rows["rest"], rows["key"]))
             rows, first = rows[order], first[order]
             again = _repeats(rows)
-            out = [(bucket % buckets, None, doc, spans) for bucket, _, doc, spans in _by_doc(rows[again], length, REPEATED)]
+            out += [(bucket % buckets, None, doc, spans) for bucket, _, doc, spans in _by_doc(rows[again], length, REPEATED)]
             rows, first = rows[~again], first[~again]
             out += _payloads(rows, (rows["key"] % np.uint64(buckets)).astype(np.int64), data, first, length)
             yield _batch(out)
@@ -276,7 +311,7 @@ def _removed(length: int) -> Callable:
     return run
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """Remove from each text every byte covered by a string of `length` bytes that also starts earlier.
 
     Earlier means in a document with a smaller id, or before in the same one; strings may overlap, and are judged on
@@ -297,9 +332,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     found = texts.select("doc", "text").mapInArrow(_suffixes(splitters, length), FOUND)
     ranges = found.repartitionById(len(splitters) + 1, F.col("bucket"))
-    first = saved(ranges.mapInArrow(_compare(splitters, length, False), FOUND).select("doc", "spans"), "stretches")
+    first = saved(ranges.mapInArrow(_compare(splitters, length, False, crowd), FOUND).select("doc", "spans"), "stretches")
     kind = F.conv(F.hex(F.substring("spans", 17, 1)), 16, 10).cast("int")  # all spans of a row are of one kind
-    unsure = first.where(kind == UNSURE).groupBy("doc").agg(F.collect_list("spans").alias("found"))
+    unsure = first.where(kind != REPEATED).groupBy("doc").agg(F.collect_list("spans").alias("found"))
     single = texts.select("doc", "text").join(unsure, "doc").mapInArrow(_with_text(buckets, length), FOUND)
     second = single.repartitionById(buckets, F.col("bucket")).mapInArrow(_compare(splitters, length, True), FOUND)
     repeated = first.where(kind == REPEATED).union(second.select("doc", "spans")).groupBy("doc").agg(F.collect_list("spans").alias("found"))
