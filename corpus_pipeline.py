@@ -18,8 +18,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id."""
-    copies = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    """Keep one document of each group that is similar by 80 per cent or more: the one with the smallest id."""
+    copies = near_duplicates.near_duplicates(docs, percent=80).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -51,3 +51,11 @@ def test_pipeline_drops_copies_and_benchmark_passages(spark, sf001):
         assert rows.columns == docs.columns
     kept = {r.doc_id for r in rows.select("doc_id").collect()}
     assert 3 in kept and not kept & {9000, 9001, 9002} and len(kept) > 150
+
+
+def test_pipeline_drops_copies_at_a_similarity_of_82_per_cent(spark, sf001):
+    words = [f"word{k}" for k in range(104)]  # 100 shingles, of which the other text shares 90: 90 / 110 = 0.82
+    texts = [" ".join(words), " ".join([*words[:94], *(f"new{k}" for k in range(10))])]
+    schema = "doc_id long, text string, lang string, source string, n_chars int"
+    docs = spark.createDataFrame([(k, t, "en", "s", len(t)) for k, t in enumerate(texts)], schema)
+    assert [r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, sf001).collect()] == [0]
