@@ -36,13 +36,17 @@ WHOLE_TAGS = {"html", "body", "main", "article"}
 ENDED_BY = {"p": set("p div ul ol dl li table h1 h2 h3 h4 h5 h6 section article aside header footer nav form blockquote pre hr main figure".split()), "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 # Parts of a page that are no running text, by tag and by the words of their class, id and role.
 ASIDE_TAGS = set("nav header footer aside form button dialog menu head".split())
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|notices?|alert|popup|modal|"
-    r"menu|nav|navbar|navigation|breadcrumbs?|sidebar|header|masthead|footer|complementary|contentinfo|comments?|replies|disqus|"
-    r"share|sharing|social|related|newsletter|subscribe|signup|login|search|pagination|pager|widget)(?:$|[\s_-])",
-    re.I,
+_LISTED = (
+    "ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|notices?|alert|popup|modal|"
+    "menu|nav|navbar|navigation|breadcrumbs?|sidebar|header|masthead|footer|complementary|contentinfo|comments?|replies|disqus|"
+    "share|sharing|social|related|newsletter|subscribe|signup|login|search|pagination|pager|widget"
 )
-# The share of a page's running text that the container must hold.
+_PLACES = "site|page|main|top|bottom|left|right|primary|secondary|global|post|posts|list|links|box|bar|slot|block|section|form|area|[0-9]+"
+# A name counts as a whole: `site-header` is one, `has-sidebar` and `search-result-article` are not.
+ASIDE_WORDS = re.compile(rf"(?:^|\s)(?:(?:{_PLACES})[_-]+)*(?:{_LISTED})(?:[_-]+(?:{_LISTED}|{_PLACES}))*(?:$|\s)", re.I)
+# These are left out whatever they hold; other asides are not if they turn out to hold the page's article.
+ALWAYS_ASIDE = ASIDE_TAGS - {"form", "button"}
+# The share of a page's text that makes up its article at least.
 MOST = 0.8
 
 
@@ -51,16 +55,22 @@ class Element:
     tag: str
     path: str
     aside: bool
+    # Where the outermost aside around it begins, if that may turn out to hold the article.
+    within: int | None = None
     parents: list[int] = field(default_factory=list)
 
 
-def parse_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
+def parse_page(page: str, content: frozenset[int] = frozenset()) -> tuple[list[Element], list[tuple[int, str]]]:
     """The elements of a page, and its running text as blocks: the number of the element that holds one, and its text.
 
     A path is the chain of containers, each with its classes, without digits, so that pages of one template agree.
+    An aside that holds all articles of the page, or most of its text if there are none, is none: the page is parsed
+    again with its place in `content`.
     """
     elements = [Element("", "", False)]
     open_tags, blocks, text, at = [0], [], [], 0
+    sizes: dict[int | None, int] = defaultdict(int)
+    articles = set()
 
     def end_block() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
@@ -71,11 +81,12 @@ def parse_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     for m in MARKUP.finditer(page):
         if not elements[open_tags[-1]].aside:
             text.append(page[at : m.start()])
+        sizes[elements[open_tags[-1]].within] += len(page[at : m.start()].strip())
         at = m.end()
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
-        if tag in INLINE_TAGS and not m["close"] and not elements[open_tags[-1]].aside and not ASIDE_WORDS.search(_words(m["attributes"])):
+        if tag in INLINE_TAGS and not m["close"] and not elements[open_tags[-1]].aside and (m.start() in content or not ASIDE_WORDS.search(_words(m["attributes"]))):
             text.append(" " if tag == "br" else "")
             continue
         if m["close"]:
@@ -94,13 +105,21 @@ def parse_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         if tag in EMPTY_TAGS:
             continue
         words, above = _words(m["attributes"]), elements[open_tags[-1]]
-        aside = above.aside or tag in ASIDE_TAGS or tag not in WHOLE_TAGS and bool(ASIDE_WORDS.search(words))
+        own = m.start() not in content and (tag in ASIDE_TAGS or tag not in WHOLE_TAGS and bool(ASIDE_WORDS.search(words)))
+        within = m.start() if own and not above.aside and tag not in ALWAYS_ASIDE else above.within
+        if tag in ("article", "main") and (within is not None or not above.aside):
+            articles.add(within)
         path = f"{above.path}/{'.'.join([tag, *sorted(set(re.sub('[0-9]+', '', words).lower().split()))])}"
-        elements.append(Element(tag, path, aside, [*open_tags]))
+        elements.append(Element(tag, path, above.aside or own, within, [*open_tags]))
         open_tags.append(len(elements) - 1)
     if not elements[open_tags[-1]].aside:
         text.append(page[at:])
+    sizes[elements[open_tags[-1]].within] += len(page[at:].strip())
     end_block()
+    total = sum(sizes.values())
+    held = articles or {k for k, size in sizes.items() if size and size >= MOST * total}
+    if len(held) == 1 and None not in held:
+        return parse_page(page, content | held)
     return elements, blocks
 
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from salesmart.llm.html_text import extract_main_text
+from salesmart.llm.html_text import best_path, extract_main_text, parse_page, text_at
 from salesmart.llm.top_k import top_matches
 
 PAGE = """<html><head><title>T</title><style>p{{}}</style></head><body><div class="menu">menu</div><div class="content c{0}">
@@ -25,6 +25,20 @@ def test_main_text_follows_the_host(spark):
     assert (got[6], got[7], got[8]) == ("a\nb", "", "plain text")
 
 
+def own_text(page):
+    elements, blocks = parse_page(page)
+    return text_at(elements, blocks, best_path(elements, blocks))
+
+
+def test_wrappers_of_the_article_are_no_asides():
+    for wrapper in ("div class='content has-sidebar'", "div id='search-result-article'", "div class='widget'", "form id='search'"):
+        tag = wrapper.split()[0]
+        page = f"<body><div class='site-header'>top</div><{wrapper}><p>one two three four five six</p><p>seven</p></{tag}></body>"
+        assert own_text(page) == "one two three four five six\nseven"
+        assert own_text(page.replace("<p>seven</p>", "<article>seven</article>")).endswith("seven")
+    assert own_text("<article>text</article><div class='comments'><article>" + "reply " * 90 + "</article></div>") == "text"
+
+
 def test_top_matches_are_exact(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(6, 16))
