@@ -1,7 +1,8 @@
 """Main texts of web pages, by paths that the pages of a host agree on.
 
-The pages of a host share a template.  Each page names the container that holds its running text, as a path of tags
-and classes; the path named most often by the host's pages wins, and the text of all its pages is taken from there.
+The pages of a host share a template.  Each page names the container that holds its whole article, as a path of
+tags and classes; the path named most often by the host's pages wins.  The text of each page is taken from there, unless
+the page's own article reaches further.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ INLINE_TAGS = set("a abbr acronym b bdi bdo big br cite code data del dfn em fon
 WHOLE_TAGS = {"html", "body", "main", "article"}
 # An open element of the first tag ends where one of the others begins.
 ENDED_BY = {"p": set("p div ul ol dl li table h1 h2 h3 h4 h5 h6 section article aside header footer nav form blockquote pre hr main figure".split()), "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+# Elements that hold a piece of text, and are no containers.
+TEXT_TAGS = {*ENDED_BY, *"h1 h2 h3 h4 h5 h6 blockquote pre".split()}
 # Parts of a page that are no running text, by tag and by the words of their class, id and role.
 ASIDE_TAGS = set("nav header footer aside form button dialog menu head".split())
 _LISTED = (
@@ -127,16 +130,33 @@ def _words(attributes: str) -> str:
     return " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(attributes))
 
 
+def article_blocks(elements: list[Element], blocks: list[tuple[int, str]]) -> set[int]:
+    """The elements whose blocks are the page's article.
+
+    These are all within `article` or `main`, or else all headings, paragraphs and the like.  If they make up too little
+    of the running text, all of it is the article.
+    """
+    total = sum(len(text) for _, text in blocks)
+    marked = [e.tag in ("article", "main") or any(elements[k].tag in ("article", "main") for k in e.parents) for e in elements]
+    for chosen in (marked, [e.tag in TEXT_TAGS for e in elements]):
+        if sum(len(text) for number, text in blocks if chosen[number]) >= MOST * total:
+            return {number for number, _ in blocks if chosen[number]}
+    return {number for number, _ in blocks}
+
+
 def best_path(elements: list[Element], blocks: list[tuple[int, str]]) -> str:
-    """The path of the deepest containers that together hold most of the page's running text."""
-    held: dict[str, int] = defaultdict(int)
-    for number, text in blocks:
+    """The path of the deepest containers that together hold the page's whole article."""
+    common: set[str] | None = None
+    for number in article_blocks(elements, blocks):
         own = elements[number]
-        chain = [*own.parents, number] if own.tag not in ENDED_BY and not re.fullmatch("h[1-6]", own.tag) else own.parents
-        for path in {elements[k].path for k in chain}:
-            held[path] += len(text)
-    total = sum(len(text) for _, text in blocks)
-    return max((path for path, size in held.items() if size >= MOST * total), key=lambda p: (p.count("/"), p), default="")
+        chain = {elements[k].path for k in (own.parents if own.tag in TEXT_TAGS else [*own.parents, number])}
+        common = chain if common is None else common & chain
+    return max(common or {""}, key=lambda p: (p.count("/"), p))
+
+
+def covers(elements: list[Element], blocks: list[tuple[int, str]], path: str) -> bool:
+    """Whether containers of this path hold the page's whole article."""
+    return all(any(elements[k].path == path for k in (*elements[number].parents, number)) for number in article_blocks(elements, blocks))
 
 
 def text_at(elements: list[Element], blocks: list[tuple[int, str]], path: str) -> str | None:
@@ -160,7 +180,7 @@ def _extract(html_column: str) -> Callable:
             texts = []
             for page, path in zip(batch.column(html_column).to_pylist(), batch.column("_path").to_pylist()):
                 elements, blocks = parse_page(page or "")
-                text = text_at(elements, blocks, path) if path is not None else None
+                text = text_at(elements, blocks, path) if path is not None and covers(elements, blocks, path) else None
                 texts.append(text if text is not None else text_at(elements, blocks, best_path(elements, blocks)) or "")
             kept = [c for c in batch.schema.names if c not in (html_column, "_path")]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], [*kept, "text"])
@@ -177,7 +197,7 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
 
     Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out, as are scripts, styles and
     markup.  Character references are decoded, and white space within a block becomes one space.  A page whose host is
-    unknown, or that lacks the host's container, is read by its own best container.  A null or empty page has an
+    unknown, or whose article is not all within the host's container, is read by its own best container.  A null or empty page has an
     empty text.  A column of the input that is called `text` is replaced.
     """
     voting = pages.select(host_of(F.col(url_column)).alias("host"), F.col(html_column).alias("html"))

@@ -30,6 +30,16 @@ def own_text(page):
     return text_at(elements, blocks, best_path(elements, blocks))
 
 
+def test_an_article_is_taken_whole(spark):
+    long = "long " * 50
+    nested = f"<body><div>logo</div><article><h1>title</h1><p>lead</p><div class=body><p>{long}</p></div></article></body>"
+    assert own_text(nested) == f"title\nlead\n{long.strip()}"
+    pages = [(k, "http://h.example/x", "<body><div class=a><p>short</p></div></body>") for k in range(3)]
+    pages.append((3, "http://h.example/y", f"<body><div class=a><p>short</p></div><div class=b><p>{long}</p></div></body>"))
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+    assert got == {0: "short", 1: "short", 2: "short", 3: f"short\n{long.strip()}"}
+
+
 def test_wrappers_of_the_article_are_no_asides():
     for wrapper in ("div class='content has-sidebar'", "div id='search-result-article'", "div class='widget'", "form id='search'"):
         tag = wrapper.split()[0]
