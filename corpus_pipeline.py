@@ -12,8 +12,14 @@ from salesmart.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told, such as those without any letter."""
-    identified = language.identify_languages(docs, language.train_language_model(docs))
+    """Drop documents whose language cannot be told, such as those without any letter.
+
+    If no document is labelled there is nothing to learn from, and all documents with letters stay.
+    """
+    model = language.train_language_model(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = language.identify_languages(docs, model)
     return identified.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 

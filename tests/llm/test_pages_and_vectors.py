@@ -83,3 +83,9 @@ def test_pipeline_drops_copies_at_a_similarity_of_82_per_cent(spark, sf001):
     schema = "doc_id long, text string, lang string, source string, n_chars int"
     docs = spark.createDataFrame([(k, t, "en", "s", len(t)) for k, t in enumerate(texts)], schema)
     assert [r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, sf001).collect()] == [0]
+
+
+def test_pipeline_keeps_texts_if_no_document_is_labelled(spark, sf001):
+    schema = "doc_id long, text string, lang string, source string, n_chars int"
+    docs = spark.createDataFrame([(1, "some text", None, "s", 9), (2, "?! 12", None, "s", 5), (3, None, None, "s", 0)], schema)
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, sf001).collect()] == [1]
