@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import decontamination, language, near_duplicates, packing, secrets
 from salesmart.llm.queries import tokenizer_file
+from salesmart.operators.ordering import global_order
 from salesmart.session import saved
 from salesmart.sources.tables import read_table
 
@@ -24,9 +25,17 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that is similar by 80 per cent or more: the one with the smallest id."""
-    copies = near_duplicates.near_duplicates(docs, percent=80).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group that is similar by 80 per cent or more: the one with the smallest id.
+
+    Rows are judged singly, also those that share an id or have none.
+    """
+    total, named = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if named == total:
+        rows = docs.withColumn("_row", F.col("doc_id"))
+    else:
+        rows = saved(global_order(docs, [F.col("doc_id").asc_nulls_last(), F.col("text")], "_row"), "numbered-documents")
+    copies = near_duplicates.near_duplicates(rows, id_column="_row", percent=80).where(~F.col("kept")).select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

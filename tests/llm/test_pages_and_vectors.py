@@ -89,3 +89,11 @@ def test_pipeline_keeps_texts_if_no_document_is_labelled(spark, sf001):
     schema = "doc_id long, text string, lang string, source string, n_chars int"
     docs = spark.createDataFrame([(1, "some text", None, "s", 9), (2, "?! 12", None, "s", 5), (3, None, None, "s", 0)], schema)
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, sf001).collect()] == [1]
+
+
+def test_pipeline_judges_rows_that_share_an_id_singly(spark, sf001):
+    schema = "doc_id long, text string, lang string, source string, n_chars int"
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "only here"), (3, "loaded twice"), (3, "loaded twice")]
+    docs = spark.createDataFrame([(k, t, "en", "s", len(t)) for k, t in rows], schema)
+    kept = sorted((r.doc_id, r.text) for r in corpus_pipeline.one_of_each(spark, docs, sf001).collect())
+    assert kept == [(1, "a b c d e f"), (2, "only here"), (3, "loaded twice")]
