@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, html_text, language, near_duplicates, packing, repeated_text, secrets, sharding, token_files, top_k
+from salesmart.llm import (
+    decontamination,
+    filter_audit,
+    html_text,
+    language,
+    near_duplicates,
+    packing,
+    quality,
+    repeated_text,
+    secrets,
+    sharding,
+    token_files,
+    top_k,
+    whitening,
+)
 from salesmart.session import fresh_dir
 from salesmart.sources.tables import read_table
 
@@ -103,3 +117,31 @@ def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_dir(spark, "token-files")
     token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file("byte_bpe_50k.json"), end=2)
     return token_files.read_token_digest(spark.read.parquet(folder))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's eight leading components, uncorrelated and of variance 1.
+
+    `deviation` is null where it does not fit a long; `deviation_exact` always has it.
+    """
+    white = whitening.whiten_vectors(read_table(spark, data_dir, "embeddings"), components=8)
+    exact = F.col("deviation")
+    fits = exact <= F.lit((1 << 63) - 1).cast("decimal(38,0)")
+    return white.select(
+        "vec_id", "component", "n", F.when(fits, exact).cast("long").alias("deviation"), "whitened", "explained", "identity_error",
+        exact.alias("deviation_exact"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are fit for training, with the statistics behind the verdict."""
+    judged = quality.judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five document filters removes in every order, by language."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return filter_audit.audit_filters(docs, labels, F.coalesce("lang", F.lit("")))
