@@ -14,6 +14,7 @@ from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,7 +100,7 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each length of vectors, their number and the sum of each dimension."""
     found: dict[int, list] = {}
     for batch in batches:
-        sizes = pa.compute.list_value_length(batch.column("x")).to_numpy(zero_copy_only=False)
+        sizes = pc.list_value_length(batch.column("x")).to_numpy(zero_copy_only=False)
         for size in np.unique(sizes).tolist():
             for part, x in _matrices([batch.filter(pa.array(sizes == size))]):
                 count, sums = found.get(size, (0, np.zeros(size, object)))
