@@ -97,8 +97,9 @@ def _flags(shared: np.ndarray) -> Callable:
             mask = sum(f.astype(np.int32) << k for k, f in enumerate(failed))
             at = cells_of(batch.column("hash").to_numpy(), 8 * len(shared))
             maybe = (shared[at >> 3] >> (7 - (at & 7)) & 1).astype(bool).all(axis=0)
-            text = pa.compute.if_else(pa.array(maybe), batch.column("text"), pa.scalar(None, batch.column("text").type))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("part"), batch.column("hash"), pa.array(mask, pa.int32()), text], ["id", "part", "hash", "mask", "maybe"])
+            text = batch.column("text").take(pa.array(np.arange(len(maybe)), mask=~maybe))
+            kept = [batch.column(c) for c in ("id", "part", "hash")]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(mask, pa.int32()), text], ["id", "part", "hash", "mask", "maybe"])
 
     return run
 
