@@ -60,7 +60,10 @@ def feature_matrix(counts: dict[str, np.ndarray]) -> np.ndarray:
 def train_quality_model(statistics: DataFrame, labels: DataFrame, id_column: str = "doc_id", label: str = "quality", sample: int = SAMPLE) -> BoostedTrees | None:
     """Fit the trees on `sample` labelled documents at most, drawn by a hash of the id.  None without any label."""
     known = labels.where(F.col(label).isNotNull()).select(id_column, (F.col(label) > 0).cast("double").alias("_good"))
-    drawn = statistics.join(known, id_column).orderBy(F.xxhash64(id_column), id_column).limit(sample).toPandas()
+    # The hash lets little more than the sample through, so that tasks do not each send as much to the driver.
+    place = F.pmod(F.xxhash64(id_column), F.lit(1 << 30))
+    share = min(1.0, 1.1 * sample / max(known.count(), 1) + 0.0001)
+    drawn = statistics.join(known, id_column).where(place < int(share * (1 << 30))).orderBy(place, id_column).limit(sample).toPandas()
     if drawn.empty:
         return None
     counts = {name: drawn[name].to_numpy() for name in NAMES}
