@@ -195,3 +195,25 @@ def wholesale_buyers(clean: DataFrame, threshold: int = 50) -> DataFrame:
         _money_sum().alias("revenue"),
     )
     return per.where(F.col("bulk_lines") > 0)
+
+
+def country_history(clean_with_text: DataFrame) -> DataFrame:
+    """Dated periods of each customer's country: customer_id, valid_from, valid_to, country, purchase_days.
+
+    The country of a day is the one on most of the customer's lines, of equals the smallest.  Every longest run of
+    purchase days with one country is a period; it lasts until the day before the next one, and the last has no end.
+    Lines without a date or country are left out.  Lines are counted in each task before the exchange, so the windows
+    run over a customer's days, not over its lines.
+    """
+    dated = clean_with_text.where("invoice_date IS NOT NULL AND country IS NOT NULL")
+    per_text = dated.groupBy("customer_id", "invoice_date", "country").agg(F.count(F.lit(1)).alias("lines"))
+    per_day = per_text.groupBy("customer_id", invoice_day("invoice_date").alias("day"), "country").agg(F.sum("lines").alias("lines"))
+    days = per_day.groupBy("customer_id", "day").agg(F.min(F.struct(-F.col("lines"), "country"))["country"].alias("country"))
+    in_order = Window.partitionBy("customer_id").orderBy("day")
+    moved = F.coalesce(F.lag("country").over(in_order) != F.col("country"), F.lit(True))
+    numbered = days.withColumn("moved", moved.cast("int")).withColumn("period", F.sum("moved").over(in_order))
+    periods = numbered.groupBy("customer_id", "period").agg(
+        F.min("day").alias("valid_from"), F.first("country").alias("country"), F.count(F.lit(1)).alias("purchase_days")
+    )
+    next_start = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("period"))
+    return periods.select("customer_id", "valid_from", F.date_sub(next_start, 1).alias("valid_to"), "country", "purchase_days")

@@ -47,6 +47,10 @@ def multi_country_customers(spark, data_dir):
     return cu.multi_country_customers(_clean(spark, data_dir))
 
 
+def customer_country_history(spark, data_dir):
+    return cu.country_history(_clean(spark, data_dir, with_text=True))
+
+
 def wholesale_buyers(spark, data_dir):
     return cu.wholesale_buyers(_clean(spark, data_dir), 50)
 
@@ -283,3 +287,21 @@ def cancellation_risk(spark, data_dir):
 
 def product_recommendations(spark, data_dir):
     return ml.product_recommendations(_clean(spark, data_dir), 10)
+
+CUSTOMER_COUNTRY_HISTORY_SQL = with_clean(
+    """
+, days AS (
+  SELECT customer_id, invoice_day AS day, arg_min(country, (-n, country)) AS country
+  FROM (SELECT customer_id, invoice_day, country, count(*) AS n FROM clean
+        WHERE invoice_day IS NOT NULL AND country IS NOT NULL GROUP BY ALL)
+  GROUP BY ALL),
+moves AS (
+  SELECT *, country IS DISTINCT FROM lag(country) OVER (PARTITION BY customer_id ORDER BY day) AS moved FROM days),
+periods AS (
+  SELECT *, count(*) FILTER (WHERE moved) OVER (PARTITION BY customer_id ORDER BY day) AS period FROM moves)
+SELECT customer_id, min(day) AS valid_from,
+       CAST(lead(min(day)) OVER (PARTITION BY customer_id ORDER BY period) - INTERVAL 1 DAY AS DATE) AS valid_to,
+       any_value(country) AS country, count(*) AS purchase_days
+FROM periods GROUP BY customer_id, period
+"""
+)

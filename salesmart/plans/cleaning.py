@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import cleaning as ops
+from salesmart.operators.conform import conform_lines
 from salesmart.plans.sql import AMOUNT, CLEAN_LINES, INVOICE_TIME, PRICE
-from salesmart.sources.tables import invoice_lines
+from salesmart.sources.tables import invoice_lines, markets, stock_catalog
 
 RAW = "invoice, stock_code, description, quantity, invoice_date, price, customer_id, country, ingested_at"
 
@@ -96,3 +97,38 @@ YEAR_MONTH_SQL = f"""
 SELECT invoice_date, strftime({INVOICE_TIME}, '%Y-%m') AS year_month
 FROM (SELECT DISTINCT invoice_date FROM invoice_lines WHERE invoice_date IS NOT NULL)
 """
+
+
+def conformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line with the market and the catalog code that its spellings stand for."""
+    lines = invoice_lines(spark, data_dir).select(
+        "invoice", "stock_code", "description", "quantity", "price", "country", "ingested_at"
+    )
+    return conform_lines(lines, markets(spark, data_dir), stock_catalog(spark, data_dir))
+
+
+_KEY = "trim(regexp_replace(lower(nfc_normalize({})), ' +', ' ', 'g'), ' ')"
+CONFORMED_LINES_SQL = f"""
+WITH texts AS (
+  SELECT DISTINCT country, stock_code, description, {_KEY.format("country")} AS country_key,
+         {_KEY.format("stock_code")} AS code_key, {_KEY.format("description")} AS text_key
+  FROM invoice_lines),
+m AS (SELECT country AS name, {_KEY.format("country")} AS key FROM markets),
+c AS (SELECT stock_code AS code, {_KEY.format("stock_code")} AS code_key, {_KEY.format("description")} AS text_key
+      FROM stock_catalog),
+by_country AS (
+  SELECT t.country, arg_min(name, (name <> t.country, name)) AS market
+  FROM (SELECT DISTINCT country, country_key FROM texts) t JOIN m ON m.key = t.country_key GROUP BY t.country),
+by_code AS (
+  SELECT t.stock_code, arg_min(code, (code <> t.stock_code, code)) AS code
+  FROM (SELECT DISTINCT stock_code, code_key FROM texts) t JOIN c ON c.code_key = t.code_key GROUP BY t.stock_code),
+by_text AS (
+  SELECT t.description, any_value(code) AS code
+  FROM (SELECT DISTINCT description, text_key FROM texts) t JOIN c ON c.text_key = t.text_key
+  GROUP BY t.description HAVING count(*) = 1)
+SELECT invoice, l.stock_code, l.description, quantity, price, l.country, ingested_at, market,
+       coalesce(by_code.code, by_text.code) AS catalog_code,
+       CASE WHEN by_code.code IS NOT NULL THEN 'code' WHEN by_text.code IS NOT NULL THEN 'description' END AS matched_by
+FROM invoice_lines l LEFT JOIN by_country ON by_country.country = l.country
+  LEFT JOIN by_code ON by_code.stock_code = l.stock_code LEFT JOIN by_text ON by_text.description = l.description
+"""

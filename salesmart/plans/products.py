@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators import baskets as bk
 from salesmart.operators import graph as gr
 from salesmart.operators import products as pr
+from salesmart.operators import returns as rt
 from salesmart.operators import similarity as sim
+from salesmart.operators import stock
 from salesmart.operators.cleaning import clean_lines
-from salesmart.plans.sql import AMOUNT, with_clean
+from salesmart.plans.sql import AMOUNT, INVOICE_TIME, IS_CLEAN, with_clean
+from salesmart.session import saved
 from salesmart.sources.tables import invoice_lines, stock_catalog
 
 
@@ -45,6 +49,17 @@ def returned_products(spark, data_dir):
     return pr.returned_products(invoice_lines(spark, data_dir))
 
 
+def returns_matched_to_sales(spark, data_dir):
+    return rt.returns_matched_to_sales(invoice_lines(spark, data_dir))
+
+
+def peak_stock_plan(spark, data_dir):
+    """Plan the coming season's stock; the last season shows how good such a plan is."""
+    dated = clean_lines(invoice_lines(spark, data_dir)).where("stock_code IS NOT NULL AND invoice_day IS NOT NULL")
+    daily = dated.groupBy("stock_code", "invoice_day").agg(F.sum("quantity").alias("units"))
+    return stock.peak_stock_plan(saved(daily, "daily-units"))
+
+
 def catalog_orphans(spark, data_dir):
     return pr.catalog_orphans(invoice_lines(spark, data_dir), stock_catalog(spark, data_dir))
 
@@ -196,3 +211,18 @@ FROM both_ways w JOIN s1 sa ON sa.a = w.a JOIN s1 sb ON sb.a = w.b, nb
 WHERE w.c / sa.c >= 0.2
 """
 )
+
+RETURNS_MATCHED_TO_SALES_SQL = f"""
+WITH credits AS (
+  SELECT row_number() OVER () AS number, invoice, customer_id, stock_code, quantity, {INVOICE_TIME} AS credited_at
+  FROM invoice_lines WHERE starts_with(invoice, 'C')),
+sales AS (
+  SELECT DISTINCT customer_id, stock_code, invoice AS sale_invoice, {INVOICE_TIME} AS sold_at
+  FROM invoice_lines WHERE {IS_CLEAN} AND invoice_date IS NOT NULL)
+SELECT any_value(c.invoice) AS invoice, any_value(c.customer_id) AS customer_id, any_value(c.stock_code) AS stock_code,
+       any_value(quantity) AS quantity, any_value(credited_at) AS credited_at,
+       arg_max(sale_invoice, (sold_at, sale_invoice)) AS sale_invoice, max(sold_at) AS sold_at
+FROM credits c LEFT JOIN sales s
+  ON s.customer_id = c.customer_id AND s.stock_code = c.stock_code AND s.sold_at <= c.credited_at
+GROUP BY number
+"""

@@ -8,9 +8,11 @@ turns that off.
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -52,36 +54,66 @@ WRITE_OPTIONS = {
 }
 
 
+# Files whose first lines are read at once.
+OPENERS = 32
+
+
 def scan_lines_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Raw invoice lines from headed CSV, bound by header name into fixed types.
 
     Every field is read as text (no type inference, so no extra pass over the
     files), then the known headers are selected by name and cast: column order
-    and extra columns do not matter, and may differ between files.  ``multiline`` allows line breaks inside
+    and extra columns do not matter, and may differ between files.  Blank lines
+    are skipped, also before the header.  ``multiline`` allows line breaks inside
     quoted fields at the cost of reading each file in one task.
     """
-    read = lambda files: _scan_files(spark, files, multiline)
-    by_header = _files_by_header(spark, path)
+    headers = file_headers(spark, spark.read.text(path).inputFiles())
+    by_header = _by_header(headers)
     if len(by_header) < 2:
-        return read(path)
-    return reduce(DataFrame.unionByName, map(read, by_header.values()))
-
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files at ``path`` by their first line, of which only the beginning of each file is read."""
-    found: dict[str, list[str]] = {}
-    hadoop, jvm = spark.sparkContext._jsc.hadoopConfiguration(), spark._jvm
-    for name in spark.read.text(path).inputFiles():
-        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
-        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(file.getFileSystem(hadoop).open(file), "UTF-8"))
-        header = lines.readLine()
+        return _scan_files(spark, path, multiline)
+    return scan_files(spark, headers, multiline)
+
+
+def file_headers(spark: SparkSession, files: list[str]) -> dict[str, tuple[str, ...]]:
+    """The header fields of each file, from its first line that is not blank; none for an empty file.
+
+    Only the beginning of each file is read.
+    """
+    with ThreadPool(OPENERS) as pool:
+        lines = pool.map(lambda name: _first_line(spark, name), files)
+    return {name: tuple(next(csv.reader([line]), ())) for name, line in zip(files, lines)}
+
+
+def _first_line(spark: SparkSession, name: str) -> str:
+    jvm = spark._jvm
+    file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    try:
+        while (line := lines.readLine()) is not None:
+            if line.removeprefix("\ufeff").strip():
+                return line.removeprefix("\ufeff")
+        return ""
+    finally:
         lines.close()
+
+
+def _by_header(headers: dict[str, tuple[str, ...]]) -> dict[tuple[str, ...], list[str]]:
+    found: dict[tuple[str, ...], list[str]] = {}
+    for name, header in headers.items():
         if header:
-            found.setdefault(header, []).append(file.toString())
+            found.setdefault(header, []).append(name)
     return found
 
 
-def _scan_files(spark: SparkSession, path: str | list[str], multiline: bool) -> DataFrame:
+def scan_files(spark: SparkSession, headers: dict[str, tuple[str, ...]], multiline: bool = False, extra: dict[str, Column] | None = None) -> DataFrame:
+    """The lines of files with known headers: one scan for each order of columns.  ``extra`` adds columns to each."""
+    path = lambda name: spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(name)).toString()
+    scans = [_scan_files(spark, [path(f) for f in files], multiline, extra) for files in _by_header(headers).values()]
+    return reduce(DataFrame.unionByName, scans)
+
+
+def _scan_files(spark: SparkSession, path: str | list[str], multiline: bool, extra: dict[str, Column] | None = None) -> DataFrame:
     raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").option("multiLine", multiline).csv(path)
     missing = [h for h in REQUIRED_HEADERS if h not in raw.columns]
     if missing:
@@ -91,7 +123,8 @@ def _scan_files(spark: SparkSession, path: str | list[str], multiline: bool) ->
         source = F.col(f"`{header}`") if header in raw.columns else F.lit(None)
         return source.cast(SCANNED_TYPES[name]).alias(name)
 
-    return raw.select([column(header, name) for header, name in SOURCE_HEADERS.items()])
+    added = [value.alias(name) for name, value in (extra or {}).items()]
+    return raw.select(*added, *(column(header, name) for header, name in SOURCE_HEADERS.items()))
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

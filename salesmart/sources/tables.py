@@ -37,6 +37,12 @@ def market_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def viewer_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "viewer_picks").select(
+        F.col("view_id").cast("bigint"), F.col("viewer_id").cast("bigint"), F.col("viewed_at").cast("timestamp_ntz"), F.col("market").cast("string")
+    )
+
+
 def markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "markets").select(
         F.col("country").cast("string"), F.col("region").cast("string"), F.col("currency").cast("string")

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from salesmart.session import configure_checkpoint_dir
 
-PROJECT_TABLES = ("invoice_lines", "market_picks", "markets", "stock_catalog")
+PROJECT_TABLES = ("invoice_lines", "market_picks", "markets", "stock_catalog", "viewer_picks", "web_order_lines")
 
 
 def data_root() -> str:
