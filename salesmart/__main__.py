@@ -5,6 +5,8 @@
     python -m salesmart stream-clean-lines --landing /landing --table /clean --checkpoint /ckpt/clean
     python -m salesmart stream-country-stats --landing /landing --table /boards/countries --checkpoint /ckpt/cs
     python -m salesmart refresh-reports --lines /data/lines.parquet --store /stores/reports
+    python -m salesmart load-exports --folder /exports --table /tables/raw-lines
+    python -m salesmart compare-reports --old /reports/run-42 --new /reports/run-43
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 memory and ``spark.checkpoint.dir`` are whatever spark-submit or the cluster
@@ -19,8 +21,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from salesmart.plans.exports import ExportTable
 from salesmart.plans.incremental import ProfileStore, ReportStore
-from salesmart.plans.pipeline import build_reports
+from salesmart.plans.pipeline import build_reports, compare_reports, load_reports
 from salesmart.sources.csv import scan_lines_csv
 from salesmart.sources.tables import conform_lines
 from salesmart.streaming import jobs
@@ -60,6 +63,14 @@ def main(argv: list[str] | None = None) -> int:
     profiles.add_argument("--csv", action="store_true")
     profiles.add_argument("--store", required=True)
 
+    exports = sub.add_parser("load-exports", help="add the CSV exports that are new in a folder to a table of raw lines")
+    exports.add_argument("--folder", required=True)
+    exports.add_argument("--table", required=True)
+
+    compare = sub.add_parser("compare-reports", help="list every figure that differs between two published report sets")
+    compare.add_argument("--old", required=True)
+    compare.add_argument("--new", required=True)
+
     for name in STREAMS:
         s = sub.add_parser(name, help=(STREAMS[name].__doc__ or "").splitlines()[0])
         s.add_argument("--landing", required=True, help="folder (or glob) where Parquet files of lines land")
@@ -76,6 +87,15 @@ def main(argv: list[str] | None = None) -> int:
         print(ReportStore(spark, args.store).apply(_lines(spark, args.lines, args.csv)))
     elif args.command == "refresh-profiles":
         print(ProfileStore(spark, args.store).apply(_lines(spark, args.lines, args.csv)))
+    elif args.command == "load-exports":
+        result = ExportTable(spark, args.table).load(args.folder)
+        print("loaded:", ", ".join(result.loaded) or "nothing new")
+        for name, missing in result.refused.items():
+            print(f"refused: {name} lacks {', '.join(missing)}")
+        return 1 if result.refused else 0
+    elif args.command == "compare-reports":
+        changes = compare_reports(load_reports(spark, args.old), load_reports(spark, args.new))
+        changes.orderBy(*changes.columns[:5]).show(changes.count(), truncate=False)
     else:
         lines = jobs.landed_lines(spark, args.landing, args.files_per_batch)
         query = STREAMS[args.command](lines, args.table, args.checkpoint, available_now=args.once)

@@ -55,9 +55,11 @@ def conform_lines(lines: DataFrame, markets: DataFrame, catalog: DataFrame) -> D
     )
     by_code = _best(F.col("_code_rows"), F.col("stock_code"))
     by_text = F.when(F.size("_text_rows") == 1, F.col("_text_rows")[0]["value"])
-    return joined.select(
-        *(lines[c] for c in lines.columns),
-        _best(F.col("_country_rows"), F.col("country")).alias("market"),
-        F.coalesce(by_code, by_text).alias("catalog_code"),
-        F.when(by_code.isNotNull(), "code").when(by_text.isNotNull(), "description").alias("matched_by"),
+    market = _best(F.col("_country_rows"), F.col("country"))
+    found = joined.select(*lines.columns, market.alias("market"), by_code.alias("_by_code"), by_text.alias("_by_text"))
+    return found.select(
+        *lines.columns,
+        "market",
+        F.coalesce("_by_code", "_by_text").alias("catalog_code"),
+        F.when(F.col("_by_code").isNotNull(), "code").when(F.col("_by_text").isNotNull(), "description").alias("matched_by"),
     )

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 SEASON_MONTHS = (10, 12)
 # Plans are made on 1 September.
 PLANNED_FROM = (9, 1)
-# How much of a plan rests on the product's own last season; the rest is its share of all units sold within a year.
-OWN_SEASON = 0.5
+# A product's share of all units is taken over as many days.
+SHARE_DAYS = 730
 
 
 def _season(year: int) -> tuple[dt.date, dt.date]:
@@ -21,9 +21,10 @@ def _season(year: int) -> tuple[dt.date, dt.date]:
 def peak_stock_plan(daily: DataFrame) -> DataFrame:
     """Units of each product in the last complete season with what would have been planned, and the plan for the next.
 
-    Takes units by ``stock_code`` and ``invoice_day``.  A plan uses only days before 1 September of its year.  It is the
-    mean of two figures, both times the growth of all sales over one year: the product's units in the last season, and
-    its units of the last twelve months times the season's part in all products' units.
+    Takes units by ``stock_code`` and ``invoice_day``.  A plan uses only days before 1 September of its year.  It
+    expects all products together to sell what they sold in the last season, times the growth of all sales over one year,
+    and each product to keep its share of two years.  A product's own last season would be a worse guide: it is one
+    quarter, and a few large orders decide it.
     """
     first, last = daily.agg(F.min("invoice_day"), F.max("invoice_day")).first()
     if last is None:
@@ -46,19 +47,18 @@ def _plan(daily: DataFrame, year: int, first: dt.date, cut: dt.date, complete: b
     sold = daily.groupBy("stock_code").agg(
         units(*_season(year)).alias("units"),
         units(*_season(year - 1)).alias("season"),
+        units(back(cut, SHARE_DAYS), yesterday).alias("own"),
         units(back(cut, 365), yesterday).alias("recent"),
         units(start, yesterday).alias("now"),
         units(back(start, 365), back(yesterday, 365)).alias("before"),
     )
-    total = sold.agg(*(F.sum(c).alias(c) for c in ("season", "recent", "now", "before"))).first()
+    total = sold.agg(*(F.sum(c).alias(c) for c in ("season", "own", "recent", "now", "before"))).first()
     growth = total.now / total.before if total.before and total.now else 1.0
     days = (_season(year)[1] - _season(year)[0]).days + 1
-    part = total.season / total.recent if total.season and total.recent else days / 365
-    own = OWN_SEASON if total.season else 0.0
-    planned = growth * (own * F.col("season") + (1 - own) * part * F.col("recent"))
+    expected = growth * (total.season or total.recent * days / 365)
     return sold.select(
         "stock_code",
         F.lit(year).alias("year"),
         (F.col("units") if complete else F.lit(None)).cast("bigint").alias("units"),
-        F.greatest(planned, F.lit(0.0)).cast("double").alias("planned_units"),
+        (F.col("own") * F.lit(expected / (total.own or 1))).cast("double").alias("planned_units"),
     )

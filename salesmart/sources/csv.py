@@ -14,6 +14,7 @@ from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from salesmart.schema import PRICE_TYPE
@@ -43,6 +44,9 @@ SCANNED_TYPES = {
 # Headers the reports cannot do without; the others read as null when a file lacks them.
 REQUIRED_HEADERS = ("Invoice", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country")
 
+# Where Spark puts the text of a line that has more or fewer fields than the header.
+MALFORMED = "_malformed"
+
 READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 WRITE_OPTIONS = {
     "header": "true",
@@ -67,11 +71,7 @@ def scan_lines_csv(spark: SparkSession, path: str, multiline: bool = False) -> D
     are skipped, also before the header.  ``multiline`` allows line breaks inside
     quoted fields at the cost of reading each file in one task.
     """
-    headers = file_headers(spark, spark.read.text(path).inputFiles())
-    by_header = _by_header(headers)
-    if len(by_header) < 2:
-        return _scan_files(spark, path, multiline)
-    return scan_files(spark, headers, multiline)
+    return scan_files(spark, file_headers(spark, spark.read.text(path).inputFiles()), multiline)
 
 
 def file_headers(spark: SparkSession, files: list[str]) -> dict[str, tuple[str, ...]]:
@@ -98,33 +98,31 @@ def _first_line(spark: SparkSession, name: str) -> str:
         lines.close()
 
 
-def _by_header(headers: dict[str, tuple[str, ...]]) -> dict[tuple[str, ...], list[str]]:
-    found: dict[tuple[str, ...], list[str]] = {}
-    for name, header in headers.items():
-        if header:
-            found.setdefault(header, []).append(name)
-    return found
-
-
 def scan_files(spark: SparkSession, headers: dict[str, tuple[str, ...]], multiline: bool = False, extra: dict[str, Column] | None = None) -> DataFrame:
     """The lines of files with known headers: one scan for each order of columns.  ``extra`` adds columns to each."""
-    path = lambda name: spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(name)).toString()
-    scans = [_scan_files(spark, [path(f) for f in files], multiline, extra) for files in _by_header(headers).values()]
-    return reduce(DataFrame.unionByName, scans)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for name, header in headers.items():
+        if header:
+            by_header.setdefault(header, []).append(spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(name)).toString())
+    if not by_header:
+        raise ValueError("none of the CSV files has a header")
+    return reduce(DataFrame.unionByName, [_scan_files(spark, files, header, multiline, extra or {}) for header, files in by_header.items()])
 
 
-def _scan_files(spark: SparkSession, path: str | list[str], multiline: bool, extra: dict[str, Column] | None = None) -> DataFrame:
-    raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").option("multiLine", multiline).csv(path)
-    missing = [h for h in REQUIRED_HEADERS if h not in raw.columns]
+def _scan_files(spark: SparkSession, files: list[str], header: tuple[str, ...], multiline: bool, extra: dict[str, Column]) -> DataFrame:
+    missing = [h for h in REQUIRED_HEADERS if h not in header]
     if missing:
-        raise ValueError(f"CSV at {path} lacks the columns {missing}")
-
-    def column(header: str, name: str):
-        source = F.col(f"`{header}`") if header in raw.columns else F.lit(None)
-        return source.cast(SCANNED_TYPES[name]).alias(name)
-
-    added = [value.alias(name) for name, value in (extra or {}).items()]
-    return raw.select(*added, *(column(header, name) for header, name in SOURCE_HEADERS.items()))
+        raise ValueError(f"CSV at {files} lacks the columns {missing}")
+    # Columns are read by position: Spark would take a first line of blanks for the header.
+    fields = [T.StructField(f"_{k}", T.StringType()) for k in range(len(header))]
+    schema = T.StructType([*fields, T.StructField(MALFORMED, T.StringType())])
+    options = {**READ_OPTIONS, "header": "false", "multiLine": multiline, "columnNameOfCorruptRecord": MALFORMED}
+    raw = spark.read.options(**options).schema(schema).csv(files)
+    found = {h: F.col(f"_{header.index(h)}") for h in SOURCE_HEADERS if h in header}
+    is_header = reduce(Column.__and__, [F.coalesce(field == h, F.lit(False)) for h, field in found.items()])
+    is_blank = F.coalesce(F.trim(MALFORMED) == "", F.lit(False))
+    columns = [found.get(h, F.lit(None)).cast(SCANNED_TYPES[name]).alias(name) for h, name in SOURCE_HEADERS.items()]
+    return raw.where(~is_header & ~is_blank).select(*(value.alias(name) for name, value in extra.items()), *columns)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
