@@ -7,6 +7,8 @@ that the string is made of, and strings on an allow-list are passed over.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +26,12 @@ CANDIDATE = rf"[A-Za-z0-9+/_-]{{{WINDOW},}}"
 # Character classes of candidates, the narrowest first, with the least entropy in bits per character.  A class needs a
 # digit, so words of letters alone are no candidates, however long.
 CLASSES = {r"^(?=.*[0-9])[0-9a-fA-F]+$": 2.9, r"^(?=.*[0-9])[A-Za-z0-9]+$": 3.5, r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_-]+$": 3.7}
-# Strings that look random and are harmless: UUIDs, dates and numbers with separators, paths of plain words.
-ALLOWED = (
-    r"^[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$",
-    r"^[0-9/_+-]+$",
-    r"^/?(?:[A-Za-z]+|[0-9]{1,4})(?:[/_-](?:[A-Za-z]+|[0-9]{1,4}))+/?$",
-)
+# Strings that look random and are harmless: UUIDs, dates and numbers with separators.
+ALLOWED = (r"^[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$", r"^[0-9/_+-]+$")
+# Paths are harmless as well if all their parts are plain words or short numbers.
+SEPARATOR, PLAIN_PART = "[/_-]", "^(?:[A-Za-z]+|[0-9]{1,4})$"
+# The characters of candidates lie between these two.
+FIRST_CODE, LAST_CODE = ord("+"), ord("z")
 
 
 def no_spans() -> Column:
@@ -58,29 +60,38 @@ def spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0)
     return F.transform(F.filter(found, lambda s: s["length"] >= least), lambda s: F.struct(s["start"], s["kind"], s["end"], s["string"]))
 
 
-def _weight(count: Column) -> Column:
-    return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
+def is_plain_path(string: Column) -> Column:
+    parts = F.split(F.regexp_replace(string, "^/|/$", ""), SEPARATOR)
+    return (F.size(parts) > 1) & F.forall(parts, lambda part: part.rlike(PLAIN_PART))
 
 
 def window_entropy(string: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits per character, of any `window` neighbouring characters of the string."""
-    chars = F.split(string, "")
-
-    def count(char: Column, first: Column) -> Column:
-        return F.size(F.filter(F.slice(chars, first, window - 1), lambda c: c == char))
-
-    def step(state: Column, k: Column) -> Column:  # the window moves from k to k + 1; the characters between stay
-        leaves, enters = count(F.element_at(chars, k), k + 1), count(F.element_at(chars, k + window), k + 1)
-        total = state["total"] - _weight(leaves + 1) + _weight(leaves) - _weight(enters) + _weight(enters + 1)
-        return F.struct(total.alias("total"), F.least(state["least"], total).alias("least"))
+    """The highest Shannon entropy, in bits per character, of any `window` neighbouring characters of a candidate string.
 
-    head = F.slice(chars, 1, window)
-    first = F.aggregate(
-        F.array_distinct(head), F.lit(0.0), lambda total, c: total + _weight(F.size(F.filter(head, lambda x: x == c)))
-    )
-    steps = F.when(F.size(chars) > window, F.sequence(F.lit(1), F.size(chars) - window)).otherwise(F.array().cast("array<int>"))
-    least = F.aggregate(steps, F.struct(first.alias("total"), first.alias("least")), step)["least"]
-    return F.log2(F.lit(float(window))) - least / window
+    The counts of the characters in the window are kept from step to step: one goes up, and one goes down.
+    """
+    weights = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 1)))
+
+    def highest(codes: Column) -> Column:  # the characters as numbers from 1
+        def step(state: Column, k: Column) -> Column:
+            counts, enters = state["counts"], F.element_at(codes, k)
+            leaves = F.when(k > window, F.element_at(codes, F.greatest(k - window, F.lit(1)))).otherwise(0)
+            n = F.when(leaves > 0, F.element_at(counts, F.greatest(leaves, F.lit(1)))).otherwise(1)  # one weighs nothing
+            total = state["total"] - weights[n] + weights[n - 1]
+            m = F.element_at(counts, enters) - F.when(enters == leaves, 1).otherwise(0)
+            total = total - weights[m] + weights[m + 1]
+            moved = F.transform(
+                counts, lambda c, i: c + F.when(i + 1 == enters, 1).otherwise(0) - F.when(i + 1 == leaves, 1).otherwise(0)
+            )
+            least = F.when(k >= window, F.least(state["least"], total)).otherwise(state["least"])
+            return F.struct(moved.alias("counts"), total.alias("total"), least.alias("least"))
+
+        none = F.array_repeat(F.lit(0), LAST_CODE - FIRST_CODE + 1)
+        start = F.struct(none.alias("counts"), F.lit(0.0).alias("total"), F.lit(math.inf).alias("least"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(codes)), start, step, lambda state: math.log2(window) - state["least"] / window)
+
+    codes = F.transform(F.split(string, ""), lambda c: F.ascii(c) - FIRST_CODE + 1)
+    return F.transform(F.array(codes), highest)[0]  # the array binds the codes, so that steps do not split the string again
 
 
 def known_secrets(text: Column) -> Column:
@@ -102,6 +113,7 @@ def random_strings(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
             threshold = F.when(string.rlike(pattern), F.lit(bits)).otherwise(threshold)
         for pattern in allowed:
             threshold = F.when(string.rlike(pattern), F.lit(None)).otherwise(threshold)
+        threshold = F.when(is_plain_path(string), F.lit(None)).otherwise(threshold)
         return F.when(threshold.isNull(), F.lit(False)).otherwise(window_entropy(string) >= threshold)
 
     return F.when(text.rlike(CANDIDATE), F.filter(spans(text, CANDIDATE, "random"), is_random)).otherwise(no_spans())
