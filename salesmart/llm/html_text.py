@@ -7,11 +7,12 @@ the page's own article reaches further.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from salesmart.llm.textbytes import slices
 from salesmart.session import saved
 
+# The inside of a tag up to its end.  A quote opens a value only after an equals sign; elsewhere it is a character.
+_INSIDE = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|iframe|svg|math|object|select|textarea|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    rf"|<(?P<raw>script|style|noscript|template|iframe|svg|math|object|select|textarea|title)\b{_INSIDE}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>{_INSIDE})>"
     r"|<[/!?][^>]*>",
     re.S | re.I,
 )
@@ -56,132 +59,189 @@ MOST = 0.8
 @dataclass
 class Element:
     tag: str
-    path: str
+    # The number of its path: the chain of containers, each with its classes, without digits.
+    path: int
     aside: bool
-    # Where the outermost aside around it begins, if that may turn out to hold the article.
-    within: int | None = None
-    parents: list[int] = field(default_factory=list)
+    in_article: bool = False
+    # The closest aside around it that may turn out to hold the article, and whether a part that never does lies between.
+    within: int = 0
+    sealed: bool = False
 
 
-def parse_page(page: str, content: frozenset[int] = frozenset()) -> tuple[list[Element], list[tuple[int, str]]]:
-    """The elements of a page, and its running text as blocks: the number of the element that holds one, and its text.
-
-    A path is the chain of containers, each with its classes, without digits, so that pages of one template agree.
-    An aside that holds all articles of the page, or most of its text if there are none, is none: the page is parsed
-    again with its place in `content`.
-    """
-    elements = [Element("", "", False)]
-    open_tags, blocks, text, at = [0], [], [], 0
-    sizes: dict[int | None, int] = defaultdict(int)
-    articles = set()
+@dataclass
+class Page:
+    """The elements of a page, and its running text as blocks: the number of the element that holds one, and its text."""
+
+    elements: list[Element]
+    blocks: list[tuple[int, str]]
+    # For each path the one it goes on from, its depth, and a name that is the same on all pages.
+    above: list[int]
+    depths: list[int]
+    names: list[str]
+
+    def under(self, path: int) -> list[bool]:
+        """For each path, whether it is this one or goes on from it."""
+        inside = [False] * len(self.above)
+        for k, above in enumerate(self.above):
+            inside[k] = k == path or k > 0 and inside[above]
+        return inside
+
+
+def parse_page(page: str) -> Page:
+    """Parse a page.  An aside that holds all its articles, or most of its text if there are none, counts as none."""
+    parsed, held = _parse(page, frozenset())
+    return _parse(page, held)[0] if held else parsed
+
+
+def _parse(page: str, content: frozenset[int]) -> tuple[Page, frozenset[int]]:
+    """The page, and the places of its asides that turn out to hold the article; those in `content` are known to."""
+    out = Page([Element("", 0, False)], [], [0], [0], [""])
+    elements, open_tags, still_open, text, at = out.elements, [0], Counter(), [], 0
+    paths: dict[tuple[int, str], int] = {}
+    # Asides that may hold the article: where each begins and the one around it, with the text and articles directly in it.
+    asides, sizes, articles = [(-1, 0)], [0], [0]
 
     def end_block() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
-            blocks.append((open_tags[-1], joined))
+            out.blocks.append((open_tags[-1], joined))
+
+    def take(end: int) -> None:
+        own = elements[open_tags[-1]]
+        if not own.aside:
+            text.append(page[at:end])
+        sizes[own.within] += len(page[at:end].strip())
 
-    for m in MARKUP.finditer(page):
-        if not elements[open_tags[-1]].aside:
-            text.append(page[at : m.start()])
-        sizes[elements[open_tags[-1]].within] += len(page[at : m.start()].strip())
+    for m in MARKUP.finditer(page, 0, page.rfind(">") + 1):  # there is no markup after the last of these
+        take(m.start())
         at = m.end()
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
-        if tag in INLINE_TAGS and not m["close"] and not elements[open_tags[-1]].aside and (m.start() in content or not ASIDE_WORDS.search(_words(m["attributes"]))):
+        above = elements[open_tags[-1]]
+        if tag in INLINE_TAGS and not m["close"] and not above.aside and (m.start() in content or not ASIDE_WORDS.search(_words(m["attributes"]))):
             text.append(" " if tag == "br" else "")
             continue
         if m["close"]:
             # Tags within a line are open elements only if they are left out; such a close does not reach further up.
             reach = len(open_tags) - 2 if tag in INLINE_TAGS else 0
-            depth = next((k for k in range(len(open_tags) - 1, max(reach, 0), -1) if elements[open_tags[k]].tag == tag), 0)
+            depths = range(len(open_tags) - 1, max(reach, 0), -1) if still_open[tag] else ()
+            depth = next((k for k in depths if elements[open_tags[k]].tag == tag), 0)
             if depth:
                 if tag not in INLINE_TAGS:
                     end_block()
+                still_open.subtract(elements[k].tag for k in open_tags[depth:])
                 del open_tags[depth:]
             continue
         if tag not in INLINE_TAGS:
             end_block()
         while len(open_tags) > 1 and tag in ENDED_BY.get(elements[open_tags[-1]].tag, ()):
-            open_tags.pop()
+            still_open[elements[open_tags.pop()].tag] -= 1
         if tag in EMPTY_TAGS:
             continue
         words, above = _words(m["attributes"]), elements[open_tags[-1]]
-        own = m.start() not in content and (tag in ASIDE_TAGS or tag not in WHOLE_TAGS and bool(ASIDE_WORDS.search(words)))
-        within = m.start() if own and not above.aside and tag not in ALWAYS_ASIDE else above.within
-        if tag in ("article", "main") and (within is not None or not above.aside):
-            articles.add(within)
-        path = f"{above.path}/{'.'.join([tag, *sorted(set(re.sub('[0-9]+', '', words).lower().split()))])}"
-        elements.append(Element(tag, path, above.aside or own, within, [*open_tags]))
+        # The header of an article has its headline, whatever it is called.
+        headline = tag == "header" and above.in_article
+        named = tag not in WHOLE_TAGS and bool(ASIDE_WORDS.search(words))
+        own = m.start() not in content and not headline and (tag in ASIDE_TAGS or named)
+        sealed, within = above.sealed or own and tag in ALWAYS_ASIDE, above.within
+        if own and not sealed:
+            asides.append((m.start(), within))
+            sizes.append(0)
+            articles.append(0)
+            within = len(asides) - 1
+        if tag in ("article", "main") and (within or not above.aside):
+            articles[within] += 1
+        step = above.path, ".".join([tag, *sorted(set(re.sub("[0-9]+", "", words).lower().split()))])
+        if step not in paths:
+            paths[step] = len(out.above)
+            out.above.append(above.path)
+            out.depths.append(out.depths[above.path] + 1)
+            out.names.append(hashlib.blake2b(f"{out.names[above.path]}/{step[1]}".encode(errors="replace"), digest_size=12).hexdigest())
+        elements.append(Element(tag, paths[step], above.aside or own, above.in_article or tag == "article", within, sealed))
         open_tags.append(len(elements) - 1)
-    if not elements[open_tags[-1]].aside:
-        text.append(page[at:])
-    sizes[elements[open_tags[-1]].within] += len(page[at:].strip())
+        still_open[tag] += 1
+    take(len(page))
     end_block()
-    total = sum(sizes.values())
-    held = articles or {k for k, size in sizes.items() if size and size >= MOST * total}
-    if len(held) == 1 and None not in held:
-        return parse_page(page, content | held)
-    return elements, blocks
+    return out, _holding(asides, sizes, articles)
+
+
+def _holding(asides: list[tuple[int, int]], sizes: list[int], articles: list[int]) -> frozenset[int]:
+    """From the outside in, the places of the asides that hold all articles, or else most of the text."""
+    for k in range(len(asides) - 1, 0, -1):
+        sizes[asides[k][1]] += sizes[k]
+        articles[asides[k][1]] += articles[k]
+    held, at = set(), 0
+    for k in range(1, len(asides)):
+        if asides[k][1] == at and (articles[k] == articles[0] if articles[0] else sizes[k] and sizes[k] >= MOST * sizes[0]):
+            held.add(asides[k][0])
+            at = k
+    return frozenset(held)
 
 
 def _words(attributes: str) -> str:
     return " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(attributes))
 
 
-def article_blocks(elements: list[Element], blocks: list[tuple[int, str]]) -> set[int]:
+def article_blocks(page: Page) -> set[int]:
     """The elements whose blocks are the page's article.
 
     These are all within `article` or `main`, or else all headings, paragraphs and the like.  If they make up too little
     of the running text, all of it is the article.
     """
-    total = sum(len(text) for _, text in blocks)
-    marked = [e.tag in ("article", "main") or any(elements[k].tag in ("article", "main") for k in e.parents) for e in elements]
-    for chosen in (marked, [e.tag in TEXT_TAGS for e in elements]):
-        if sum(len(text) for number, text in blocks if chosen[number]) >= MOST * total:
-            return {number for number, _ in blocks if chosen[number]}
-    return {number for number, _ in blocks}
-
-
-def best_path(elements: list[Element], blocks: list[tuple[int, str]]) -> str:
+    total = sum(len(text) for _, text in page.blocks)
+    marked, above = [], {0: False}
+    for e in page.elements:
+        above[e.path] = e.path != 0 and (e.tag in ("article", "main") or above[page.above[e.path]])
+        marked.append(above[e.path])
+    for chosen in (marked, [e.tag in TEXT_TAGS for e in page.elements]):
+        if sum(len(text) for number, text in page.blocks if chosen[number]) >= MOST * total:
+            return {number for number, _ in page.blocks if chosen[number]}
+    return {number for number, _ in page.blocks}
+
+
+def best_path(page: Page) -> int:
     """The path of the deepest containers that together hold the page's whole article."""
-    common: set[str] | None = None
-    for number in article_blocks(elements, blocks):
-        own = elements[number]
-        chain = {elements[k].path for k in (own.parents if own.tag in TEXT_TAGS else [*own.parents, number])}
-        common = chain if common is None else common & chain
-    return max(common or {""}, key=lambda p: (p.count("/"), p))
+    held, chosen = [0] * len(page.above), article_blocks(page)
+    for number in chosen:
+        own = page.elements[number]
+        held[page.above[own.path] if own.tag in TEXT_TAGS else own.path] += 1
+    for k in range(len(held) - 1, 0, -1):
+        held[page.above[k]] += held[k]
+    return max((k for k, n in enumerate(held) if n == len(chosen)), key=lambda k: page.depths[k]) if chosen else 0
 
 
-def covers(elements: list[Element], blocks: list[tuple[int, str]], path: str) -> bool:
-    """Whether containers of this path hold the page's whole article."""
-    return all(any(elements[k].path == path for k in (*elements[number].parents, number)) for number in article_blocks(elements, blocks))
+def text_under(page: Page, path: int) -> str:
+    """The blocks within containers of this path, a line each."""
+    inside = page.under(path)
+    return "\n".join(text for number, text in page.blocks if inside[page.elements[number].path])
 
 
-def text_at(elements: list[Element], blocks: list[tuple[int, str]], path: str) -> str | None:
-    """The blocks within containers of this path, a line each; None if the page has no such container."""
-    inside = [e.path == path or any(elements[k].path == path for k in e.parents) for e in elements]
-    return "\n".join(text for number, text in blocks if inside[number]) if any(inside) else None
+def main_text(page: Page, name: str | None) -> str:
+    """The text under the path of this name if that holds the page's whole article, and else under its own best path."""
+    if name in page.names:
+        path = page.names.index(name)
+        inside = page.under(path)
+        if all(inside[page.elements[number].path] for number in article_blocks(page)):
+            return text_under(page, path)
+    return text_under(page, best_path(page))
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         paths = []
         for page in batch.column("html").to_pylist():
-            elements, blocks = parse_page(page or "")
-            paths.append(best_path(elements, blocks) if blocks else None)
+            parsed = parse_page(page or "")
+            paths.append(parsed.names[best_path(parsed)] if parsed.blocks else None)
         yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.string())], ["host", "path"])
 
 
 def _extract(html_column: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, html_column):
-            texts = []
-            for page, path in zip(batch.column(html_column).to_pylist(), batch.column("_path").to_pylist()):
-                elements, blocks = parse_page(page or "")
-                text = text_at(elements, blocks, path) if path is not None and covers(elements, blocks, path) else None
-                texts.append(text if text is not None else text_at(elements, blocks, best_path(elements, blocks)) or "")
+            pages = zip(batch.column(html_column).to_pylist(), batch.column("_path").to_pylist())
+            texts = [main_text(parse_page(page or ""), path) for page, path in pages]
             kept = [c for c in batch.schema.names if c not in (html_column, "_path")]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], [*kept, "text"])
 

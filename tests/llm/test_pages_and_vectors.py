@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from salesmart.llm.html_text import best_path, extract_main_text, parse_page, text_at
+from salesmart.llm.html_text import extract_main_text, main_text, parse_page
 from salesmart.llm.top_k import top_matches
 
 PAGE = """<html><head><title>T</title><style>p{{}}</style></head><body><div class="menu">menu</div><div class="content c{0}">
@@ -26,8 +28,7 @@ def test_main_text_follows_the_host(spark):
 
 
 def own_text(page):
-    elements, blocks = parse_page(page)
-    return text_at(elements, blocks, best_path(elements, blocks))
+    return main_text(parse_page(page), None)
 
 
 def test_an_article_is_taken_whole(spark):
@@ -97,3 +98,31 @@ def test_pipeline_judges_rows_that_share_an_id_singly(spark, sf001):
     docs = spark.createDataFrame([(k, t, "en", "s", len(t)) for k, t in rows], schema)
     kept = sorted((r.doc_id, r.text) for r in corpus_pipeline.one_of_each(spark, docs, sf001).collect())
     assert kept == [(1, "a b c d e f"), (2, "only here"), (3, "loaded twice")]
+
+
+def test_markup_as_people_write_it():
+    assert own_text("<article><p title=it's>One two.</p><p>Don't stop.</p></article>") == "One two.\nDon't stop."
+    assert own_text("<article><p title=\"a > b\" lang='>'>One.</p></article>") == "One."
+    page = "<header>Site</header><article><header class=post-header><h1>Head</h1></header><p>Text</p><footer>End</footer></article>"
+    assert own_text(page) == "Head\nText"
+    # Menus around everything, of which only the outer ones hold the article.
+    assert own_text("<div class=menu><div class=search><article><p>Text</p></article><nav>Home</nav></div></div><p>by</p>") == "Text\nby"
+
+
+def test_deep_and_broken_pages_take_little_time():
+    started = time.monotonic()
+    assert own_text("<div>" * 16_000 + "x") == "x"
+    assert own_text("<div>word" * 16_000).count("word") == 16_000
+    assert own_text("<div>" * 16_000 + "</section>" * 16_000 + "x") == "x"
+    assert own_text("<div class=menu>t" * 5_000)
+    assert own_text('<a b="' * 20_000).startswith("<a b=")
+    assert time.monotonic() - started < 10
+
+
+def test_texts_of_odd_tables(spark):
+    page = "<html><body><nav>Home</nav><article><p>Long &amp; short</p></article></body></html>"
+    rows = [(1, "http://a.example/1", page), (1, "http://a.example/1", page), (2, None, page), (3, "http://a.example/3", None), (4, "", "")]
+    frame = spark.createDataFrame([(*row, "clash", "clash") for row in rows], "page_id long, url string, html string, _host string, _path string")
+    found = [(r.page_id, r.text) for r in extract_main_text(frame.drop("_host", "_path")).collect()]
+    assert sorted(found) == [(1, "Long & short"), (1, "Long & short"), (2, "Long & short"), (3, ""), (4, "")]
+    assert extract_main_text(frame.drop("_host", "_path").limit(0)).count() == 0
