@@ -1,7 +1,11 @@
 """Language identification in two steps: first the language family, then the language within it.
 
-Both steps are linear support vector machines, one for each pair of classes, over the frequencies of byte n-grams.
-They are fitted by Spark ML on a sample of the labelled documents; the whole text of every document is scored.
+Both steps are linear support vector machines over the frequencies of byte n-grams: one for each family against the
+others, and one for each pair of languages in a family.  They are fitted by Spark ML on a sample of the labelled
+documents; the whole text of every document is scored.
+
+The machines only tell learned languages apart.  Whether a text is in any of them is told by how likely its n-grams are
+in the language found, compared with that language's own documents.
 """
 
 from __future__ import annotations
@@ -14,9 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.llm.columns import unused_name
 from salesmart.llm.textbytes import LOWER, slices, text_buffers
 from salesmart.session import saved
 
@@ -28,6 +34,9 @@ FAMILIES = {
 }
 SIZES, FEATURES = (1, 2, 3), 2048
 UNDETERMINED = "und"
+# A text is foreign if its n-grams are less likely than in all but this share of a language's documents, by this much more
+# (mean logarithm).
+FOREIGN_SHARE, FOREIGN_MARGIN = 0.005, 0.2
 
 
 def family_of(language: str) -> str:
@@ -66,41 +75,61 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class LanguageModel:
-    """Weights of the machines: a positive margin of pair (a, b) is for b."""
+    """Weights of the machines, and of the languages' profiles.
+
+    A positive margin of the machine (a, b) is for b.  With more than two families, a is None in theirs: all others.
+    """
 
     families: dict[str, list[str]]
-    pairs: list[tuple[str, str]]
+    pairs: list[tuple[str | None, str]]
     weights: np.ndarray
     intercepts: np.ndarray
+    profiles: dict[str, np.ndarray]
+    limits: dict[str, float]
 
-    def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], np.ndarray]:
-        """The language of each text and a score from 0 to 1: how sure both steps are."""
+    def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Each text's language, a score from 0 to 1 (how sure both steps are), and whether the text is foreign to it."""
         data, count = LOWER[data], len(offsets) - 1
         if not self.families:
-            return [UNDETERMINED] * count, np.zeros(count)
-        sums, total = np.zeros((len(self.pairs), count)), np.zeros(count)
+            return [UNDETERMINED] * count, np.zeros(count), np.ones(count, bool)
+        names = list(self.profiles)
+        rows = [*self.weights, *(self.profiles[name] for name in names)]
+        sums, total = np.zeros((len(rows), count)), np.zeros(count)
         for size in SIZES:
             found = ngram_features(data, offsets, size)
             total += np.maximum(np.diff(offsets) - size + 1, 0)
-            for k, weights in enumerate(self.weights):
+            for k, weights in enumerate(rows):
                 running = np.concatenate(([0.0], np.cumsum(weights[found])))
                 sums[k] += running[offsets[1:]] - running[offsets[:-1]]
-        margins = dict(zip(self.pairs, 100 * sums / np.maximum(total, 1) + self.intercepts[:, None]))
-        family, sure = _winner(sorted(self.families), margins, count)
+        means = sums / np.maximum(total, 1)
+        margins = dict(zip(self.pairs, 100 * means[: len(self.pairs)] + self.intercepts[:, None]))
+        order = sorted(self.families)
+        if len(order) > 2:
+            against_rest = np.stack([margins[None, name] for name in order])
+            family, sure = against_rest.argmax(axis=0), _certainty(against_rest.max(axis=0))
+        else:
+            family, sure = _winner(order, margins, count)
         languages, score = np.empty(count, object), np.zeros(count)
-        for k, name in enumerate(sorted(self.families)):
+        for k, name in enumerate(order):
             own, within = _winner(self.families[name], margins, count)
             here = family == k
             languages[here] = np.array(self.families[name], object)[own[here]]
             score[here] = (sure * within)[here]
-        return list(languages), score
+        foreign = np.zeros(count, bool)
+        for name, likelihood in zip(names, means[len(self.pairs) :]):
+            foreign |= (languages == name) & (likelihood < self.limits[name])
+        return list(languages), score, foreign
+
 
+def _certainty(margin: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(2 * margin, -30, 30)))
 
-def _winner(classes: list[str], margins: dict[tuple[str, str], np.ndarray], count: int) -> tuple[np.ndarray, np.ndarray]:
+
+def _winner(classes: list[str], margins: dict[tuple[str | None, str], np.ndarray], count: int) -> tuple[np.ndarray, np.ndarray]:
     """The class that wins most pairs (then by margin), and the mean certainty of its pairs."""
     votes = np.zeros((len(classes), count))
     for (i, a), (j, b) in itertools.combinations(enumerate(classes), 2):
-        certainty = 1 / (1 + np.exp(-np.clip(2 * margins[a, b], -30, 30)))
+        certainty = _certainty(margins[a, b])
         votes[j] += (certainty > 0.5) + certainty / len(classes)
         votes[i] += (certainty <= 0.5) + (1 - certainty) / len(classes)
     best = votes.argmax(axis=0)
@@ -109,57 +138,88 @@ def _winner(classes: list[str], margins: dict[tuple[str, str], np.ndarray], coun
     return best, np.clip((won - np.floor(won)) * len(classes) / rivals, 0, 1) if len(classes) > 1 else np.ones(count)
 
 
+def _likelihoods(profiles: dict[str, np.ndarray]) -> Callable:
+    """For training: how likely the n-grams of each text are in its own language."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            languages = batch.column("lang")
+            shares = batch.column("shares").flatten().to_numpy().reshape(batch.num_rows, FEATURES)
+            own = [row @ profiles[language][:FEATURES] / 100 for row, language in zip(shares, languages.to_pylist())]
+            yield pa.RecordBatch.from_arrays([languages, pa.array(own, pa.float64())], ["lang", "likelihood"])
+
+    return run
+
+
+def draw_distinct_texts(rows: DataFrame, per_language: int) -> DataFrame:
+    """At most `per_language` different texts of each language, and at least one, drawn by a hash of the text."""
+    hashed = rows.withColumn("hash", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    drawn = hashed.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= F.lit(per_language))
+    # No more rows than texts are drawn, so they are sent to all tasks, and the other texts stay where they are.
+    return hashed.join(F.broadcast(drawn), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text")).select("text", "lang")
+
+
 def train_language_model(labelled: DataFrame, per_language: int = 500, iterations: int = 30) -> LanguageModel:
-    """Fit the machines on the columns `text` and `lang` of about `per_language` documents of each language.
+    """Fit the machines on the columns `text` and `lang`, with `per_language` different texts of each language at most.
 
-    The sample is drawn by a hash of the text.  Rows without a text or language are left out.  If none are left, the
-    model can tell nothing, and every text is `und`.
+    Copies of a text count once.  Rows without a text or language are left out.  If none are left, the model can tell
+    nothing, and every text is `und`.
     """
     rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
-        return LanguageModel({}, [], np.zeros((0, FEATURES + 1), np.float32), np.zeros(0))
-    share = F.create_map(*(F.lit(x) for item in counts.items() for x in (item[0], min(1.0, per_language / item[1]))))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    sample = draw_distinct_texts(rows, per_language)
     known = saved(sample.repartition(8).mapInArrow(_frequencies, "lang string, shares array<double>"), "language-sample")
+    means = known.groupBy("lang").agg(Summarizer.mean(array_to_vector("shares")).alias("mean")).collect()
+    if not means:
+        return LanguageModel({}, [], np.zeros((0, FEATURES + 1), np.float32), np.zeros(0), {}, {})
+    profiles = {r["lang"]: np.append(np.log(r["mean"].toArray() / 100 + 1e-5), 0).astype(np.float32) for r in means}
+    likelihoods = known.mapInArrow(_likelihoods(profiles), "lang string, likelihood double")
+    least = likelihoods.groupBy("lang").agg(F.percentile("likelihood", F.lit(FOREIGN_SHARE)).alias("least")).collect()
+    limits = {r["lang"]: r["least"] - FOREIGN_MARGIN for r in least}
+
     families: dict[str, list[str]] = {}
-    for language in sorted(counts):
+    for language in sorted(profiles):
         families.setdefault(family_of(language), []).append(language)
-    family = {language: name for name, members in families.items() for language in members}
-    pairs, fitted = [], []
-    steps = [({k: k for k in members}, members) for members in families.values()] + [(family, sorted(families))]
-    for class_of, classes in steps:
-        for a, b in itertools.combinations(sorted(classes), 2):
-            here = known.where(F.col("lang").isin([k for k, v in class_of.items() if v in (a, b)]))
-            label = F.col("lang").isin([k for k, v in class_of.items() if v == b]).cast("double")
-            machine = LinearSVC(maxIter=iterations, regParam=0.001, standardization=False)
-            pairs.append((a, b))
-            fitted.append(machine.fit(here.select(array_to_vector("shares").alias("features"), label.alias("label"))))
-    weights = np.zeros((len(pairs), FEATURES + 1), np.float32)
+    machines = [(a, b, [a], [b]) for members in families.values() for a, b in itertools.combinations(members, 2)]
+    names = sorted(families)
+    if len(names) > 2:
+        machines += [(None, name, [x for x in profiles if x not in families[name]], families[name]) for name in names]
+    elif len(names) == 2:
+        machines.append((*names, *(families[name] for name in names)))
+    fitted = []
+    for _, _, against, its_own in machines:
+        label = F.col("lang").isin(its_own).cast("double").alias("label")
+        rows = known.where(F.col("lang").isin([*against, *its_own])).select(array_to_vector("shares").alias("features"), label)
+        fitted.append(LinearSVC(maxIter=iterations, regParam=0.001, standardization=False).fit(rows))
+    weights = np.zeros((len(machines), FEATURES + 1), np.float32)
     for row, model in zip(weights, fitted):
         row[:FEATURES] = model.coefficients.toArray()
-    return LanguageModel(families, pairs, weights, np.array([m.intercept for m in fitted]))
+    pairs = [(a, b) for a, b, *_ in machines]
+    return LanguageModel(families, pairs, weights, np.array([m.intercept for m in fitted]), profiles, limits)
 
 
-def _predictions(model: LanguageModel, text: str) -> Callable:
+def _predictions(model: LanguageModel, text: str, readable: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
-            languages, score = model.predict(*text_buffers(batch.column(text)))
-            readable = batch.column("_readable").to_numpy(zero_copy_only=False)
-            columns = {c: batch.column(c) for c in batch.schema.names if c != "_readable"}
-            columns["lang_pred"] = pa.array([x if ok else UNDETERMINED for x, ok in zip(languages, readable)], pa.string())
-            columns["score"] = pa.array(np.where(readable, score, 0.0))
+            languages, score, foreign = model.predict(*text_buffers(batch.column(text)))
+            legible = batch.column(readable).to_numpy(zero_copy_only=False)
+            columns = {c: batch.column(c) for c in batch.schema.names if c != readable}
+            columns["lang_pred"] = pa.array([x if ok else UNDETERMINED for x, ok in zip(languages, legible)], pa.string())
+            columns["score"] = pa.array(np.where(legible, score, 0.0))
+            columns["foreign"] = pa.array(foreign | ~legible)
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return run
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Add `lang_pred` and `score`, from the text alone.  A null text, or one without a letter, is `und` with score 0.
+    """Add `lang_pred`, `score` and `foreign` (whether the text seems to be in no learned language), from the text alone.
 
-    Columns of the input with these names are replaced.
+    A null text, or one without a letter, is `und` with score 0, and foreign.  Columns of the input with these names are
+    replaced.
     """
-    rows = docs.drop("lang_pred", "score")
-    schema = rows.withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0)}).schema
-    readable = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
-    return rows.withColumn("_readable", readable).mapInArrow(_predictions(model, text_column), schema)
+    rows = docs.drop("lang_pred", "score", "foreign")
+    schema = rows.withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0), "foreign": F.lit(True)}).schema
+    readable = unused_name(rows, "readable")
+    legible = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
+    return rows.withColumn(readable, legible).mapInArrow(_predictions(model, text_column, readable), schema)
