@@ -13,15 +13,17 @@ from salesmart.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told, such as those without any letter.
+    """Drop documents that are in none of the languages that the labelled ones are in, or have no letter.
 
     If no document is labelled there is nothing to learn from, and all documents with letters stay.
     """
     model = language.train_language_model(docs)
     if not model.families:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    identified = language.identify_languages(docs, model)
-    return identified.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select("text", F.struct(*others).alias("document"))
+    known = language.identify_languages(rows, model).where(~F.col("foreign"))
+    return known.select(*("text" if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
