@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SEASON_MONTHS = (10, 12)
@@ -62,3 +62,31 @@ def _plan(daily: DataFrame, year: int, first: dt.date, cut: dt.date, complete: b
         (F.col("units") if complete else F.lit(None)).cast("bigint").alias("units"),
         (F.col("own") * F.lit(expected / (total.own or 1))).cast("double").alias("planned_units"),
     )
+
+
+def stockout_gaps(daily: DataFrame, least_days: int = 7, before: int = 20, sold_on: int = 10) -> DataFrame:
+    """Runs of trading days in the season without a product that sold well just before: it was probably out of stock.
+
+    Takes units by ``stock_code`` and ``invoice_day``.  A gap has ``least_days`` trading days or more, begins in the season,
+    and follows ``before`` trading days on ``sold_on`` of which the product sold.  ``missed_units`` is what it would have sold at
+    the rate of these days.  Trading days are numbered, so gaps are differences of numbers; there is one row for each.
+    """
+    days = daily.select("invoice_day").distinct().withColumn("number", F.row_number().over(Window.orderBy("invoice_day")))
+    of_product = Window.partitionBy("stock_code").orderBy("number")
+    recent = of_product.rangeBetween(1 - before, 0)
+    last = days.agg(F.max("number").alias("last"))
+    numbered = daily.join(days, "invoice_day").select("stock_code", "units", "number")
+    gaps = numbered.select(
+        "stock_code",
+        F.col("number").alias("sold"),
+        F.lead("number").over(of_product).alias("next"),
+        F.count(F.lit(1)).over(recent).alias("sale_days"),
+        F.sum("units").over(recent).alias("recent_units"),
+    ).where(F.col("sale_days") >= sold_on)
+    end = F.coalesce(F.col("next") - 1, F.lit(last.first()["last"]))
+    found = gaps.withColumn("end", end).withColumn("trading_days", F.col("end") - F.col("sold")).where(F.col("trading_days") >= least_days)
+    starts = days.select((F.col("number") - 1).alias("sold"), F.col("invoice_day").alias("gap_start"))
+    ends = days.select(F.col("number").alias("end"), F.col("invoice_day").alias("gap_end"))
+    return found.join(starts, "sold").join(ends, "end").where(F.month("gap_start").between(*SEASON_MONTHS)).select(
+        "stock_code", "gap_start", "gap_end", "trading_days", (F.col("trading_days") * F.col("recent_units") / before).cast("double").alias("missed_units")
+    )

@@ -12,9 +12,11 @@ from salesmart.operators import returns as rt
 from salesmart.operators import similarity as sim
 from salesmart.operators import stock
 from salesmart.operators.cleaning import clean_lines
-from salesmart.plans.sql import AMOUNT, INVOICE_TIME, IS_CLEAN, with_clean
+from salesmart.operators.cube import dashboard_cube as cube
+from salesmart.operators.shops import all_shops_sales as all_sales
+from salesmart.plans.sql import AMOUNT, CLEAN_LINES, INVOICE_TIME, IS_CLEAN, with_clean
 from salesmart.session import saved
-from salesmart.sources.tables import invoice_lines, stock_catalog
+from salesmart.sources.tables import invoice_lines, stock_catalog, web_order_lines
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +55,30 @@ def returns_matched_to_sales(spark, data_dir):
     return rt.returns_matched_to_sales(invoice_lines(spark, data_dir))
 
 
+def _daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    dated = _clean(spark, data_dir).where("stock_code IS NOT NULL AND invoice_day IS NOT NULL")
+    return saved(dated.groupBy("stock_code", "invoice_day").agg(F.sum("quantity").alias("units")), "daily-units")
+
+
 def peak_stock_plan(spark, data_dir):
     """Plan the coming season's stock; the last season shows how good such a plan is."""
-    dated = clean_lines(invoice_lines(spark, data_dir)).where("stock_code IS NOT NULL AND invoice_day IS NOT NULL")
-    daily = dated.groupBy("stock_code", "invoice_day").agg(F.sum("quantity").alias("units"))
-    return stock.peak_stock_plan(saved(daily, "daily-units"))
+    return stock.peak_stock_plan(_daily_units(spark, data_dir))
+
+
+def stockout_gaps(spark, data_dir):
+    return stock.stockout_gaps(_daily_units(spark, data_dir))
+
+
+def all_shops_sales(spark, data_dir):
+    """Write the sale lines of both systems to one table; returns it."""
+    sales = all_sales(invoice_lines(spark, data_dir), web_order_lines(spark, data_dir), stock_catalog(spark, data_dir))
+    return saved(sales, "all-sales")
+
+
+def dashboard_cube(spark, data_dir):
+    """Write the dashboard's figures for all filters to a table; returns it."""
+    clean = clean_lines(invoice_lines(spark, data_dir), with_text=True)
+    return saved(cube(clean, stock_catalog(spark, data_dir)), "dashboard-cube")
 
 
 def catalog_orphans(spark, data_dir):
@@ -226,3 +247,42 @@ FROM credits c LEFT JOIN sales s
   ON s.customer_id = c.customer_id AND s.stock_code = c.stock_code AND s.sold_at <= c.credited_at
 GROUP BY number
 """
+STOCKOUT_GAPS_SQL = with_clean(
+    """
+, sold AS (
+  SELECT stock_code, invoice_day AS day, sum(quantity) AS units FROM clean
+  WHERE stock_code IS NOT NULL AND invoice_day IS NOT NULL GROUP BY ALL),
+days AS (SELECT day, row_number() OVER (ORDER BY day) AS n FROM (SELECT DISTINCT day FROM sold)),
+gaps AS (
+  SELECT stock_code, n + 1 AS a,
+         coalesce(lead(n) OVER (PARTITION BY stock_code ORDER BY n) - 1, (SELECT max(n) FROM days)) AS b,
+         count(*) OVER r AS sale_days, sum(units) OVER r AS recent
+  FROM sold JOIN days USING (day) WINDOW r AS (PARTITION BY stock_code ORDER BY n RANGE BETWEEN 19 PRECEDING AND CURRENT ROW))
+SELECT stock_code, s.day AS gap_start, e.day AS gap_end, CAST(b - a + 1 AS INTEGER) AS trading_days,
+       CAST((b - a + 1) * recent AS DOUBLE) / 20 AS missed_units
+FROM gaps JOIN days s ON s.n = a JOIN days e ON e.n = b
+WHERE b - a + 1 >= 7 AND sale_days >= 10 AND month(s.day) >= 10
+"""
+)
+ALL_SHOPS_SALES_SQL = f"""
+SELECT 'invoice' AS shop, invoice AS order_no, customer_id, stock_code, description, quantity, invoice_time AS sold_at, price,
+       amount, country FROM ({CLEAN_LINES})
+UNION ALL
+SELECT 'web', CAST(order_id AS VARCHAR), CAST(customer_id AS VARCHAR), w.stock_code, c.description, quantity, ordered_at,
+       CAST(unit_price AS DECIMAL(18,3)), {AMOUNT.replace("price", "unit_price")}, NULL
+FROM web_order_lines w LEFT JOIN stock_catalog c ON c.stock_code = w.stock_code
+WHERE customer_id IS NOT NULL AND quantity > 0
+"""
+DASHBOARD_CUBE_SQL = with_clean(
+    """
+, l AS (
+  SELECT clean.*, category, unnest(CASE WHEN invoice_day IS NULL THEN ['all'] ELSE [year_month, year_month[:4], 'all'] END) AS period
+  FROM clean LEFT JOIN stock_catalog c ON c.stock_code = clean.stock_code),
+k AS (
+  SELECT l.*, a AS all_countries, b AS all_categories, CASE WHEN NOT a THEN country END AS k1, CASE WHEN NOT b THEN category END AS k2
+  FROM l, (VALUES (true), (false)) x(a), (VALUES (true), (false)) y(b))
+SELECT all_countries, k1 AS country, period, all_categories, k2 AS category, CAST(sum(amount) AS DECIMAL(38,3)) AS revenue,
+       count(*) AS transactions, count(DISTINCT invoice) AS invoices, count(DISTINCT customer_id) AS customers
+FROM k GROUP BY all_countries, k1, period, all_categories, k2
+"""
+)

@@ -43,6 +43,12 @@ def viewer_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def web_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    kinds = {"quantity": "int", "unit_price": "double", "stock_code": "string", "ordered_at": "timestamp_ntz"}
+    names = ["line_id", "order_id", "customer_id", "stock_code", "quantity", "unit_price", "ordered_at", "reverses_line_id"]
+    return read_table(spark, data_dir, "web_order_lines").select([F.col(c).cast(kinds.get(c, "bigint")) for c in names])
+
+
 def markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "markets").select(
         F.col("country").cast("string"), F.col("region").cast("string"), F.col("currency").cast("string")
