@@ -22,7 +22,7 @@ from salesmart.llm.textbytes import slices
 from salesmart.session import saved
 
 # The inside of a tag up to its end.  A quote opens a value only after an equals sign; elsewhere it is a character.
-_INSIDE = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
+_INSIDE = r"""(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<(?P<raw>script|style|noscript|template|iframe|svg|math|object|select|textarea|title)\b{_INSIDE}>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -181,7 +181,8 @@ def _holding(asides: list[tuple[int, int]], sizes: list[int], articles: list[int
 
 
 def _words(attributes: str) -> str:
-    return " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(attributes))
+    """The class, id and role of a tag."""
+    return attributes and " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(attributes))
 
 
 def article_blocks(page: Page) -> set[int]:
