@@ -3,22 +3,26 @@
 A batch writes, for each month that it has lines of, that month's lines old and new to a folder of its own.  Last it
 writes its log entries, one for each of these months, which make the folders the current ones.  A batch that stops before
 that is applied again from the start; one that is in the log is passed over.
+
+Customers who stopped buying can be forgotten: the store is copied to a new folder without their numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import year_month
 from salesmart.operators.cleaning import clean_lines
-from salesmart.plans.sql import with_clean
-from salesmart.schema import MONEY_SUM_TYPE
+from salesmart.plans.sql import INVOICE_TIME, IS_CLEAN, PRICE, with_clean
+from salesmart.schema import MONEY_SUM_TYPE, RAW_COLUMNS
 from salesmart.session import fresh_dir
 from salesmart.sources.csv import is_missing_path
 from salesmart.sources.tables import invoice_lines
 
 LOG_SCHEMA = "batch string, version int, year_month string, holds_lines boolean"
+FORGOTTEN = "forgotten"
+FORGET_AFTER_DAYS = 365
 
 
 def landing_month() -> Column:
@@ -64,14 +68,13 @@ class MonthlyLineStore:
         if stored:
             lines = lines.unionByName(self._read(stored, lines.schema))
         if months:
-            # Some tasks for each month: a month is no more than one task's work only if it is small.
-            lines.repartition("year_month", F.pmod(F.xxhash64("invoice"), F.lit(8))).write.mode("overwrite").partitionBy("year_month").parquet(
-                f"{self.root}/lines/version={version}"
-            )
-        entries = [(batch, version, month, True) for month in months] or [(batch, version, None, False)]
-        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/applied")
+            _by_month(lines).mode("overwrite").parquet(f"{self.root}/lines/version={version}")
+        self._record([(batch, version, month, True) for month in months] or [(batch, version, None, False)])
         return True
 
+    def _record(self, entries: list[tuple]) -> None:
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/applied")
+
     def _read(self, folders: list[str], schema) -> DataFrame:
         month = F.regexp_extract(F.col("_metadata.file_path"), "year_month=([0-9]{4}-[0-9]{2})/", 1)
         own = [field for field in schema.fields if field.name != "year_month"]
@@ -84,6 +87,29 @@ class MonthlyLineStore:
         folders = [folder for month, folder in self.folders().items() if months is None or month in months]
         return self._read(folders, empty.schema) if folders else empty
 
+    def forget_inactive(self, root: str, days: int = FORGET_AFTER_DAYS) -> MonthlyLineStore:
+        """Copy the store to the new folder ``root``, where customers who stopped buying are all called ``forgotten``.
+
+        These are the customers whose latest invoice day lies more than ``days`` days before the latest of all; on their
+        undated lines they are forgotten too.  Customers without any invoice day keep their number.  No other value
+        changes, so neither does any report by country, product or month.
+
+        The log is written last and names the same batches, so the copy takes the place of this store.  A copy that
+        stopped halfway has no log and counts as empty; start again with another folder.  This store's own folder is left
+        as it is: it still holds the numbers, and its owner deletes it once the copy is in use.
+        """
+        lines = self.lines()
+        last = lines.groupBy("customer_id").agg(F.max("invoice_day").alias("last_day"))
+        latest = last.agg(F.max("last_day")).first()[0]
+        gone = last.where(F.date_diff(F.lit(latest), "last_day") > days).select("customer_id", F.lit(FORGOTTEN).alias("name"))
+        named = lines.join(gone, "customer_id", "left").withColumn("customer_id", F.coalesce("name", "customer_id")).drop("name")
+        copy, log = MonthlyLineStore(self.spark, root), self.log()
+        if any(entry.holds_lines for entry in log):
+            _by_month(named).parquet(f"{copy.root}/lines/version=1")
+        if log:
+            copy._record([(entry.batch, 1, entry.year_month, entry.holds_lines) for entry in log])
+        return copy
+
     def summary(self) -> DataFrame:
         """For each month its clean lines, their revenue, and the number of batches that had lines of it."""
         batches = [(entry.year_month, 1) for entry in self.log() if entry.holds_lines]
@@ -95,24 +121,37 @@ class MonthlyLineStore:
         return totals.join(counted, same).select(totals["year_month"], "lines", "revenue", "batches")
 
 
+# invoice_date, the text that invoice_day was read from, is null where the lines were stored without it.
 LINE_SCHEMA = (
     "invoice string, stock_code string, description string, quantity int, price decimal(18,3), amount decimal(29,3), "
-    "invoice_day date, customer_id string, country string, ingested_at timestamp_ntz, year_month string"
+    "invoice_day date, customer_id string, country string, ingested_at timestamp_ntz, invoice_date string, year_month string"
 )
 
 
+def _by_month(lines: DataFrame) -> DataFrameWriter:
+    """Writes lines to a folder for each month.  Spark divides large months among tasks and lets small ones share one."""
+    return lines.hint("rebalance", F.col("year_month")).write.partitionBy("year_month")
+
+
 def monthly_line_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a new store with a data folder's lines, one landing month after the other; returns a row for each month."""
     store = MonthlyLineStore(spark, fresh_dir(spark, "line-store"))
     # The lines are read once, and stored so that each batch reads its own part only.
     landed, folder = clean_lines(invoice_lines(spark, data_dir)).withColumn("batch", landing_month()), fresh_dir(spark, "landed-lines")
-    landed.repartition("batch", F.pmod(F.xxhash64("invoice"), F.lit(8))).write.partitionBy("batch").parquet(folder)
+    landed.hint("rebalance", F.col("batch")).write.partitionBy("batch").parquet(folder)
     landed = spark.read.schema(landed.schema).parquet(folder)
     for month in sorted(row.batch for row in landed.select("batch").distinct().collect()):
         store.apply(month, landed.where(F.col("batch") == month).drop("batch"))
     return store.summary()
 
 
+def forget_inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a data folder's clean lines, then forget who has not bought for a year; returns the lines stored afterwards."""
+    store = MonthlyLineStore(spark, fresh_dir(spark, "line-store"))
+    store.apply("all", clean_lines(invoice_lines(spark, data_dir), with_text=True))
+    return store.forget_inactive(fresh_dir(spark, "line-store")).lines().select(*RAW_COLUMNS)
+
+
 MONTHLY_LINE_STORE_SQL = with_clean(
     """
 SELECT year_month, count(*) AS lines, CAST(sum(amount) AS DECIMAL(38,3)) AS revenue,
@@ -120,3 +159,11 @@ SELECT year_month, count(*) AS lines, CAST(sum(amount) AS DECIMAL(38,3)) AS reve
 FROM clean GROUP BY year_month
 """
 )
+FORGET_INACTIVE_CUSTOMERS_SQL = f"""
+WITH sales AS (SELECT *, CAST({INVOICE_TIME} AS DATE) AS invoice_day FROM invoice_lines WHERE {IS_CLEAN}),
+last AS (SELECT customer_id, max(invoice_day) AS last_day FROM sales GROUP BY customer_id)
+SELECT invoice, stock_code, description, quantity, invoice_date, {PRICE} AS price,
+       CASE WHEN (SELECT max(last_day) FROM last) - last_day > 365 THEN 'forgotten' ELSE customer_id END AS customer_id,
+       country, ingested_at
+FROM sales JOIN last USING (customer_id)
+"""

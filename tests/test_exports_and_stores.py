@@ -99,6 +99,42 @@ def test_a_batch_that_stopped_is_applied_again(spark, scratch, monkeypatch):
     assert store.lines().count() == 1
 
 
+def holds_text(root, text):
+    return any(text in open(os.path.join(folder, name), "rb").read() for folder, _, names in os.walk(root) for name in names)
+
+
+def test_forgotten_customers_leave_no_number(spark, scratch, monkeypatch):
+    root = lambda name: os.path.join(scratch, name)
+    store = MonthlyLineStore(spark, root("store"))
+    assert store.forget_inactive(root("nothing")).lines().count() == 0
+    rows = [
+        line("1", "1/5/2023 9:00", "2024-01-05", customer="number-gone"),
+        line("1", "1/5/2023 9:00", "2024-01-05", customer="number-gone"),
+        line("2", None, "2024-01-05", customer="number-gone"),
+        line("3", "1/6/2023 9:00", "2024-01-05", customer="a year ago"),
+        line("4", None, "2024-01-05", customer="undated"),
+        line("5", "1/6/2024 23:59", "2024-01-06", customer="latest"),
+    ]
+    store.apply("2024-01", clean_lines(spark.createDataFrame(rows, RAW_LINE_SCHEMA), with_text=True))
+
+    with monkeypatch.context() as broken:
+        broken.setattr(MonthlyLineStore, "_record", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            store.forget_inactive(root("stopped"))
+    assert MonthlyLineStore(spark, root("stopped")).lines().count() == 0 and store.lines().count() == len(rows)
+
+    copy = store.forget_inactive(root("copy"))
+    found = lambda of: sorted((r.invoice, r.customer_id, r.invoice_date) for r in of.lines().collect())
+    assert found(copy) == [
+        ("1", "forgotten", "1/5/2023 9:00"), ("1", "forgotten", "1/5/2023 9:00"), ("2", "forgotten", None),
+        ("3", "a year ago", "1/6/2023 9:00"), ("4", "undated", None), ("5", "latest", "1/6/2024 23:59"),
+    ]
+    assert holds_text(root("store"), b"number-gone") and not holds_text(root("copy"), b"number-gone")
+    assert copy.summary().collect() and sorted(map(repr, copy.summary().collect())) == sorted(map(repr, store.summary().collect()))
+    assert found(copy.forget_inactive(root("again"))) == found(copy)
+    assert not copy.apply("2024-01", store.lines().drop("year_month"))
+
+
 def test_compared_reports_list_each_changed_figure(spark, scratch):
     def published(name, *rows):
         out = os.path.join(scratch, name)
