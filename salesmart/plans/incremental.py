@@ -10,13 +10,18 @@ re-applying a batch changes nothing.
 Lines are first summed to one row per landing day and key (*changes*).  All
 merging then works on changes and stored tables, both much smaller than the
 lines.  Top products are re-ranked only for the countries a batch touched.
+
+One call can apply many landing days.  It takes them in order all the same:
+beside each table, ``<table>_days`` keeps the rows that each day changed, as
+they stood after that day, so the table can be read as of every landing day.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import year_month
@@ -37,7 +42,7 @@ APPLIED_SCHEMA = "landing_day date"
 PROFILE_SCHEMA = (
     "customer_id string, first_day date, last_day date, invoices bigint, lines bigint, revenue decimal(38,3)"
 )
-PAIRS_SCHEMA = "customer_id string, invoice string"
+PAIRS_SCHEMA = "landing_day date, customer_id string, invoice string"
 
 
 def landing_day() -> F.Column:
@@ -83,6 +88,34 @@ class _VersionedStore:
     def write(self, name: str, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/version={version}")
 
+    def as_of(self, name: str, schema: str, key: str, day) -> DataFrame:
+        """A table as it stood once the landing days up to ``day`` were applied.
+
+        Batches count in the order in which they were applied: by version, then by day.
+        """
+        batch, log = F.struct("version", "landing_day"), self.applied()
+        last = None if log is None else log.where(F.col("landing_day") <= F.lit(day)).agg(F.max(batch)).first()[0]
+        if last is None:
+            return self.spark.createDataFrame([], schema)
+        rows = self._read(f"{name}_days", f"landing_day date, {schema}").where(
+            (F.col("version") < last.version) | ((F.col("version") == last.version) & (F.col("landing_day") <= F.lit(last.landing_day)))
+        )
+        latest = F.rank().over(Window.partitionBy(key).orderBy(F.desc("version"), F.desc("landing_day")))
+        return rows.withColumn("latest", latest).where(F.col("latest") == 1).drop("latest", "landing_day", "version")
+
+    def add(self, name: str, schema: str, key: str, by_day: DataFrame, current: int, new: int, combine: dict[str, Callable]) -> None:
+        """Merge figures of single landing days (one row per day and ``key``) into a stored table.
+
+        ``combine`` names the aggregate function by which each figure is carried on.
+        """
+        stored = self.table(name, schema, current)
+        kinds = {c: stored.schema[c].dataType for c in combine}
+        rows = stored.withColumn("landing_day", F.lit(None).cast("date")).unionByName(by_day)
+        so_far = Window.partitionBy(key).orderBy(F.asc_nulls_first("landing_day"))
+        running = [f(c).over(so_far).cast(kinds[c]).alias(c) for c, f in combine.items()]
+        self.write(f"{name}_days", rows.select("landing_day", key, *running).where(F.col("landing_day").isNotNull()), new)
+        self.write(name, rows.groupBy(key).agg(*(f(c).cast(kinds[c]).alias(c) for c, f in combine.items())), new)
+
     def apply(self, lines: DataFrame, days: list | None = None, **options) -> int:
         """Merge the lines of every landing day not applied yet (optionally only ``days``); returns the version."""
         picked = lines if days is None else lines.where(landing_day().isin(days))
@@ -130,28 +163,56 @@ class ReportStore(_VersionedStore):
         )
 
     def merge(self, changes: DataFrame, current: int, new: int, k: int = TOP_PRODUCTS_K) -> None:
-        stats = self.table("country_stats", STATS_SCHEMA, current).unionByName(rp.country_totals(changes))
-        self.write("country_stats", stats.groupBy("country").agg(_total("revenue"), _total("transactions", "bigint")), new)
-        trend = self.table("sales_trend", TREND_SCHEMA, current).unionByName(rp.sales_trend(changes))
-        self.write("sales_trend", trend.groupBy("year_month").agg(_total("revenue")), new)
-        units = self.table("units", UNITS_SCHEMA, current).unionByName(rp.units_by_product(changes))
-        self.write("units", rp.units_by_product(units), new)
-        # Countries touched by the batch (null is a country value of its own, hence null-safe joins).
+        countries = changes.groupBy("landing_day", "country").agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("transactions"))
+        self.add("country_stats", STATS_SCHEMA, "country", countries, current, new, {"revenue": F.sum, "transactions": F.sum})
+        months = changes.groupBy("landing_day", "year_month").agg(F.sum("revenue").alias("revenue"))
+        self.add("sales_trend", TREND_SCHEMA, "year_month", months, current, new, {"revenue": F.sum})
+        old_units, old_top = self.table("units", UNITS_SCHEMA, current), self.table("top_products", TOP_SCHEMA, current)
+        self.write("units", rp.units_by_product(old_units.unionByName(rp.units_by_product(changes))), new)
+        self.write("top_products_days", self._daily_top(changes, old_units, old_top, k), new)
+        # A country that the batch touched has its new products under the last of its days; the others keep theirs.
+        days = self.table("top_products_days", f"landing_day date, {TOP_SCHEMA}", new)
+        last = F.rank().over(Window.partitionBy("country").orderBy(F.desc("landing_day")))
+        reranked = days.withColumn("last", last).where(F.col("last") == 1).drop("last", "landing_day")
         changed = changes.select(F.col("country").alias("changed")).distinct()
-        touched = lambda df: df["country"].eqNullSafe(changed["changed"])
-        old_top = self.table("top_products", TOP_SCHEMA, current)
-        units = self.table("units", UNITS_SCHEMA, new)
-        reranked = rp.top_products(units.join(changed, touched(units), "left_semi"), k)
-        self.write("top_products", old_top.join(changed, touched(old_top), "left_anti").unionByName(reranked), new)
+        untouched = old_top.join(changed, old_top["country"].eqNullSafe(changed["changed"]), "left_anti")
+        self.write("top_products", untouched.unionByName(reranked), new)
 
-    def country_stats(self) -> DataFrame:
-        return self.table("country_stats", STATS_SCHEMA, self.version())
+    @staticmethod
+    def _daily_top(changes: DataFrame, old_units: DataFrame, old_top: DataFrame, k: int) -> DataFrame:
+        """The top ``k`` products of each country after each landing day that changed it.
+
+        Units of clean lines only grow.  So a product can enter only if its units after the last day reach those that
+        the country's kth product had before the first.
+        """
+        daily = changes.groupBy("landing_day", "country", "description").agg(F.sum("units").alias("units"))
+        rows = old_units.select(F.lit(None).cast("date").alias("landing_day"), "country", "description", "units").unionByName(daily)
+        products = rows.groupBy("country", "description").agg(
+            F.sum("units").alias("total"), F.collect_list(F.struct("landing_day", "units")).alias("steps")
+        )
+        floors = old_top.where(F.col("rank") == k).select("country", F.col("units").alias("floor"), F.lit(None).cast("date").alias("landing_day"))
+        days = changes.select("country", F.lit(None).cast("bigint").alias("floor"), "landing_day").unionByName(floors)
+        days = days.groupBy(F.col("country").alias("changed")).agg(F.max("floor").alias("floor"), F.collect_set("landing_day").alias("days"))
+        able = products["country"].eqNullSafe(days["changed"]) & (F.col("total") >= F.coalesce("floor", F.lit(0)))
+        then = products.join(days, able).select("country", "description", "steps", F.explode("days").alias("day"))
+        then = then.withColumn("steps", F.filter("steps", lambda s: s.landing_day.isNull() | (s.landing_day <= F.col("day"))))
+        units = F.aggregate("steps", F.lit(0).cast("bigint"), lambda sum, s: sum + s.units)
+        sold = then.where(F.size("steps") > 0).select(F.col("day").alias("landing_day"), "country", "description", units.alias("units"))
+        rank = F.row_number().over(Window.partitionBy("country", "landing_day").orderBy(*rp.product_order()))
+        return sold.withColumn("rank", rank).where(F.col("rank") <= F.lit(k))
+
+    def country_stats(self, day=None) -> DataFrame:
+        """Revenue and lines per country: now, or once the landing days up to ``day`` were applied."""
+        return self._report("country_stats", STATS_SCHEMA, "country", day)
+
+    def sales_trend(self, day=None) -> DataFrame:
+        return self._report("sales_trend", TREND_SCHEMA, "year_month", day)
 
-    def sales_trend(self) -> DataFrame:
-        return self.table("sales_trend", TREND_SCHEMA, self.version())
+    def top_products(self, day=None) -> DataFrame:
+        return self._report("top_products", TOP_SCHEMA, "country", day)
 
-    def top_products(self) -> DataFrame:
-        return self.table("top_products", TOP_SCHEMA, self.version())
+    def _report(self, name: str, schema: str, key: str, day) -> DataFrame:
+        return self.table(name, schema, self.version()) if day is None else self.as_of(name, schema, key, day)
 
 
 class ProfileStore(_VersionedStore):
@@ -172,37 +233,31 @@ class ProfileStore(_VersionedStore):
         )
 
     def merge(self, changes: DataFrame, current: int, new: int) -> None:
-        # An invoice can land on several days; the pairs counted so far keep it from being counted again.
-        pairs = changes.select("customer_id", "invoice").distinct()
+        # An invoice can land on several days; it counts on the first, and the pairs kept here keep it from counting again.
+        pairs = changes.groupBy("customer_id", "invoice").agg(F.min("landing_day").alias("landing_day"))
         seen = self._read("pairs", PAIRS_SCHEMA)
         if seen is not None:
             pairs = pairs.join(seen.where(F.col("version") <= current), ["customer_id", "invoice"], "left_anti")
         self.write("pairs", pairs, new)
-        none = lambda kind: F.lit(None).cast(kind)
-        counted = self.table("pairs", PAIRS_SCHEMA, new).select(
-            "customer_id", none("date").alias("first_day"), none("date").alias("last_day"),
-            F.lit(1).cast("bigint").alias("invoices"), F.lit(0).cast("bigint").alias("lines"),
-            none(MONEY_SUM_TYPE).alias("revenue"),
-        )
-        batch = changes.select(
-            "customer_id", "first_day", "last_day", F.lit(0).cast("bigint").alias("invoices"), "lines", "revenue"
-        )
-        merged = self.table("profiles", PROFILE_SCHEMA, current).unionByName(batch).unionByName(counted)
-        profiles = merged.groupBy("customer_id").agg(
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-            _total("invoices", "bigint"),
-            _total("lines", "bigint"),
-            _total("revenue"),
+        counted = self.table("pairs", PAIRS_SCHEMA, new).select("landing_day", "customer_id", F.lit(1).cast("bigint").alias("invoices"))
+        combine = {"first_day": F.min, "last_day": F.max, "invoices": F.sum, "lines": F.sum, "revenue": F.sum}
+        by_day = (
+            changes.drop("invoice")
+            .unionByName(counted, allowMissingColumns=True)
+            .groupBy("landing_day", "customer_id")
+            .agg(*(F.coalesce(f(c), F.lit(0)).alias(c) if c == "invoices" else f(c).alias(c) for c, f in combine.items()))
         )
-        self.write("profiles", profiles, new)
+        self.add("profiles", PROFILE_SCHEMA, "customer_id", by_day, current, new, combine)
 
-    def profiles(self) -> DataFrame:
+    def profiles(self, day=None) -> DataFrame:
+        """Every customer's profile: now, or once the landing days up to ``day`` were applied."""
+        if day is not None:
+            return self.as_of("profiles", PROFILE_SCHEMA, "customer_id", day)
         return self.table("profiles", PROFILE_SCHEMA, self.version())
 
 
 def _replay(store: _VersionedStore, lines: DataFrame) -> None:
-    """Apply a table's landing days in order, the days of one landing month per call.
+    """Apply a table's landing days in order, the days of one calendar quarter per call.
 
     The lines are read once, for their changes.  These are stored in the order
     of landing days, so each call reads only the part that holds its own.
@@ -210,7 +265,7 @@ def _replay(store: _VersionedStore, lines: DataFrame) -> None:
     changes = store.changes(lines)
     keys = [c for c in ("landing_day", "country", "description", "customer_id") if c in changes.columns]
     changes = saved(changes.repartitionByRange(*keys).sortWithinPartitions("landing_day"), "changes")
-    for _, days in groupby(landing_days(changes), key=lambda d: (d.year, d.month)):
+    for _, days in groupby(landing_days(changes), key=lambda d: (d.year, (d.month - 1) // 3)):
         store.apply_changes(changes, list(days))
 
 
