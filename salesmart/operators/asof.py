@@ -27,14 +27,14 @@ def _minute(time: str) -> Column:
 
 
 def _as_of_sums(lines: DataFrame, picks: DataFrame) -> DataFrame:
-    """lines(key, t, amount) and picks(pick_id, key, t) -> pick_id, revenue, transactions as of t."""
+    """lines(key, t, amount, n) and picks(pick_id, key, t) -> pick_id, revenue, transactions (sum of n) as of t."""
     b = _minute("t")
     lb = lines.withColumn("b", b)
     pb = picks.withColumn("b", b)
     pick_buckets = pb.select("key", "b").distinct()
     per_bucket = (
         lb.groupBy("key", "b")
-        .agg(F.sum("amount").alias("rev"), F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("amount").alias("rev"), F.sum("n").alias("n"))
         .unionByName(pick_buckets.select("key", "b", F.lit(None).cast("decimal(38,3)").alias("rev"), F.lit(0).cast("bigint").alias("n")))
         .groupBy("key", "b")
         .agg(F.sum("rev").alias("rev"), F.sum("n").alias("n"))
@@ -45,8 +45,10 @@ def _as_of_sums(lines: DataFrame, picks: DataFrame) -> DataFrame:
     ).join(pick_buckets, ["key", "b"], "left_semi")
     touched = lb.join(pick_buckets, ["key", "b"], "left_semi")
     events = touched.select(
-        "key", "b", "t", "amount", F.lit(1).alias("n"), F.lit(None).cast("bigint").alias("pick_id")
-    ).unionByName(pb.select("key", "b", "t", F.lit(None).cast("decimal(29,3)").alias("amount"), F.lit(0).alias("n"), "pick_id"))
+        "key", "b", "t", "amount", "n", F.lit(None).cast("bigint").alias("pick_id")
+    ).unionByName(
+        pb.select("key", "b", "t", F.lit(None).cast(MONEY_SUM_TYPE).alias("amount"), F.lit(0).cast("bigint").alias("n"), "pick_id")
+    )
     # Lines landed at the very moment of a pick count: lines sort before picks at equal times.
     within = Window.partitionBy("key", "b").orderBy("t", F.col("pick_id").isNotNull()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -62,16 +64,31 @@ def _as_of_sums(lines: DataFrame, picks: DataFrame) -> DataFrame:
     )
 
 
-def market_answers(picks: DataFrame, clean: DataFrame, sentinel: str = GLOBAL_SENTINEL) -> DataFrame:
+def daily_totals(clean: DataFrame) -> DataFrame:
+    """Clean lines summed by country and landing day: country, day, revenue, transactions."""
+    return clean.groupBy("country", F.to_date("ingested_at").alias("day")).agg(
+        F.sum("amount").cast(MONEY_SUM_TYPE).alias("revenue"), F.count(F.lit(1)).alias("transactions")
+    )
+
+
+def market_answers(
+    picks: DataFrame, clean: DataFrame, sentinel: str = GLOBAL_SENTINEL, earlier: DataFrame | None = None
+) -> DataFrame:
     """pick_id, market, is_global, revenue, transactions from clean lines landed by each pick's time.
 
+    ``earlier`` may stand for the lines of whole days before the first pick, by their :func:`daily_totals`.
+
     ``market`` exactly equal to the sentinel is the global view; any other
     value matches a country exactly and null matches nothing (0 and 0).
     """
     tagged = picks.select(
         "pick_id", "market", "picked_at", F.coalesce(F.col("market") == F.lit(sentinel), F.lit(False)).alias("is_global")
     )
-    lines = clean.select(F.col("country").alias("key"), F.col("ingested_at").alias("t"), "amount")
+    amount = F.col("amount").cast(MONEY_SUM_TYPE).alias("amount")
+    lines = clean.select(F.col("country").alias("key"), F.col("ingested_at").alias("t"), amount, F.lit(1).cast("bigint").alias("n"))
+    if earlier is not None:
+        opening = earlier.select("country", F.col("day").cast("timestamp_ntz"), "revenue", "transactions")
+        lines = lines.unionByName(opening.toDF("key", "t", "amount", "n"))
     by_country = _as_of_sums(
         lines.where(F.col("key").isNotNull()),
         tagged.where(~F.col("is_global") & F.col("market").isNotNull()).select(
@@ -79,7 +96,7 @@ def market_answers(picks: DataFrame, clean: DataFrame, sentinel: str = GLOBAL_SE
         ),
     )
     overall = _as_of_sums(
-        lines.select(F.lit(True).alias("key"), "t", "amount"),
+        lines.withColumn("key", F.lit(True)),
         tagged.where(F.col("is_global")).select("pick_id", F.lit(True).alias("key"), F.col("picked_at").alias("t")),
     )
     figures = by_country.unionByName(overall)

@@ -8,6 +8,7 @@ de-duplication, the file sink's metadata log for appends, and idempotent
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 from collections.abc import Callable
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators import reports as rp
-from salesmart.operators.asof import market_answers
+from salesmart.operators.asof import daily_totals, market_answers
 from salesmart.operators.cleaning import clean_lines
 from salesmart.operators.quality import is_late, landing_volume
 from salesmart.schema import (
@@ -28,6 +29,7 @@ from salesmart.schema import (
     RAW_LINE_SCHEMA,
     TOP_PRODUCTS_K,
 )
+from salesmart.sources.csv import is_missing_path
 
 # One entry for each board that was published; the last one names the current board.
 PUBLISHED_SCHEMA = "batch bigint, published_at bigint, version string"
@@ -215,12 +217,40 @@ def market_answers_stream(
     (see :func:`salesmart.operators.asof.market_answers`); the ingest job must
     have caught up with the picks' times.  Each batch writes its answers to a
     folder of its own, so a replayed batch rewrites the same rows.
+
+    Days before a batch's first pick are complete.  They are summed once, and
+    their totals are kept beside the answers.  So a batch reads the lines landed
+    since its first pick's day, and those of days not summed yet.
     """
     spark = picks.sparkSession
+    totals_dir = f"{table_dir}/_daily_totals"  # readers of the answers pass over names with an underscore
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        clean = spark.read.parquet(clean_table)
-        market_answers(batch, clean).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        clean, day = spark.read.parquet(clean_table), F.to_date("picked_at")
+        first, last = batch.agg(F.min(day), F.max("picked_at")).first()
+        if first is None:
+            return
+        landed = F.col("ingested_at")
+        start = F.lit(first).cast("timestamp_ntz")
+        kept = _stored_totals(spark, totals_dir).where(F.col("batch") < batch_id)
+        summed = kept.agg(F.max("day")).first()[0]
+        due = clean.where(landed < start)
+        if summed is not None:
+            due = due.where(landed >= F.lit(summed + dt.timedelta(days=1)).cast("timestamp_ntz"))
+        daily_totals(due).write.mode("overwrite").parquet(f"{totals_dir}/batch={batch_id}")
+        earlier = _stored_totals(spark, totals_dir).where((F.col("batch") <= batch_id) & (F.col("day") < F.lit(first)))
+        recent = clean.where((landed >= start) & (landed <= F.lit(last)))
+        market_answers(batch, recent, earlier=earlier).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
     writer = picks.writeStream.foreachBatch(answer)
     return _start(writer, checkpoint, available_now).start()
+
+
+def _stored_totals(spark: SparkSession, folder: str) -> DataFrame:
+    schema = "country string, day date, revenue decimal(38,3), transactions bigint, batch bigint"
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except Exception as error:
+        if is_missing_path(error):
+            return spark.createDataFrame([], schema)
+        raise

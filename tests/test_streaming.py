@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators import reports as rp
+from salesmart.operators.asof import market_answers
 from salesmart.operators.cleaning import clean_lines
 from salesmart.sources.tables import invoice_lines
 from salesmart.streaming import jobs
@@ -94,8 +95,6 @@ def test_landing_volume(spark, landing, tmp_path):
 
 
 def test_as_of_answers_match_brute_force(spark):
-    from salesmart.operators.asof import market_answers
-
     lines = invoice_lines(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     clean = clean_lines(lines)
     picks = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "market_picks.parquet"))
@@ -112,3 +111,20 @@ def test_as_of_answers_match_brute_force(spark):
         F.count("c.ingested_at").alias("transactions"),
     )
     assert rows(got.select(*want.columns)) == rows(want)
+
+
+def test_answers_of_a_stream_sum_past_days_once(spark, tmp_path):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    clean = clean_lines(invoice_lines(spark, data))
+    picks = spark.read.parquet(os.path.join(data, "market_picks.parquet"))
+    table, landing, out = (str(tmp_path / name) for name in ("clean", "picks", "out"))
+    clean.write.parquet(table)
+    cuts = picks.agg(F.percentile_approx("picked_at", [0.3, 0.7])).first()[0]
+    early, late = F.col("picked_at") < cuts[0], F.col("picked_at") >= cuts[1]
+    for wave in (~early & ~late, late, early):  # the earliest picks arrive last
+        picks.where(wave).coalesce(1).write.mode("append").parquet(landing)
+        jobs.run(jobs.market_answers_stream(jobs.landed_picks(spark, landing), table, out, str(tmp_path / "c")))
+    got = spark.read.parquet(out).drop("batch")
+    assert rows(got) == rows(market_answers(picks, clean).select(*got.columns))
+    totals = spark.read.parquet(out + "/_daily_totals")
+    assert totals.count() == totals.select("country", "day").distinct().count() > 0
