@@ -1,20 +1,22 @@
 """Market-basket analysis: frequent product sets and pair rules over clean invoices.
 
-Baskets are the distinct stock codes of each clean invoice.  Frequent sets are
-mined with Spark ML's FP-Growth (parallel FP-growth: items are hashed to
-groups and each group mines its conditional trees in its own task), so no
-candidate pairs are enumerated per basket.  Support thresholds are applied
-exactly with integer counts.
+Baskets are the distinct stock codes of each clean invoice.  Sets are counted
+size by size: only a set whose first codes are frequent together is extended by
+a further frequent code.  So the work ends at the largest size asked for, and
+what is exchanged are counts per set.  Support thresholds are applied exactly
+with integer counts.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import saved
+
 MIN_SUPPORT = 0.01
 MAX_SIZE = 3
 MIN_CONFIDENCE = 0.2
@@ -25,40 +27,55 @@ def baskets(clean: DataFrame) -> DataFrame:
     return clean.groupBy("invoice").agg(F.array_sort(F.collect_set("stock_code")).alias("items"))
 
 
-def frequent_itemsets(
-    clean: DataFrame, min_support: float = MIN_SUPPORT, max_size: int = MAX_SIZE, partitions: int | None = None
-) -> DataFrame:
+def frequent_itemsets(clean: DataFrame, min_support: float = MIN_SUPPORT, max_size: int = MAX_SIZE) -> DataFrame:
     """Sets of 1 to ``max_size`` codes found in at least ``min_support`` x (number of baskets) baskets.
 
     Columns: items (sorted by code point), size, baskets, support.
     """
-    return _mine(clean, min_support, max_size, partitions)[0]
+    return _mine(clean, min_support, max_size)[0]
 
 
-def _mine(clean: DataFrame, min_support: float, max_size: int, partitions: int | None = None) -> tuple[DataFrame, int]:
+def _mine(clean: DataFrame, min_support: float, max_size: int) -> tuple[DataFrame, int]:
     """The frequent sets, and the number of all baskets."""
-    b = baskets(clean).persist()
+    b = saved(baskets(clean), "baskets")
     n = b.count()
     if n == 0:
-        b.unpersist()
         return clean.sparkSession.createDataFrame([], "items array<string>, size int, baskets bigint, support double"), 0
     min_count = math.ceil(min_support * n - 1e-9)
-    non_empty = b.where(F.size("items") > 0)
-    m = non_empty.count()
-    model = FPGrowth(
-        itemsCol="items",
-        minSupport=max(min_count - 0.5, 0) / max(m, 1),
-        numPartitions=partitions or clean.sparkSession.sparkContext.defaultParallelism,
-    ).fit(non_empty)
-    sets = model.freqItemsets.where((F.col("freq") >= min_count) & (F.size("items") <= max_size))
-    out = sets.select(
-        F.array_sort("items").alias("items"),
-        F.size("items").alias("size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / F.lit(n)).alias("support"),
-    ).checkpoint(eager=True)
-    b.unpersist()
-    return out, n
+
+    def frequent(found: DataFrame, codes: list[str]) -> DataFrame:
+        counted = found.groupBy(*codes).agg(F.count(F.lit(1)).alias("baskets"))
+        return saved(counted.where(F.col("baskets") >= min_count), "frequent-sets")
+
+    singles = frequent(b.select(F.explode("items").alias("code_1")), ["code_1"])
+    # Infrequent codes are in no frequent set, so they leave the baskets before codes are combined.
+    listed = b.select("invoice", F.explode("items").alias("code_1")).join(singles.select("code_1"), "code_1")
+    kept = saved(listed.groupBy("invoice").agg(F.array_sort(F.collect_list("code_1")).alias("later")), "baskets")
+    # One row for each basket and frequent set in it, with the basket's codes that sort after the set's.
+    found, codes, levels = _extended(kept, "code_1"), ["code_1"], [singles]
+    while len(codes) < max_size and not levels[-1].isEmpty():
+        if len(codes) > 1:
+            found = found.join(levels[-1].select(*codes), codes)
+        codes = [*codes, f"code_{len(codes) + 1}"]
+        found = _extended(found, codes[-1])
+        levels.append(frequent(found, codes))
+    sets = [
+        level.select(
+            F.array(*codes[:size]).alias("items"),
+            F.lit(size).alias("size"),
+            "baskets",
+            (F.col("baskets") / F.lit(n)).alias("support"),
+        )
+        for size, level in enumerate(levels, 1)
+    ]
+    return reduce(DataFrame.unionByName, sets), n
+
+
+def _extended(found: DataFrame, code: str) -> DataFrame:
+    """A row for each of the ``later`` codes, named ``code``, with those that come after it."""
+    others = [c for c in found.columns if c not in ("invoice", "later")]
+    each = found.select(*others, "later", F.posexplode("later").alias("place", code))
+    return each.select(*others, code, F.slice("later", F.col("place") + 2, F.size("later")).alias("later"))
 
 
 def association_rules(
