@@ -16,3 +16,8 @@ def _shared_baskets(spark):
 def test_sets_end_at_the_largest_size(spark):
     sets = bk.frequent_itemsets(_shared_baskets(spark)).groupBy("size", "baskets").count().collect()
     assert sorted(map(tuple, sets)) == [(size, 3, comb(CODES, size)) for size in (1, 2, 3)]
+
+
+def test_rules_need_no_larger_sets(spark):
+    rules = bk.association_rules(_shared_baskets(spark)).groupBy("confidence", "lift").count().collect()
+    assert list(map(tuple, rules)) == [(1.0, 1.0, CODES * (CODES - 1))]
