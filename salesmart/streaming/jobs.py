@@ -1,9 +1,9 @@
 """Streaming jobs: clean-line ingest, live boards, daily revenue with late lines, dedup, feed volume.
 
 Exactly-once comes from Spark's own machinery: the offset and commit logs in
-each job's checkpoint folder, the state store for aggregations and
-de-duplication, the file sink's metadata log for appends, and idempotent
-``foreachBatch`` writes (a replayed batch replaces what it wrote before).
+each job's checkpoint folder, the state store for aggregations, the file
+sink's metadata log for appends, and idempotent ``foreachBatch`` writes (a
+replayed batch replaces what it wrote before).
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators import reports as rp
@@ -29,6 +31,7 @@ from salesmart.schema import (
     RAW_LINE_SCHEMA,
     TOP_PRODUCTS_K,
 )
+from salesmart.session import saved
 from salesmart.sources.csv import is_missing_path
 
 # One entry for each board that was published; the last one names the current board.
@@ -145,30 +148,40 @@ def daily_revenue_stream(
 def dedup_lines_stream(lines: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Pass each distinct line (all columns but ingested_at) on once, with its first landing time.
 
-    The state store keeps one row per distinct line with the batch time at
-    which it was first and last seen.  Lines first seen in the current batch
-    (first == last) are new and are written to a folder of that batch's own,
-    so a replayed batch rewrites the same rows; copies landing in later
-    batches, however late, only touch the state.  Input must arrive in
-    ingested_at order for ``first_ingested_at`` to be the earliest landing.
+    The lines passed on are themselves the memory of the job, so no line is held
+    in executors between batches.  Each is stored with a hash.  A batch reads the
+    hashes of earlier batches, and in full only the earlier lines whose hash it
+    holds too; lines that equal one of these are copies, however late they land.
+    The others are written to a folder of that batch's own, so a replayed batch
+    rewrites the same rows.  Input must arrive in ingested_at order for
+    ``first_ingested_at`` to be the earliest landing.
     """
-    stamped = lines.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*LINE_IDENTITY).agg(
-        F.min("ingested_at").alias("first_ingested_at"),
-        F.min("_batch_time").alias("_first_batch"),
-        F.max("_batch_time").alias("_last_batch"),
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first_batch") == F.col("_last_batch")).select(*LINE_IDENTITY, "first_ingested_at")
+        first = batch.groupBy(*LINE_IDENTITY).agg(F.min("ingested_at").alias("first_ingested_at"))
+        new = first.withColumn("line_hash", F.xxhash64(*LINE_IDENTITY))
+        earlier = _passed_on(batch.sparkSession, table_dir).where(F.col("batch") < batch_id)
+        if not earlier.isEmpty():
+            new = saved(new, "distinct-lines")
+            shared = saved(earlier.select("line_hash").join(new.select("line_hash"), "line_hash", "left_semi").distinct(), "shared-hashes")
+            known = earlier.join(shared, "line_hash", "left_semi").select("line_hash", *LINE_IDENTITY).alias("known")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in LINE_IDENTITY]
+            same.append(F.col("new.line_hash") == F.col("known.line_hash"))
+            new = new.alias("new").join(known, reduce(Column.__and__, same), "left_anti")
         new.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
-    writer = seen.writeStream.outputMode("update").foreachBatch(publish)
-    return _start(writer, checkpoint, available_now).start()
+    return _start(lines.writeStream.foreachBatch(publish), checkpoint, available_now).start()
+
+
+def _passed_on(spark: SparkSession, table_dir: str) -> DataFrame:
+    identity = [field for field in RAW_LINE_SCHEMA.fields if field.name in LINE_IDENTITY]
+    schema = T.StructType(identity).add("first_ingested_at", T.TimestampNTZType())
+    schema = schema.add("line_hash", T.LongType()).add("batch", T.LongType())
+    return _stored(spark, table_dir, schema)
 
 
 def read_dedup_lines(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).drop("batch")
+    return spark.read.parquet(table_dir).drop("batch", "line_hash")
 
 
 def landing_volume_stream(
@@ -247,7 +260,11 @@ def market_answers_stream(
 
 
 def _stored_totals(spark: SparkSession, folder: str) -> DataFrame:
-    schema = "country string, day date, revenue decimal(38,3), transactions bigint, batch bigint"
+    return _stored(spark, folder, "country string, day date, revenue decimal(38,3), transactions bigint, batch bigint")
+
+
+def _stored(spark: SparkSession, folder: str, schema: str | T.StructType) -> DataFrame:
+    """The rows that batches wrote below ``folder``; none before the first batch."""
     try:
         return spark.read.schema(schema).parquet(folder)
     except Exception as error:
