@@ -26,3 +26,13 @@ def test_dedup_stream_keeps_no_state(spark, scratch):
         jobs.run(jobs.dedup_lines_stream(jobs.landed_lines(spark, landing), table, ckpt))
     assert [row.first_ingested_at.day for row in jobs.read_dedup_lines(spark, table).collect()] == [4]
     assert not os.path.exists(os.path.join(ckpt, "state"))
+
+
+def test_cube_exchanges_no_copies_of_numbers_for_each_mix(spark):
+    from salesmart.operators.cleaning import clean_lines
+    from salesmart.operators.cube import dashboard_cube
+
+    catalog = spark.createDataFrame([("p", "Mugs")], "stock_code string, category string")
+    cube = dashboard_cube(clean_lines(_lines(spark, 4, 5), with_text=True), catalog)
+    assert {(row.transactions, row.invoices, row.customers) for row in cube.collect()} == {(2, 1, 1)} and cube.count() == 12
+    assert "Expand" not in cube._jdf.queryExecution().toString()
