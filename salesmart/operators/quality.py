@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import invoice_time
 from salesmart.functions.rules import is_clean
 from salesmart.schema import CANCEL_PREFIX, LATE_AFTER_HOURS, LINE_IDENTITY
+from salesmart.session import saved
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Lines (all columns but ingested_at, nulls equal) occurring two or more times.
 
+    Lines are first counted by a hash, which is all that is exchanged of most of
+    them.  Only lines whose hash occurs twice or more are compared in full.
+
     The distinct count of landing times plans as a two-level aggregation:
     first by (line, ingested_at), then by line, each combining map-side before
     its shuffle.  Copies of one line -- even a line copied into a large share
     of all rows -- reach the final task as one partial row per task.
     """
-    per = lines.groupBy(*LINE_IDENTITY).agg(
+    hashed = lines.withColumn("line_hash", F.xxhash64(*LINE_IDENTITY))
+    repeated = hashed.groupBy("line_hash").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
+    suspects = hashed.join(saved(repeated.select("line_hash"), "repeated-hashes"), "line_hash", "left_semi")
+    per = suspects.groupBy(*LINE_IDENTITY).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("ingested_at").alias("landings"),
         F.min("ingested_at").alias("first_ingested_at"),

@@ -36,3 +36,11 @@ def test_cube_exchanges_no_copies_of_numbers_for_each_mix(spark):
     cube = dashboard_cube(clean_lines(_lines(spark, 4, 5), with_text=True), catalog)
     assert {(row.transactions, row.invoices, row.customers) for row in cube.collect()} == {(2, 1, 1)} and cube.count() == 12
     assert "Expand" not in cube._jdf.queryExecution().toString()
+
+
+def test_only_lines_with_a_repeated_hash_are_compared(spark):
+    from salesmart.operators.quality import duplicate_lines
+
+    found = duplicate_lines(_lines(spark, 4, 5).union(_lines(spark, 4, line=("2", *LINE[1:]))))
+    assert [(row.invoice, row.copies, row.landings) for row in found.collect()] == [("1", 2, 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().toString()
