@@ -44,3 +44,11 @@ def test_only_lines_with_a_repeated_hash_are_compared(spark):
     found = duplicate_lines(_lines(spark, 4, 5).union(_lines(spark, 4, line=("2", *LINE[1:]))))
     assert [(row.invoice, row.copies, row.landings) for row in found.collect()] == [("1", 2, 2)]
     assert "LeftSemi" in found._jdf.queryExecution().toString()
+
+
+def test_quarantine_does_not_sort_all_lines_by_outcome(spark, monkeypatch):
+    from salesmart.operators.cleaning import split_quarantine
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", None)
+    valid, bad = split_quarantine(_lines(spark, 4).union(_lines(spark, 5, line=(None, *LINE[1:]))))
+    assert valid.count() == 1 and [row.reason for row in bad.collect()] == ["missing_invoice"]
