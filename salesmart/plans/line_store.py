@@ -16,7 +16,7 @@ from salesmart.functions.dates import year_month
 from salesmart.operators.cleaning import clean_lines
 from salesmart.plans.sql import INVOICE_TIME, IS_CLEAN, PRICE, with_clean
 from salesmart.schema import MONEY_SUM_TYPE, RAW_COLUMNS
-from salesmart.session import fresh_dir
+from salesmart.session import fresh_dir, saved
 from salesmart.sources.csv import is_missing_path
 from salesmart.sources.tables import invoice_lines
 
@@ -102,6 +102,8 @@ class MonthlyLineStore:
         last = lines.groupBy("customer_id").agg(F.max("invoice_day").alias("last_day"))
         latest = last.agg(F.max("last_day")).first()[0]
         gone = last.where(F.date_diff(F.lit(latest), "last_day") > days).select("customer_id", F.lit(FORGOTTEN).alias("name"))
+        # Stored first: joined straight from the grouping, all lines of a customer would have to go to one task.
+        gone = saved(gone, "inactive-customers")
         named = lines.join(gone, "customer_id", "left").withColumn("customer_id", F.coalesce("name", "customer_id")).drop("name")
         copy, log = MonthlyLineStore(self.spark, root), self.log()
         if any(entry.holds_lines for entry in log):
