@@ -1,10 +1,12 @@
 """Market-basket analysis: frequent product sets and pair rules over clean invoices.
 
-Baskets are the distinct stock codes of each clean invoice.  Sets are counted
-size by size: only a set whose first codes are frequent together is extended by
-a further frequent code.  So the work ends at the largest size asked for, and
-what is exchanged are counts per set.  Support thresholds are applied exactly
-with integer counts.
+Baskets are the distinct stock codes of each clean invoice.  A code found in
+enough baskets is on at least as many lines, and lines are counted without
+exchanging them.  So only lines of such codes are gathered into baskets, once,
+and with numbers in place of the codes.  Sets are then counted size by size:
+only a set whose first codes are frequent together is extended by a further
+frequent code.  So the work ends at the largest size asked for.  Support
+thresholds are applied exactly with integer counts.
 """
 
 from __future__ import annotations
@@ -22,11 +24,6 @@ MAX_SIZE = 3
 MIN_CONFIDENCE = 0.2
 
 
-def baskets(clean: DataFrame) -> DataFrame:
-    """One row per clean invoice: the sorted distinct non-null stock codes (possibly empty)."""
-    return clean.groupBy("invoice").agg(F.array_sort(F.collect_set("stock_code")).alias("items"))
-
-
 def frequent_itemsets(clean: DataFrame, min_support: float = MIN_SUPPORT, max_size: int = MAX_SIZE) -> DataFrame:
     """Sets of 1 to ``max_size`` codes found in at least ``min_support`` x (number of baskets) baskets.
 
@@ -37,8 +34,7 @@ def frequent_itemsets(clean: DataFrame, min_support: float = MIN_SUPPORT, max_si
 
 def _mine(clean: DataFrame, min_support: float, max_size: int) -> tuple[DataFrame, int]:
     """The frequent sets, and the number of all baskets."""
-    b = saved(baskets(clean), "baskets")
-    n = b.count()
+    n = clean.select("invoice").distinct().count()
     if n == 0:
         return clean.sparkSession.createDataFrame([], "items array<string>, size int, baskets bigint, support double"), 0
     min_count = math.ceil(min_support * n - 1e-9)
@@ -47,10 +43,13 @@ def _mine(clean: DataFrame, min_support: float, max_size: int) -> tuple[DataFram
         counted = found.groupBy(*codes).agg(F.count(F.lit(1)).alias("baskets"))
         return saved(counted.where(F.col("baskets") >= min_count), "frequent-sets")
 
-    singles = frequent(b.select(F.explode("items").alias("code_1")), ["code_1"])
-    # Infrequent codes are in no frequent set, so they leave the baskets before codes are combined.
-    listed = b.select("invoice", F.explode("items").alias("code_1")).join(singles.select("code_1"), "code_1")
-    kept = saved(listed.groupBy("invoice").agg(F.array_sort(F.collect_list("code_1")).alias("later")), "baskets")
+    on_lines = clean.where(F.col("stock_code").isNotNull()).groupBy("stock_code").agg(F.count(F.lit(1)).alias("lines"))
+    names = on_lines.where(F.col("lines") >= min_count).select("stock_code", F.monotonically_increasing_id().alias("number"))
+    names = saved(names, "stock-codes")
+    # Gathered first by invoice, so that lines are sorted into baskets once and not before their exchange as well.
+    lines = clean.join(F.broadcast(names), "stock_code").select("invoice", "number").repartition("invoice")
+    kept = saved(lines.groupBy("invoice").agg(F.array_sort(F.collect_set("number")).alias("later")), "baskets")
+    singles = frequent(kept.select(F.explode("later").alias("code_1")), ["code_1"])
     # One row for each basket and frequent set in it, with the basket's codes that sort after the set's.
     found, codes, levels = _extended(kept, "code_1"), ["code_1"], [singles]
     while len(codes) < max_size and not levels[-1].isEmpty():
@@ -59,9 +58,15 @@ def _mine(clean: DataFrame, min_support: float, max_size: int) -> tuple[DataFram
         codes = [*codes, f"code_{len(codes) + 1}"]
         found = _extended(found, codes[-1])
         levels.append(frequent(found, codes))
+
+    def named(level: DataFrame, codes: list[str]) -> DataFrame:
+        for code in codes:
+            level = level.join(names.select(F.col("number").alias(code), F.col("stock_code").alias(f"name_of_{code}")), code)
+        return level
+
     sets = [
-        level.select(
-            F.array(*codes[:size]).alias("items"),
+        named(level, codes[:size]).select(
+            F.array_sort(F.array(*(f"name_of_{code}" for code in codes[:size]))).alias("items"),
             F.lit(size).alias("size"),
             "baskets",
             (F.col("baskets") / F.lit(n)).alias("support"),

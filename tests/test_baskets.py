@@ -21,3 +21,18 @@ def test_sets_end_at_the_largest_size(spark):
 def test_rules_need_no_larger_sets(spark):
     rules = bk.association_rules(_shared_baskets(spark)).groupBy("confidence", "lift").count().collect()
     assert list(map(tuple, rules)) == [(1.0, 1.0, CODES * (CODES - 1))]
+
+
+def test_only_lines_of_frequent_codes_are_gathered(spark, monkeypatch):
+    gathered, save = [], bk.saved
+
+    def watched(df, purpose):
+        if purpose == "baskets":
+            gathered.extend(len(row[-1]) for row in df.collect())
+        return save(df, purpose)
+
+    monkeypatch.setattr(bk, "saved", watched)
+    lines = [(f"i{i}", code) for i in range(200) for code in ("a", "b", f"rare {i}", None)]
+    rules = bk.association_rules(spark.createDataFrame(lines, "invoice string, stock_code string")).collect()
+    assert sorted((r.antecedent, r.consequent, r.baskets) for r in rules) == [("a", "b", 200), ("b", "a", 200)]
+    assert gathered == [2] * 200
