@@ -9,8 +9,6 @@ per-partition offsets), not by collecting the distinct ids to the driver.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -27,6 +25,10 @@ from salesmart.session import saved
 
 # Prior weight (in pairs) that pulls a customer's or product's cancellation rate toward the overall rate.
 PRIOR_PAIRS = 10.0
+# Customers and products that one task scores against each other, and scores that it holds at once.
+CUSTOMER_BLOCK = 1 << 13
+PRODUCT_BLOCK = 1 << 16
+SCORES_AT_ONCE = 1 << 22
 FEATURES = ["customer_rate", "product_rate", "log_units", "log_lines", "price_ratio"]
 
 
@@ -131,38 +133,35 @@ def cancellation_risk(lines: DataFrame, catalog: DataFrame, train_share: float =
     return out
 
 
-def purchase_strength(clean: DataFrame) -> DataFrame:
-    """Implicit feedback per (customer, stock code): log of the number of lines buying it.
+def purchase_strength(sold: DataFrame) -> DataFrame:
+    """Implicit feedback per (customer_id, item): log of the number of lines buying it.
 
     Line counts measure how often a product is bought; units are dominated by
     a few bulk lines and predicted held-out purchases less well.
     """
-    return (
-        clean.where(F.col("stock_code").isNotNull())
-        .groupBy("customer_id", "stock_code")
-        .agg(F.log1p(F.count(F.lit(1))).alias("strength"))
-    )
+    return sold.groupBy("customer_id", "item").agg(F.log1p(F.count(F.lit(1))).cast("float").alias("strength"))
 
 
 def _numbered(df: DataFrame, col: str, name: str) -> DataFrame:
     ids = df.select(col).distinct()
-    return global_order(ids, [F.asc(col)], position=name).select(col, F.col(name).cast("int").alias(name))
+    return saved(global_order(ids, [F.asc(col)], position=name).select(col, F.col(name).cast("int").alias(name)), f"{name}-numbers")
 
 
 def product_recommendations(clean: DataFrame, k: int = 10, rank: int = 4, iterations: int = 15) -> DataFrame:
     """Top-k products per customer from implicit-feedback ALS, excluding products already bought.
 
-    ALS learns customer and product factors from who bought what; scoring
-    multiplies the factor blocks and keeps each customer's best candidates.
-    Past purchases are removed from these afterwards, so a customer gets as many
-    candidates more as they have bought codes.  For that, customers are scored
-    in groups by that number, rounded up to a power of four.  Every customer with
-    at least k codes left to buy gets k.
+    ALS learns customer and product factors from who bought what.  Purchases are
+    kept as one row per customer with the numbers of the products, so neither
+    they nor the candidates are exchanged one by one.  Every customer with at
+    least k codes left to buy gets k.
     """
-    strength = saved(purchase_strength(clean), "purchase-strength")
-    users = _numbered(strength, "customer_id", "user")
-    items = _numbered(strength, "stock_code", "item")
-    ratings = strength.join(users, "customer_id").join(items, "stock_code")
+    sold = clean.where(F.col("stock_code").isNotNull()).select("customer_id", "stock_code")
+    users, items = _numbered(sold, "customer_id", "user"), _numbered(sold, "stock_code", "item")
+    strength = purchase_strength(sold.join(items, "stock_code"))
+    history = strength.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("item", "strength"))).alias("bought"))
+    history = saved(history.join(users, "customer_id"), "purchase-histories")
+    if history.isEmpty():
+        return clean.sparkSession.createDataFrame([], "customer_id string, rank int, stock_code string, score float")
     als = ALS(
         userCol="user",
         itemCol="item",
@@ -176,19 +175,49 @@ def product_recommendations(clean: DataFrame, k: int = 10, rank: int = 4, iterat
         checkpointInterval=5,
         seed=7,
     )
-    model = als.fit(ratings)
-    power = F.ceil(F.log2(F.count(F.lit(1))) / 2)
-    bought = ratings.groupBy("user").agg(F.pow(F.lit(4), power).cast("int").alias("bought"))
-    bought = saved(bought, "customers-by-purchases")
-    groups = [r.bought for r in bought.select("bought").distinct().collect()]  # powers of four: 16 at most
-    candidates = [model.recommendForUserSubset(bought.where(F.col("bought") == n), k + n) for n in groups]
-    if not candidates:
-        return clean.sparkSession.createDataFrame([], "customer_id string, rank int, stock_code string, score float")
-    recs = reduce(DataFrame.unionByName, candidates).select("user", F.explode("recommendations").alias("r")).select(
-        "user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")
-    )
-    named = recs.join(users, "user").join(items, "item").select("customer_id", "stock_code", "score")
-    fresh = named.join(strength.select("customer_id", "stock_code"), ["customer_id", "stock_code"], "left_anti")
+    model = als.fit(history.select("user", F.inline("bought")))
+    known = history.select("customer_id", F.col("user").alias("id"), F.col("bought.item").alias("bought"))
+    best = _best_unbought(model.userFactors.join(known, "id"), model.itemFactors, history.count(), items.count(), k)
     w = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
-    ranked = fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = best.join(items, "item").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return saved(ranked.select("customer_id", "rank", "stock_code", "score"), "recommendations")
+
+
+def _best_unbought(customers: DataFrame, products: DataFrame, n_customers: int, n_products: int, k: int) -> DataFrame:
+    """The k products with the highest scores among those that a customer has not bought, from each block of products.
+
+    A task scores a block of customers against a block of products, so it holds no more than one of each.
+    """
+    groups, blocks = n_customers // CUSTOMER_BLOCK + 1, n_products // PRODUCT_BLOCK + 1
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    customers = customers.withColumn("customers", F.col("id") % groups).withColumn("products", each(blocks))
+    products = products.withColumn("products", F.col("id") % blocks).withColumn("customers", each(groups))
+
+    def best(customers, products):
+        import numpy as np
+        import pyarrow as pa
+
+        matrix = lambda table: table["features"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        ids = products["id"].to_numpy()
+        order = np.argsort(ids)
+        ids, factors, wanted = ids[order], matrix(products)[order].T if len(ids) else None, matrix(customers)
+        rows, items, scores = [], [], []
+        step = max(1, SCORES_AT_ONCE // max(1, len(ids)))
+        for start in range(0, customers.num_rows if len(ids) else 0, step):
+            score = wanted[start : start + step] @ factors
+            bought = customers["bought"].slice(start, step).combine_chunks()
+            row, item = np.repeat(np.arange(len(bought)), bought.value_lengths().to_numpy()), bought.flatten().to_numpy()
+            place = np.minimum(np.searchsorted(ids, item), len(ids) - 1)
+            here = ids[place] == item
+            score[row[here], place[here]] = -np.inf
+            least = np.partition(score, -k, axis=1)[:, -k, None] if k < len(ids) else -np.inf
+            row, place = np.nonzero((score >= least) & (score > -np.inf))  # more than k where scores are equal
+            rows.append(row + start)
+            items.append(ids[place])
+            scores.append(score[row, place])
+        joined = lambda parts, kind: np.concatenate(parts) if parts else np.empty(0, kind)
+        customer = customers["customer_id"].combine_chunks().take(pa.array(joined(rows, "int64")))
+        return pa.table({"customer_id": customer, "item": joined(items, "int32"), "score": joined(scores, "float32")})
+
+    keys = ("customers", "products")
+    return customers.groupBy(*keys).cogroup(products.groupBy(*keys)).applyInArrow(best, "customer_id string, item int, score float")

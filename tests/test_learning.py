@@ -71,3 +71,16 @@ def test_forecast_backtest_error(spark, sf001):
         F.sum(F.abs(F.col("forecast_revenue") - F.col("actual"))) / F.sum("actual")
     ).first()[0]
     assert err < 0.35
+
+
+def test_products_are_scored_block_by_block(spark, monkeypatch):
+    bought = [(f"c{c}", f"P{n:02}") for c in range(12) for n in range(c % 5, 30, 4)] + [("c0", None)]
+    clean = spark.createDataFrame(bought, "customer_id string, stock_code string")
+    # Candidates may not be exchanged one by one: what customers bought is left out where they are scored.
+    monkeypatch.setattr("pyspark.ml.recommendation.ALSModel.recommendForUserSubset", None)
+    found = lambda: {(r.customer_id, r["rank"]): (r.stock_code, round(r.score, 4)) for r in learning.product_recommendations(clean, 7).collect()}
+    whole = found()
+    assert len(whole) == 12 * 7 and not {(c, code) for (c, _), (code, _) in whole.items()} & set(bought)
+    for name, size in (("CUSTOMER_BLOCK", 5), ("PRODUCT_BLOCK", 11), ("SCORES_AT_ONCE", 20)):
+        monkeypatch.setattr(learning, name, size)
+    assert {key: score for key, (_, score) in found().items()} == {key: score for key, (_, score) in whole.items()}
