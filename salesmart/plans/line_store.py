@@ -16,7 +16,7 @@ from salesmart.functions.dates import year_month
 from salesmart.operators.cleaning import clean_lines
 from salesmart.plans.sql import INVOICE_TIME, IS_CLEAN, PRICE, with_clean
 from salesmart.schema import MONEY_SUM_TYPE, RAW_COLUMNS
-from salesmart.session import fresh_dir, saved
+from salesmart.session import fresh_dir, saved, write_divided
 from salesmart.sources.csv import is_missing_path
 from salesmart.sources.tables import invoice_lines
 
@@ -68,7 +68,7 @@ class MonthlyLineStore:
         if stored:
             lines = lines.unionByName(self._read(stored, lines.schema))
         if months:
-            _by_month(lines).mode("overwrite").parquet(f"{self.root}/lines/version={version}")
+            write_divided(lines, "year_month", f"{self.root}/lines/version={version}", len(months))
         self._record([(batch, version, month, True) for month in months] or [(batch, version, None, False)])
         return True
 
@@ -140,9 +140,10 @@ def monthly_line_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = MonthlyLineStore(spark, fresh_dir(spark, "line-store"))
     # The lines are read once, and stored so that each batch reads its own part only.
     landed, folder = clean_lines(invoice_lines(spark, data_dir)).withColumn("batch", landing_month()), fresh_dir(spark, "landed-lines")
-    landed.hint("rebalance", F.col("batch")).write.partitionBy("batch").parquet(folder)
+    months = sorted(row.batch for row in landed.select("batch").distinct().collect())
+    write_divided(landed, "batch", folder, len(months))
     landed = spark.read.schema(landed.schema).parquet(folder)
-    for month in sorted(row.batch for row in landed.select("batch").distinct().collect()):
+    for month in months:
         store.apply(month, landed.where(F.col("batch") == month).drop("batch"))
     return store.summary()
 

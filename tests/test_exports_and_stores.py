@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from salesmart.operators.cleaning import clean_lines
 from salesmart.plans.exports import ExportTable
@@ -86,6 +87,23 @@ def test_a_batch_rewrites_only_its_months(spark, scratch):
     assert [r.invoice for r in store.lines(["2024-02"]).collect()] == ["4"]
 
 
+def test_a_batch_is_stored_without_exchange_or_sort(spark, scratch, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, *args, **kwargs):
+        write(writer, path, *args, **kwargs)
+        plans.append((writer._df._jdf.queryExecution().executedPlan().toString(), spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    store, former = MonthlyLineStore(spark, scratch), spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    rows = [line("1", "1/5/2024 9:00", "2024-01-05"), line("2", "2/5/2024 9:00", "2024-02-05"), line("3", None, "2024-02-05")]
+    for batch in ("a", "b"):
+        store.apply(batch, clean_lines(spark.createDataFrame(rows, RAW_LINE_SCHEMA)))
+    assert len(plans) == 2 and not any("Exchange" in plan for plan, _ in plans)
+    assert [int(writers) for _, writers in plans] == [3, 3]  # a file for each month at once, so none has to be sorted for
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == former and store.lines().count() == 6
+
+
 def test_a_batch_that_stopped_is_applied_again(spark, scratch, monkeypatch):
     store = MonthlyLineStore(spark, scratch)
     rows = clean_lines(spark.createDataFrame([line("1", "1/5/2024 9:00", "2024-01-05")], RAW_LINE_SCHEMA))
