@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import clean_lines
 from salesmart.plans.exports import ExportTable
@@ -60,6 +61,25 @@ def test_exports_are_loaded_once(spark, scratch):
     assert len(rows()) == 5
 
 
+def test_files_without_breaks_in_fields_are_divided_among_tasks(spark, scratch, monkeypatch):
+    plain = HEADER + "".join(f'{n},A,"red, ""new"" ",2,1/2/2024 9:00,1.5,"",France\n' for n in range(2000))
+    write(scratch, "plain.csv", plain)
+    write(scratch, "windows.csv", plain.replace("\n", "\r\n"))
+    write(scratch, "broken.csv", HEADER + '1,B,"two\nlines",2,1/2/2024 9:00,1.5,7,France\n')
+    write(scratch, "odd quotes.csv", HEADER + '1,C,5" nail,2,1/2/2024 9:00,1.5,"7\n8",France\n')
+    write(scratch, "return.csv", HEADER + "1,D,a\rb,2,1/2/2024 9:00,1.5,7,France\n")
+    former = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = scan_lines_csv(spark, scratch, multiline=True)
+        found = {(r.stock_code, r.description, r.customer_id): r.n for r in rows.groupBy("stock_code", "description", "customer_id").agg(F.count("*").alias("n")).collect()}
+        tasks = rows.where("stock_code = 'A'").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", former)
+    assert found == {("A", 'red, "new" ', None): 4000, ("B", "two\nlines", "7"): 1, ("C", '5" nail', "7\n8"): 1, ("D", "a\rb", "7"): 1}
+    assert tasks > 5
+
+
 def line(invoice, date, landed, quantity=1, price=1.0, country="France", customer="7"):
     return (invoice, "A", "red", quantity, date, price, customer, country, dt.datetime.fromisoformat(landed))
 
