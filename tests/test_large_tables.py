@@ -52,3 +52,17 @@ def test_quarantine_does_not_sort_all_lines_by_outcome(spark, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "partitionBy", None)
     valid, bad = split_quarantine(_lines(spark, 4).union(_lines(spark, 5, line=(None, *LINE[1:]))))
     assert valid.count() == 1 and [row.reason for row in bad.collect()] == ["missing_invoice"]
+
+
+def test_divided_files_can_be_read_by_several_tasks(spark, scratch):
+    import glob
+
+    from pyarrow.parquet import ParquetFile
+    from pyspark.sql import functions as F
+
+    from salesmart.session import write_divided
+
+    lines = spark.range(0, 800_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("text"), F.lit(1).alias("month"))
+    write_divided(lines, "month", f"{scratch}/lines", 1)
+    (file,) = glob.glob(f"{scratch}/lines/month=1/*.parquet")
+    assert ParquetFile(file).metadata.num_row_groups >= 5
