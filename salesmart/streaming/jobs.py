@@ -12,9 +12,8 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -149,25 +148,30 @@ def dedup_lines_stream(lines: DataFrame, table_dir: str, checkpoint: str, availa
     """Pass each distinct line (all columns but ingested_at) on once, with its first landing time.
 
     The lines passed on are themselves the memory of the job, so no line is held
-    in executors between batches.  Each is stored with a hash.  A batch reads the
-    hashes of earlier batches, and in full only the earlier lines whose hash it
-    holds too; lines that equal one of these are copies, however late they land.
-    The others are written to a folder of that batch's own, so a replayed batch
+    in executors between batches.  Each is stored with a hash.  A batch exchanges
+    only the hashes of its lines and of earlier ones.  Lines whose hash no other
+    line has are passed on as they are read; only the others are compared in
+    full, with those of the earlier batches that hold their hashes, however late
+    they land.  Each batch is written to a folder of its own, so a replayed batch
     rewrites the same rows.  Input must arrive in ingested_at order for
     ``first_ingested_at`` to be the earliest landing.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy(*LINE_IDENTITY).agg(F.min("ingested_at").alias("first_ingested_at"))
-        new = first.withColumn("line_hash", F.xxhash64(*LINE_IDENTITY))
+        # Adding 0.0 makes a price of -0.0 equal to 0.0 in the result, as it is in comparisons.
+        landed = batch.withColumn("price", F.col("price") + F.lit(0.0)).withColumnRenamed("ingested_at", "first_ingested_at")
+        landed = landed.select(*LINE_IDENTITY, "first_ingested_at", F.xxhash64(*LINE_IDENTITY).alias("line_hash"))
         earlier = _passed_on(batch.sparkSession, table_dir).where(F.col("batch") < batch_id)
-        if not earlier.isEmpty():
-            new = saved(new, "distinct-lines")
-            shared = saved(earlier.select("line_hash").join(new.select("line_hash"), "line_hash", "left_semi").distinct(), "shared-hashes")
-            known = earlier.join(shared, "line_hash", "left_semi").select("line_hash", *LINE_IDENTITY).alias("known")
-            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in LINE_IDENTITY]
-            same.append(F.col("new.line_hash") == F.col("known.line_hash"))
-            new = new.alias("new").join(known, reduce(Column.__and__, same), "left_anti")
+        hashes = landed.groupBy("line_hash").agg(F.count(F.lit(1)).alias("lines"))
+        found = hashes.join(earlier.select("line_hash", "batch"), "line_hash", "left")
+        shared = saved(found.where("lines > 1 OR batch IS NOT NULL").select("line_hash", "batch"), "shared-hashes")
+        holders = [row.batch for row in shared.where("batch IS NOT NULL").select("batch").distinct().collect()]
+        known = earlier.where(F.col("batch").isin(holders)).withColumn("is_known", F.lit(True)).drop("batch")
+        compared = landed.withColumn("is_known", F.lit(False)).unionByName(known).join(shared, "line_hash", "left_semi")
+        first = compared.groupBy(*LINE_IDENTITY, "line_hash").agg(
+            F.min("first_ingested_at").alias("first_ingested_at"), F.max("is_known").alias("is_known")
+        )
+        new = landed.join(shared, "line_hash", "left_anti").unionByName(first.where(~F.col("is_known")).drop("is_known"))
         new.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
     return _start(lines.writeStream.foreachBatch(publish), checkpoint, available_now).start()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrameWriter
 
@@ -28,6 +29,33 @@ def test_dedup_stream_keeps_no_state(spark, scratch):
     assert not os.path.exists(os.path.join(ckpt, "state"))
 
 
+def test_dedup_stream_compares_lines_only_with_batches_that_hold_their_hash(spark, scratch, monkeypatch):
+    from salesmart.streaming import jobs
+
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, *args, **kwargs):
+        plans.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    landing, table, ckpt = (os.path.join(scratch, name) for name in ("in", "table", "ckpt"))
+    no_code, no_text = ("1", None, "Mug", *LINE[3:]), ("1", "Mug", None, *LINE[3:])  # nulls in other places, but one hash
+    zero, minus_zero = ("2", *LINE[1:5], 0.0, "c", None), ("2", *LINE[1:5], -0.0, "c", None)
+    empty = (None,) * 8
+    for day, lines in enumerate(([no_code, empty, empty], [LINE, zero], [no_text, no_code, LINE[:7] + ("Spain",)], [minus_zero, empty]), 4):
+        batch = spark.createDataFrame([], RAW_LINE_SCHEMA)
+        for line in lines:
+            batch = batch.unionByName(_lines(spark, day, line=line))
+        batch.coalesce(1).write.mode("append").parquet(landing)
+        jobs.run(jobs.dedup_lines_stream(jobs.landed_lines(spark, landing), table, ckpt))
+    found = [(tuple(row)[:8], row.first_ingested_at.day) for row in jobs.read_dedup_lines(spark, table).collect()]
+    expected = [(no_code, 4), (empty, 4), (LINE, 5), (zero, 5), (no_text, 6), (LINE[:7] + ("Spain",), 6)]
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+    third = next(plan for path, plan in plans if path == f"{table}/batch=2")
+    assert re.search(r"PartitionFilters: \[[^]]*\(batch#\d+L = 0\)", third)
+
+
 def test_cube_exchanges_no_copies_of_numbers_for_each_mix(spark):
     from salesmart.operators.cleaning import clean_lines
     from salesmart.operators.cube import dashboard_cube
