stream_market_answers: sum the lines once for all views

Symptom: Each batch of picks read its clean lines four times: for the totals and for the exact times of picked minutes, and both again for the global view.
Evidence: On 0.9 million lines the job read 24.4 million rows in 25.2 CPU seconds, with 133 exchanges in its plans.
Fix: Sum the lines once by country and minute, keep exact times only in minutes that hold picks, and answer countries and the global view from these sums.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2628 -> 2077 s, shuffle 1.15 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 25.54 -> 13.69 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 136 -> 239 MB; at 6 GB of input CPU 13539 -> 12827 s, shuffle 9.37 -> 24.95 GB, spill 0.00 -> 0.00 GB, read 152.80 -> 87.97 GB, longest task 52 -> 36 s, peak JVM execution memory of a task 508 -> 512 MB; with hot keys, at 1 GB of input CPU 2696 -> 2003 s, shuffle 1.09 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 26.76 -> 14.26 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 135 -> 273 MB.

@@ -3,9 +3,10 @@
 Each dashboard pick is answered with the clean lines that had landed by its
 ``picked_at``.  The as-of sums are exact and skew-aware:
 
-* lines are totalled per (key, minute of ingested_at) and a running sum over
-  those minutes gives every minute's opening balance;
-* only the minutes some pick falls in are revisited: their lines and picks are
+* lines are read once and totalled per country and minute of ingested_at; only
+  minutes that some pick falls in keep the exact times of their lines;
+* a running sum over those minutes gives every minute's opening balance;
+* only the minutes of picks are revisited: their totals and picks are
   ordered by time and summed, so a pick adds the lines of its own minute landed
   at or before it.
 
@@ -19,6 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.schema import GLOBAL_SENTINEL, MONEY_SUM_TYPE
+from salesmart.session import saved
+
+# What a pick asks for: the global view, or the country named by ``key``.
+KEY = ["is_global", "key"]
 
 
 def _minute(time: str) -> Column:
@@ -26,37 +31,43 @@ def _minute(time: str) -> Column:
     return F.col(time) - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), F.col(time)))
 
 
-def _as_of_sums(lines: DataFrame, picks: DataFrame) -> DataFrame:
-    """lines(key, t, amount, n) and picks(pick_id, key, t) -> pick_id, revenue, transactions (sum of n) as of t."""
-    b = _minute("t")
-    lb = lines.withColumn("b", b)
-    pb = picks.withColumn("b", b)
-    pick_buckets = pb.select("key", "b").distinct()
+def _timed_sums(lines: DataFrame, picks: DataFrame) -> DataFrame:
+    """lines(country, t, amount, n) summed by country and minute b, and by their time t in minutes that hold picks."""
+    picked = picks.select(_minute("picked_at").alias("b")).distinct().withColumn("picked", F.lit(True))
+    timed = lines.withColumn("b", _minute("t")).join(picked, "b", "left")
+    sums = timed.groupBy("country", "b", F.when(F.col("picked"), F.col("t")).alias("t")).agg(
+        F.sum("amount").alias("amount"), F.sum("n").alias("n")
+    )
+    return saved(sums, "market-sums")
+
+
+def _as_of_sums(sums: DataFrame, picks: DataFrame) -> DataFrame:
+    """sums(*KEY, b, t, amount, n) and picks(pick_id, *KEY, t) -> pick_id, revenue, transactions (sum of n) as of t."""
+    bucket = [*KEY, "b"]
+    pb = picks.withColumn("b", _minute("t"))
+    pick_buckets = pb.select(*bucket).distinct()
     per_bucket = (
-        lb.groupBy("key", "b")
+        sums.select(*bucket, "amount", "n")
+        .unionByName(pick_buckets.select(*bucket, F.lit(None).cast(MONEY_SUM_TYPE).alias("amount"), F.lit(0).cast("bigint").alias("n")))
+        .groupBy(*bucket)
         .agg(F.sum("amount").alias("rev"), F.sum("n").alias("n"))
-        .unionByName(pick_buckets.select("key", "b", F.lit(None).cast("decimal(38,3)").alias("rev"), F.lit(0).cast("bigint").alias("n")))
-        .groupBy("key", "b")
-        .agg(F.sum("rev").alias("rev"), F.sum("n").alias("n"))
     )
-    before = Window.partitionBy("key").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*KEY).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     opening = per_bucket.select(
-        "key", "b", F.sum("rev").over(before).alias("open_rev"), F.sum("n").over(before).alias("open_n")
-    ).join(pick_buckets, ["key", "b"], "left_semi")
-    touched = lb.join(pick_buckets, ["key", "b"], "left_semi")
-    events = touched.select(
-        "key", "b", "t", "amount", "n", F.lit(None).cast("bigint").alias("pick_id")
-    ).unionByName(
-        pb.select("key", "b", "t", F.lit(None).cast(MONEY_SUM_TYPE).alias("amount"), F.lit(0).cast("bigint").alias("n"), "pick_id")
+        *bucket, F.sum("rev").over(before).alias("open_rev"), F.sum("n").over(before).alias("open_n")
+    ).join(pick_buckets, bucket, "left_semi")
+    touched = sums.where(F.col("t").isNotNull()).join(pick_buckets, bucket, "left_semi")
+    events = touched.select(*bucket, "t", "amount", "n", F.lit(None).cast("bigint").alias("pick_id")).unionByName(
+        pb.select(*bucket, "t", F.lit(None).cast(MONEY_SUM_TYPE).alias("amount"), F.lit(0).cast("bigint").alias("n"), "pick_id")
     )
     # Lines landed at the very moment of a pick count: lines sort before picks at equal times.
-    within = Window.partitionBy("key", "b").orderBy("t", F.col("pick_id").isNotNull()).rowsBetween(
+    within = Window.partitionBy(*bucket).orderBy("t", F.col("pick_id").isNotNull()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     running = events.select(
-        "key", "b", "pick_id", F.sum("amount").over(within).alias("run_rev"), F.sum("n").over(within).alias("run_n")
+        *bucket, "pick_id", F.sum("amount").over(within).alias("run_rev"), F.sum("n").over(within).alias("run_n")
     ).where(F.col("pick_id").isNotNull())
-    answered = running.join(opening, ["key", "b"], "left")
+    answered = running.join(opening, bucket, "left")
     return answered.select(
         "pick_id",
         (F.coalesce("open_rev", F.lit(0)) + F.coalesce("run_rev", F.lit(0))).cast(MONEY_SUM_TYPE).alias("revenue"),
@@ -85,21 +96,16 @@ def market_answers(
         "pick_id", "market", "picked_at", F.coalesce(F.col("market") == F.lit(sentinel), F.lit(False)).alias("is_global")
     )
     amount = F.col("amount").cast(MONEY_SUM_TYPE).alias("amount")
-    lines = clean.select(F.col("country").alias("key"), F.col("ingested_at").alias("t"), amount, F.lit(1).cast("bigint").alias("n"))
+    lines = clean.select("country", F.col("ingested_at").alias("t"), amount, F.lit(1).cast("bigint").alias("n"))
     if earlier is not None:
         opening = earlier.select("country", F.col("day").cast("timestamp_ntz"), "revenue", "transactions")
-        lines = lines.unionByName(opening.toDF("key", "t", "amount", "n"))
-    by_country = _as_of_sums(
-        lines.where(F.col("key").isNotNull()),
-        tagged.where(~F.col("is_global") & F.col("market").isNotNull()).select(
-            "pick_id", F.col("market").alias("key"), F.col("picked_at").alias("t")
-        ),
-    )
-    overall = _as_of_sums(
-        lines.withColumn("key", F.lit(True)),
-        tagged.where(F.col("is_global")).select("pick_id", F.lit(True).alias("key"), F.col("picked_at").alias("t")),
-    )
-    figures = by_country.unionByName(overall)
+        lines = lines.unionByName(opening.toDF(*lines.columns))
+    # Every sum counts for the global view and, where it has a country, for that.
+    key = lambda country: F.when(F.col("is_global"), F.lit("")).otherwise(F.col(country)).alias("key")
+    views = _timed_sums(lines, tagged).withColumn("is_global", F.explode(F.array(F.lit(True), F.lit(False))))
+    sums = views.select("is_global", key("country"), "b", "t", "amount", "n").where(F.col("key").isNotNull())
+    asked = tagged.select("pick_id", "is_global", key("market"), F.col("picked_at").alias("t")).where(F.col("key").isNotNull())
+    figures = _as_of_sums(sums, asked)
     return tagged.join(figures, "pick_id", "left").select(
         "pick_id",
         "market",

@@ -105,3 +105,28 @@ def test_lines_are_read_once(spark, monkeypatch):
             m.setattr(module, "invoice_lines", counted)
             plan(spark, sf0001).collect()
         assert read.value == total, plan.__name__
+
+
+def test_market_answers_read_lines_once(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from salesmart.operators.asof import market_answers
+
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def seen(_):
+        read.add(1)
+        return True
+
+    at = lambda minute, second=0: dt.datetime(2022, 1, 3, 9, minute, second)
+    lines = [("France", at(1), 1), (None, at(2), 2), ("", at(2, 10), 4), ("France", at(2, 20), 8), ("France", at(2, 20), 8), ("France", at(2, 40), None)]
+    clean = spark.createDataFrame(lines, "country string, ingested_at timestamp_ntz, amount int").withColumn("amount", F.col("amount").cast("decimal(29,3)"))
+    picks = [(1, "All", at(2, 20)), (2, "France", at(2, 20)), (3, "", at(3)), (4, None, at(3)), (5, "France", at(0)), (6, "France", at(3)), (7, "All", at(2, 5))]
+    picks = spark.createDataFrame(picks, "pick_id long, market string, picked_at timestamp_ntz")
+    answers = market_answers(picks, clean.where(seen.asNondeterministic()("country"))).collect()
+    found = {r.pick_id: (r.is_global, int(r.revenue), r.transactions) for r in answers}
+    assert found == {1: (True, 23, 5), 2: (False, 17, 3), 3: (False, 4, 1), 4: (False, 0, 0), 5: (False, 0, 0), 6: (False, 17, 4), 7: (True, 3, 2)}
+    assert read.value == len(lines)
